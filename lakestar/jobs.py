@@ -383,3 +383,101 @@ def star_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
         pass
     up_to_date(spark, data_dir, "restart", atomic=False)
     return star_fact_rows(wh)
+
+
+# Reference SQL (DuckDB, over the input tables as views) stating what the jobs
+# above return where the result is fixed.  A dimension's attribute is the
+# greatest value its rows carry, the deterministic choice the loads make.
+SALES_FOR_DATE_ID_SQL = """
+SELECT Branch_ID, Dealer_ID, Model_ID, Revenue, Units_Sold, Date_ID, Day, Month, Year,
+       BranchName, DealerName, Product_Name, Model_ID AS Model_Category,
+       CAST(Revenue AS DOUBLE) / NULLIF(Units_Sold, 0) AS RevPerUnit
+FROM bronze_sales WHERE Date_ID = 'DT21000'
+"""
+
+BRANCH_MEMBER_LOOKUP_SQL = """
+SELECT DISTINCT Branch_ID, BranchName FROM bronze_sales WHERE Branch_ID = 'BR000001'
+"""
+
+DIM_BRANCH_LOAD_SQL = """
+SELECT Branch_ID, MAX(BranchName) AS BranchName,
+       CAST(ROW_NUMBER() OVER (ORDER BY Branch_ID NULLS FIRST) AS BIGINT) AS dim_branch_key
+FROM bronze_sales GROUP BY Branch_ID
+"""
+
+DIM_DEALER_LOAD_SQL = """
+SELECT Dealer_ID, MAX(DealerName) AS DealerName,
+       CAST(ROW_NUMBER() OVER (ORDER BY Dealer_ID NULLS FIRST) AS BIGINT) AS dim_dealer_key
+FROM bronze_sales GROUP BY Dealer_ID
+"""
+
+DIM_DATE_LOAD_SQL = """
+SELECT Date_ID, CAST(ROW_NUMBER() OVER (ORDER BY Date_ID NULLS FIRST) AS BIGINT) AS dim_date_key
+FROM (SELECT DISTINCT Date_ID FROM bronze_sales)
+"""
+
+DIM_MODEL_LOAD_SQL = """
+SELECT Model_ID, Model_ID AS Model_Category,
+       CAST(ROW_NUMBER() OVER (ORDER BY Model_ID NULLS FIRST) AS BIGINT) AS dim_model_key
+FROM (SELECT DISTINCT Model_ID FROM bronze_sales)
+"""
+
+DIM_MODEL_PREFIX_CATEGORY_SQL = """
+SELECT Model_ID, split_part(Model_ID, '-', 1) AS Model_Category,
+       CAST(ROW_NUMBER() OVER (ORDER BY Model_ID NULLS FIRST) AS BIGINT) AS dim_model_key
+FROM (SELECT DISTINCT Model_ID FROM bronze_sales)
+"""
+
+_FIRST_LOAD_GRAINS = """
+WITH g AS (SELECT Branch_ID, Dealer_ID, Date_ID, Model_ID,
+                  CAST(SUM(Revenue) AS BIGINT) AS Revenue,
+                  CAST(SUM(Units_Sold) AS BIGINT) AS Units_Sold
+           FROM bronze_sales GROUP BY Branch_ID, Dealer_ID, Date_ID, Model_ID),
+     b AS (SELECT Branch_ID, ROW_NUMBER() OVER (ORDER BY Branch_ID NULLS FIRST) AS k
+           FROM (SELECT DISTINCT Branch_ID FROM bronze_sales)),
+     d AS (SELECT Dealer_ID, ROW_NUMBER() OVER (ORDER BY Dealer_ID NULLS FIRST) AS k
+           FROM (SELECT DISTINCT Dealer_ID FROM bronze_sales)),
+     t AS (SELECT Date_ID, ROW_NUMBER() OVER (ORDER BY Date_ID NULLS FIRST) AS k
+           FROM (SELECT DISTINCT Date_ID FROM bronze_sales)),
+     m AS (SELECT Model_ID, ROW_NUMBER() OVER (ORDER BY Model_ID NULLS FIRST) AS k
+           FROM (SELECT DISTINCT Model_ID FROM bronze_sales)),
+     f AS (SELECT g.*, CAST(b.k AS BIGINT) AS dim_branch_key, CAST(d.k AS BIGINT) AS dim_dealer_key,
+                  CAST(t.k AS BIGINT) AS dim_date_key, CAST(m.k AS BIGINT) AS dim_model_key,
+                  CAST(g.Revenue AS DOUBLE) / NULLIF(g.Units_Sold, 0) AS RevPerUnit
+           FROM g JOIN b ON g.Branch_ID IS NOT DISTINCT FROM b.Branch_ID
+                  JOIN d ON g.Dealer_ID IS NOT DISTINCT FROM d.Dealer_ID
+                  JOIN t ON g.Date_ID IS NOT DISTINCT FROM t.Date_ID
+                  JOIN m ON g.Model_ID IS NOT DISTINCT FROM m.Model_ID)
+"""
+
+FACT_SALES_LOAD_SQL = _FIRST_LOAD_GRAINS + """
+SELECT Revenue, Units_Sold, RevPerUnit, dim_branch_key, dim_dealer_key, dim_date_key, dim_model_key
+FROM f
+"""
+
+STAR_FIRST_LOAD_SQL = _FIRST_LOAD_GRAINS + """
+SELECT Branch_ID, Dealer_ID, Date_ID, Model_ID, dim_branch_key, dim_dealer_key, dim_date_key,
+       dim_model_key, Revenue, Units_Sold, RevPerUnit
+FROM f
+"""
+
+STAR_TOTALS_RECONCILIATION_SQL = """
+WITH s AS (SELECT COUNT(*) AS n, CAST(SUM(Revenue) AS BIGINT) AS r,
+                  CAST(SUM(Units_Sold) AS BIGINT) AS u FROM bronze_sales),
+     g AS (SELECT COUNT(*) AS n FROM (SELECT DISTINCT Branch_ID, Dealer_ID, Date_ID, Model_ID
+                                      FROM bronze_sales))
+SELECT s.n AS source_rows, g.n AS fact_rows, s.r AS source_revenue, s.r AS fact_revenue,
+       s.u AS source_units, s.u AS fact_units, TRUE AS balanced
+FROM s, g
+"""
+
+FACT_ORPHAN_KEYS_SQL = """
+SELECT Branch_ID, Dealer_ID, Date_ID, Model_ID,
+       concat_ws(',', CASE WHEN lower(Branch_ID) LIKE 'br0000%' THEN 'branch' END,
+                      CASE WHEN lower(Dealer_ID) LIKE 'br0000%' THEN 'dealer' END,
+                      CASE WHEN lower(Date_ID) LIKE 'br0000%' THEN 'date' END,
+                      CASE WHEN lower(Model_ID) LIKE 'br0000%' THEN 'model' END) AS missing
+FROM bronze_sales
+WHERE lower(Branch_ID) LIKE 'br0000%' OR lower(Dealer_ID) LIKE 'br0000%'
+   OR lower(Date_ID) LIKE 'br0000%' OR lower(Model_ID) LIKE 'br0000%'
+"""

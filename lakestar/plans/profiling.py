@@ -156,3 +156,64 @@ def approx_column_profile(bronze: DataFrame) -> DataFrame:
             for i, c in enumerate(names)]
     return spark.createDataFrame(rows, "column_name string, rows bigint, nulls bigint, "
                                        "distinct_est bigint")
+
+
+# Reference SQL (DuckDB, over the view ``bronze_sales``) for the exact profiles.
+NULL_KEY_PROFILE_SQL = """
+SELECT 'Branch_ID' AS column_name, COUNT(*) FILTER (WHERE Branch_ID IS NULL) AS null_rows,
+       CAST(NULL AS BIGINT) AS zero_units FROM bronze_sales
+UNION ALL SELECT 'Dealer_ID', COUNT(*) FILTER (WHERE Dealer_ID IS NULL), NULL FROM bronze_sales
+UNION ALL SELECT 'Date_ID', COUNT(*) FILTER (WHERE Date_ID IS NULL), NULL FROM bronze_sales
+UNION ALL SELECT 'Model_ID', COUNT(*) FILTER (WHERE Model_ID IS NULL), NULL FROM bronze_sales
+UNION ALL SELECT 'Revenue', COUNT(*) FILTER (WHERE Revenue IS NULL), NULL FROM bronze_sales
+UNION ALL SELECT 'Units_Sold', COUNT(*) FILTER (WHERE Units_Sold IS NULL),
+                 COUNT(*) FILTER (WHERE Units_Sold = 0) FROM bronze_sales
+UNION ALL SELECT 'any_key', COUNT(*) FILTER (WHERE Branch_ID IS NULL OR Dealer_ID IS NULL
+                                               OR Date_ID IS NULL OR Model_ID IS NULL), NULL
+          FROM bronze_sales
+"""
+
+EXACT_DUPLICATE_ROWS_SQL = """
+SELECT Branch_ID, Dealer_ID, Model_ID, Revenue, Units_Sold, Date_ID, Day, Month, Year,
+       BranchName, DealerName, Product_Name, COUNT(*) AS copies
+FROM bronze_sales GROUP BY ALL HAVING COUNT(*) > 1
+"""
+
+FACT_GRAIN_DUPLICATES_SQL = """
+WITH g AS (SELECT Branch_ID, Dealer_ID, Date_ID, Model_ID, COUNT(*) AS rows,
+                  CAST(SUM(Revenue) AS BIGINT) AS revenue, CAST(SUM(Units_Sold) AS BIGINT) AS units
+           FROM bronze_sales GROUP BY ALL HAVING COUNT(*) > 1),
+     d AS (SELECT Branch_ID, Dealer_ID, Date_ID, Model_ID, COUNT(*) AS n
+           FROM (SELECT DISTINCT * FROM bronze_sales) GROUP BY ALL)
+SELECT g.Branch_ID, g.Dealer_ID, g.Date_ID, g.Model_ID, g.rows, g.revenue, g.units,
+       g.rows - d.n AS exact_repeats
+FROM g JOIN d ON g.Branch_ID IS NOT DISTINCT FROM d.Branch_ID
+             AND g.Dealer_ID IS NOT DISTINCT FROM d.Dealer_ID
+             AND g.Date_ID IS NOT DISTINCT FROM d.Date_ID
+             AND g.Model_ID IS NOT DISTINCT FROM d.Model_ID
+"""
+
+MEMBER_NAME_CONFLICTS_SQL = """
+WITH p AS (SELECT DISTINCT 'branch' AS dimension, Branch_ID AS natural_key, BranchName AS name
+           FROM bronze_sales
+           UNION ALL
+           SELECT DISTINCT 'dealer', Dealer_ID, DealerName FROM bronze_sales)
+SELECT dimension, natural_key, COUNT(*) AS n_names,
+       list(name ORDER BY name NULLS FIRST) AS names
+FROM p GROUP BY dimension, natural_key HAVING COUNT(*) > 1
+"""
+
+DATE_ID_DAY_CONFLICTS_SQL = """
+WITH d AS (SELECT DISTINCT Date_ID, printf('%04d-%02d-%02d', Year, Month, Day) AS day
+           FROM bronze_sales
+           WHERE Date_ID IS NOT NULL AND Year IS NOT NULL AND Month IS NOT NULL
+             AND Day IS NOT NULL)
+SELECT Date_ID, COUNT(*) AS n_days, MIN(day) AS first_day, MAX(day) AS last_day
+FROM d GROUP BY Date_ID HAVING COUNT(*) > 1
+"""
+
+MODEL_ID_PATTERN_VIOLATIONS_SQL = r"""
+SELECT Model_ID, COUNT(*) AS rows FROM bronze_sales
+WHERE Model_ID IS NOT NULL AND NOT regexp_full_match(Model_ID, '\p{L}+-M[0-9]+')
+GROUP BY Model_ID
+"""

@@ -135,3 +135,57 @@ def revenue_by_member(fact_wide: DataFrame, key: str, name: str) -> DataFrame:
         F.max(name).alias(name), F.sum("Revenue").alias("revenue"),
         F.sum("Units_Sold").alias("units"))
     return grouped.withColumn("rev_per_unit", ratio("revenue", "units"))
+
+
+# Reference SQL (DuckDB, over the view ``bronze_sales``) for the reports above.
+UNITS_BY_BRANCH_YEAR_SQL = """
+SELECT BranchName, Year, CAST(SUM(Units_Sold) AS BIGINT) AS Total_Units_Sold
+FROM bronze_sales GROUP BY BranchName, Year
+ORDER BY Year NULLS FIRST, Total_Units_Sold DESC NULLS LAST, BranchName NULLS FIRST
+"""
+
+UNITS_BY_BRANCH_YEAR_ROLLUP_SQL = """
+SELECT CASE GROUPING(Year, BranchName) WHEN 0 THEN 'branch_year' WHEN 1 THEN 'year'
+            ELSE 'all' END AS level,
+       BranchName, Year, CAST(SUM(Units_Sold) AS BIGINT) AS Total_Units_Sold
+FROM bronze_sales GROUP BY ROLLUP (Year, BranchName)
+"""
+
+BRANCH_UNITS_YEAR_OVER_YEAR_SQL = """
+WITH t AS (SELECT BranchName, Year, CAST(SUM(Units_Sold) AS BIGINT) AS Total_Units_Sold
+           FROM bronze_sales GROUP BY BranchName, Year)
+SELECT a.BranchName, a.Year, a.Total_Units_Sold, b.Total_Units_Sold AS prev_units,
+       a.Total_Units_Sold - b.Total_Units_Sold AS change
+FROM t a LEFT JOIN t b
+  ON a.BranchName IS NOT DISTINCT FROM b.BranchName AND b.Year = a.Year - 1
+"""
+
+TOP_BRANCHES_PER_YEAR_SQL = """
+WITH t AS (SELECT BranchName, Year, CAST(SUM(Units_Sold) AS BIGINT) AS Total_Units_Sold
+           FROM bronze_sales GROUP BY BranchName, Year),
+     r AS (SELECT Year, BranchName, Total_Units_Sold,
+                  CAST(RANK() OVER (PARTITION BY Year ORDER BY Total_Units_Sold DESC) AS INTEGER)
+                    AS rank
+           FROM t WHERE Total_Units_Sold IS NOT NULL)
+SELECT * FROM r WHERE rank <= 5
+"""
+
+TOP_DEALERS_BY_REVENUE_SQL = """
+WITH t AS (SELECT Dealer_ID, CAST(SUM(Revenue) AS BIGINT) AS revenue
+           FROM bronze_sales GROUP BY Dealer_ID),
+     r AS (SELECT Dealer_ID, revenue,
+                  CAST(revenue AS DOUBLE)
+                    / (SELECT CAST(SUM(Revenue) AS DOUBLE) FROM bronze_sales) AS share,
+                  CAST(RANK() OVER (ORDER BY revenue DESC) AS INTEGER) AS rank
+           FROM t WHERE revenue IS NOT NULL)
+SELECT * FROM r WHERE rank <= 20
+"""
+
+REVENUE_PER_UNIT_BY_MODEL_PREFIX_SQL = """
+SELECT split_part(Model_ID, '-', 1) AS Model, COUNT(*) AS sales,
+       CAST(SUM(Units_Sold) AS BIGINT) AS units, CAST(SUM(Revenue) AS BIGINT) AS revenue,
+       CAST(SUM(Revenue) FILTER (WHERE Revenue IS NOT NULL AND Units_Sold <> 0) AS DOUBLE)
+         / NULLIF(SUM(Units_Sold) FILTER (WHERE Revenue IS NOT NULL AND Units_Sold <> 0), 0)
+         AS rev_per_unit
+FROM bronze_sales GROUP BY 1
+"""

@@ -38,3 +38,24 @@ def with_model_prefix(df: DataFrame) -> DataFrame:
 def year_as_text(silver: DataFrame) -> DataFrame:
     """Silver rows with ``Year`` as its decimal text; a view, silver keeps the int."""
     return silver.withColumn("Year", cast_column("Year", "string"))
+
+
+# Reference SQL (DuckDB, over the view ``bronze_sales``) stating what the
+# silver projection and its two views return; the tests compare with it.
+SILVER_ROWS_SQL = """
+SELECT Branch_ID, Dealer_ID, Model_ID, Revenue, Units_Sold, Date_ID, Day, Month, Year,
+       BranchName, DealerName, Product_Name, Model_ID AS Model_Category,
+       CAST(Revenue AS DOUBLE) / NULLIF(Units_Sold, 0) AS RevPerUnit
+FROM bronze_sales
+"""
+
+MODEL_PREFIX_SQL = """
+SELECT Model_ID, split_part(Model_ID, '-', 1) AS Model FROM bronze_sales
+"""
+
+YEAR_AS_TEXT_SQL = """
+SELECT Branch_ID, Dealer_ID, Model_ID, Revenue, Units_Sold, Date_ID, Day, Month,
+       CAST(Year AS VARCHAR) AS Year, BranchName, DealerName, Product_Name,
+       Model_ID AS Model_Category, CAST(Revenue AS DOUBLE) / NULLIF(Units_Sold, 0) AS RevPerUnit
+FROM bronze_sales
+"""
