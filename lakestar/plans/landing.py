@@ -28,8 +28,8 @@ from lakestar.plans.warehouse import Warehouse
 
 
 def landing_order(landed_files: DataFrame) -> DataFrame:
-    """Every landing with ``redelivery`` (its name landed before) and, for first
-    landings, ``batch_no``: the position in application order from 1."""
+    """Every landing with ``redelivery``: true when its name landed before
+    (smaller ``landed_at``, or equal with a smaller ``file_id``)."""
     by_name = Window.partitionBy("file_name").orderBy("landed_at", "file_id")
     ranked = landed_files.withColumn("_copy", F.row_number().over(by_name))
     return ranked.select(
@@ -74,27 +74,34 @@ def ledger(wh: Warehouse) -> list[dict]:
     return sorted(entries, key=lambda e: e["batch_no"])
 
 
+def land_files(wh: Warehouse, lines: DataFrame, pending: list[dict]) -> None:
+    """Land the given files (dicts with ``file_id``, ``file_name``, ``batch_no``)
+    in one job: accepted records to bronze, malformed lines to quarantine, then
+    one ledger marker per file.  Redoing a file rewrites only its own folders."""
+    if not pending:
+        return
+    spark = wh.spark
+    ids = spark.createDataFrame([(f["file_id"],) for f in pending], "file_id bigint")
+    chosen = lines.join(F.broadcast(ids), "file_id")
+    classified = classify_lines(chosen.select("file_id", "line_no", "line"))
+    (classified.where(F.col("status") == "ok")
+     .select("line_no", *BRONZE_NAMES, "file_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("file_id").parquet(wh.bronze_landed_path))
+    (classified.where(F.col("status").isin("fields", "number"))
+     .select("line_no", "line", F.col("status").alias("reason"), "file_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("file_id").parquet(wh.quarantine_path))
+    for entry in pending:
+        fs.create_exclusive(spark, _ledger_file(wh, entry["file_name"]), json.dumps(entry))
+
+
 def land_increments(wh: Warehouse, landed_files: DataFrame, lines: DataFrame,
                     files: list[dict] | None = None) -> list[dict]:
     """Land every first landing not yet in the ledger; returns the whole ledger."""
-    spark = wh.spark
     files = files_to_apply(landed_files) if files is None else files
     done = {e["file_name"] for e in ledger(wh)}
-    pending = [f for f in files if f["file_name"] not in done]
-    if pending:
-        ids = spark.createDataFrame([(f["file_id"],) for f in pending], "file_id bigint")
-        chosen = lines.join(F.broadcast(ids), "file_id")
-        classified = classify_lines(chosen.select("file_id", "line_no", "line"))
-        (classified.where(F.col("status") == "ok")
-         .select("line_no", *BRONZE_NAMES, "file_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_id").parquet(wh.bronze_landed_path))
-        (classified.where(F.col("status").isin("fields", "number"))
-         .select("line_no", "line", F.col("status").alias("reason"), "file_id")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("file_id").parquet(wh.quarantine_path))
-        for entry in pending:
-            fs.create_exclusive(spark, _ledger_file(wh, entry["file_name"]), json.dumps(entry))
+    land_files(wh, lines, [f for f in files if f["file_name"] not in done])
     return ledger(wh)
 
 
@@ -108,7 +115,7 @@ def landed_records(wh: Warehouse, file_ids: list[int] | None = None) -> DataFram
         ids = [i for i in ids if i in set(file_ids)]
     schema = ("line_no int, " + ", ".join(f"{n} {t}" for n, t in BRONZE_COLUMNS)
               + ", file_id bigint")
-    if not ids:
+    if not ids or not fs.exists(spark, wh.bronze_landed_path):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(wh.bronze_landed_path)
     return df.where(F.col("file_id").isin(ids)).select("file_id", "line_no", *BRONZE_NAMES)
