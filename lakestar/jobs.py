@@ -28,6 +28,7 @@ from lakestar.plans.silver import build_silver, silver_sales, with_model_prefix,
 from lakestar.plans.star import LoadStopped, load_batch, load_dimension, star_fact_rows
 from lakestar.plans.warehouse import Commit, Warehouse
 from lakestar.session import work_root
+from lakestar.sources.files import spread
 from lakestar.sources.increments import parse_increment_lines, quarantine_lines
 
 
@@ -230,11 +231,11 @@ def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 # Increment files ----------------------------------------------------------------
 
 def increment_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_increment_lines(read_table(spark, data_dir, "increment_lines"))
+    return parse_increment_lines(spread(read_table(spark, data_dir, "increment_lines")))
 
 
 def increment_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quarantine_lines(read_table(spark, data_dir, "increment_lines"))
+    return quarantine_lines(spread(read_table(spark, data_dir, "increment_lines")))
 
 
 def landing_manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:

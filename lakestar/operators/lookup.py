@@ -40,14 +40,17 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
 
 def lookup(left: DataFrame, table: DataFrame, left_key: str, table_key: str,
            take: list[str], policy: LookupPolicy = DEFAULT_POLICY,
-           how: str = "left") -> DataFrame:
+           how: str = "left", table_rows: int | None = None) -> DataFrame:
     """Add the columns ``take`` of ``table`` to ``left`` by NULL-safe key equality.
 
     ``table`` must be unique on ``table_key``; with ``how="left"`` a miss keeps the
-    row with NULLs, so the row count of ``left`` is preserved.
+    row with NULLs, so the row count of ``left`` is preserved.  ``table_rows``,
+    when the caller knows it (a recorded row count), replaces counting the table.
     """
     right = table.select(F.col(table_key).alias("_lk"), *take)
-    if row_count_at_most(right, policy.max_broadcast_rows):
+    small = (table_rows <= policy.max_broadcast_rows if table_rows is not None
+             else row_count_at_most(right, policy.max_broadcast_rows))
+    if small:
         small = F.broadcast(right)
         return left.join(small, left[left_key].eqNullSafe(small["_lk"]), how).drop("_lk")
 

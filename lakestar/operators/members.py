@@ -56,12 +56,13 @@ def batch_members(silver: DataFrame, dim: Dimension,
 
 
 def match_members(members: DataFrame, dim_table: DataFrame, natural_key: str,
-                  surrogate_key: str) -> DataFrame:
-    """Left join of batch members to the stored dimension, taking only its key.
+                  surrogate_key: str, take: tuple[str, ...] = ()) -> DataFrame:
+    """Left join of batch members to the stored dimension, taking its key (and
+    the stored columns ``take``, e.g. attributes to compare).
 
     Both sides are unique on the natural key, so the join has no hot keys.
     """
-    stored = dim_table.select(F.col(natural_key).alias("_nk"), F.col(surrogate_key))
+    stored = dim_table.select(F.col(natural_key).alias("_nk"), F.col(surrogate_key), *take)
     joined = members.join(stored, members[natural_key].eqNullSafe(stored["_nk"]), "left")
     return joined.drop("_nk")
 

@@ -35,30 +35,39 @@ def assert_not_null(df: DataFrame, columns: list[str], what: str) -> None:
         raise DuplicateKeyError(f"{what}: NULL in {', '.join(columns)}")
 
 
-def _keys_side(changes: DataFrame, keys: list[str], policy: LookupPolicy) -> DataFrame:
+def _keys_side(changes: DataFrame, keys: list[str], policy: LookupPolicy,
+               changes_rows: int | None) -> DataFrame:
     side = changes.select(*keys)
-    return F.broadcast(side) if row_count_at_most(side, policy.max_broadcast_rows) else side
+    small = (changes_rows <= policy.max_broadcast_rows if changes_rows is not None
+             else row_count_at_most(side, policy.max_broadcast_rows))
+    return F.broadcast(side) if small else side
 
 
 def scd1_upsert(target: DataFrame, changes: DataFrame, surrogate_key: str,
-                policy: LookupPolicy = DEFAULT_POLICY) -> DataFrame:
+                policy: LookupPolicy = DEFAULT_POLICY,
+                changes_rows: int | None = None) -> DataFrame:
     """Type-1 merge on the surrogate key: a matching stored row is replaced by
     its change (every column), a new key is inserted, other rows stay."""
-    return upsert(target, changes, [surrogate_key], policy)
+    return upsert(target, changes, [surrogate_key], policy, changes_rows)
 
 
 def fact_upsert(target: DataFrame, rows: DataFrame, keys: list[str],
-                policy: LookupPolicy = DEFAULT_POLICY) -> DataFrame:
+                policy: LookupPolicy = DEFAULT_POLICY,
+                changes_rows: int | None = None) -> DataFrame:
     """The same merge on a composite grain: measures are replaced, not added."""
-    return upsert(target, rows, keys, policy)
+    return upsert(target, rows, keys, policy, changes_rows)
 
 
 def upsert(target: DataFrame, changes: DataFrame, keys: list[str],
-           policy: LookupPolicy = DEFAULT_POLICY) -> DataFrame:
+           policy: LookupPolicy = DEFAULT_POLICY, changes_rows: int | None = None) -> DataFrame:
+    """Stored rows whose key is not among the changes, plus the changes.
+
+    ``changes_rows``, when known, decides the broadcast without counting.
+    """
     missing = [c for c in target.columns if c not in changes.columns]
     if missing:
         raise ValueError(f"changes lack stored columns {missing}")
     changes = changes.select(*target.columns)
-    side = _keys_side(changes, keys, policy)
+    side = _keys_side(changes, keys, policy, changes_rows)
     kept = target.join(side, keys, "left_anti")
     return kept.unionByName(changes)

@@ -3,45 +3,120 @@
 For a batch of silver rows and the stored dimension:
 
 1. the batch's members, one row per natural key with one value per attribute;
-2. a NULL-safe left join to the stored dimension, taking only its key;
+2. a NULL-safe left join to the stored dimension, taking its key and attributes;
 3. existing members keep their stored key and take the batch's attributes;
 4. new members get dense keys after the stored maximum, in natural-key order;
-5. existing and new members together form the change set, merged into the
-   stored table on the surrogate key.
+5. new members and existing members whose attributes changed form the change
+   set, merged into the stored table on the surrogate key.
 
-Stored keys never change and nothing is deleted, so a replayed batch leaves the
-table as it was.  A first load is the same path with an empty stored table.
+Stored keys never change and nothing is deleted, so a replayed batch finds no
+change and leaves the table as it was (it is not even rewritten).  A first load
+is the same path with an empty stored table.  The matched members of a batch
+are computed once and reused by every step.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakestar.model import Dimension
 from lakestar.operators.keys import next_key, surrogate_keys
 from lakestar.operators.lookup import DEFAULT_POLICY, LookupPolicy
 from lakestar.operators.members import (ON_CONFLICT_GREATEST, batch_members, existing_members,
                                         match_members, new_members, union_members)
-from lakestar.operators.merge import scd1_upsert
+from lakestar.operators.merge import DuplicateKeyError, scd1_upsert
+
+
+@dataclass
+class DimensionUpdate:
+    """The outcome of one batch for one dimension.
+
+    ``table`` is the dimension after the batch, or None when the batch changes
+    nothing.  It reads cached batch members: call :meth:`release` once it is
+    written.
+    """
+
+    table: DataFrame | None
+    added: int
+    changed: int
+    rows: int
+    max_key: int
+    cached: DataFrame | None = None
+
+    def release(self) -> None:
+        if self.cached is not None:
+            self.cached.unpersist()
+            self.cached = None
+
 
+def _attributes_differ(dim: Dimension) -> F.Column:
+    differ = F.lit(False)
+    for attr in dim.attribute_names:
+        differ = differ | ~F.col(attr).eqNullSafe(F.col(f"_stored_{attr}"))
+    return differ
 
-def dimension_changes(stored: DataFrame, silver: DataFrame, dim: Dimension,
-                      on_conflict: str = ON_CONFLICT_GREATEST) -> DataFrame:
-    """The batch's members with their keys: stored keys for known members, new
-    dense keys for the others.  Columns as stored."""
+
+def check_change_set(changes: DataFrame, dim: Dimension, first_new_key: int, added: int) -> None:
+    """Refuse a change set that repeats a natural or surrogate key, holds a NULL
+    key, or numbers its new members other than from the first free key."""
+    nk, sk = dim.natural_key, dim.surrogate_key
+    row = changes.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.struct(nk)).alias("nks"),
+        F.count_distinct(sk).alias("sks"),
+        F.count(F.when(F.col(sk).isNull(), 1)).alias("null_sks"),
+        F.count(F.when(F.col(sk) >= first_new_key, 1)).alias("new_keys"),
+        F.max(sk).alias("top")).first()
+    if row["rows"] != row["nks"] or row["rows"] != row["sks"] or row["null_sks"]:
+        raise DuplicateKeyError(f"{dim.name}: the change set repeats a natural or surrogate key")
+    if row["new_keys"] != added or (added and row["top"] != first_new_key + added - 1):
+        raise DuplicateKeyError(f"{dim.name}: new keys are not dense after the stored maximum")
+
+
+def update_dimension(stored: DataFrame, stats: dict, silver: DataFrame, dim: Dimension,
+                     on_conflict: str = ON_CONFLICT_GREATEST,
+                     policy: LookupPolicy = DEFAULT_POLICY) -> DimensionUpdate:
+    """Plan the dimension after one batch, with the counts a load records.
+
+    ``stats`` holds the stored table's recorded ``rows`` and ``max_key``; without
+    ``max_key`` the maximum is read from the table.
+    """
+    stored = stored.select(*dim.columns)
+    rows = int(stats.get("rows", 0))
+    max_key = stats.get("max_key")
+    start = int(max_key) + 1 if max_key is not None else next_key(stored, dim.surrogate_key)
     members = batch_members(silver, dim, on_conflict)
-    matched = match_members(members, stored, dim.natural_key, dim.surrogate_key)
+    stored_side = stored.select(dim.natural_key, dim.surrogate_key,
+                                *[F.col(a).alias(f"_stored_{a}") for a in dim.attribute_names])
+    take = tuple(f"_stored_{a}" for a in dim.attribute_names)
+    matched = match_members(members, stored_side, dim.natural_key, dim.surrogate_key, take)
+    matched = matched.persist(StorageLevel.MEMORY_AND_DISK)
+    fresh = new_members(matched, dim.surrogate_key).select(dim.natural_key, *dim.attribute_names)
     existing = existing_members(matched, dim.surrogate_key)
-    fresh = new_members(matched, dim.surrogate_key)
-    start = next_key(stored, dim.surrogate_key)
-    keyed = surrogate_keys(fresh, dim.natural_key, dim.surrogate_key, start)
-    return union_members(existing.select(*dim.columns), keyed.select(*dim.columns))
+    changed = existing.where(_attributes_differ(dim)).select(*dim.columns)
+    added = fresh.count()
+    n_changed = changed.count()
+    if added == 0 and n_changed == 0:
+        matched.unpersist()
+        return DimensionUpdate(None, 0, 0, rows, start - 1)
+    parts = [changed]
+    if added:
+        parts.append(surrogate_keys(fresh, dim.natural_key, dim.surrogate_key, start)
+                     .select(*dim.columns))
+    changes = parts[0] if len(parts) == 1 else union_members(*parts)
+    check_change_set(changes, dim, start, added)
+    table = scd1_upsert(stored, changes, dim.surrogate_key, policy,
+                        changes_rows=added + n_changed)
+    return DimensionUpdate(table, added, n_changed, rows + added, start - 1 + added, matched)
 
 
 def upsert_dimension(stored: DataFrame, silver: DataFrame, dim: Dimension,
                      on_conflict: str = ON_CONFLICT_GREATEST,
                      policy: LookupPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The dimension after the batch: stored rows merged with the change set."""
-    stored = stored.select(*dim.columns)
-    changes = dimension_changes(stored, silver, dim, on_conflict)
-    return scd1_upsert(stored, changes, dim.surrogate_key, policy)
+    """The dimension after the batch (the stored table when nothing changed)."""
+    update = update_dimension(stored, {"rows": stored.count()}, silver, dim, on_conflict, policy)
+    return update.table if update.table is not None else stored.select(*dim.columns)

@@ -32,21 +32,25 @@ def combine_grains(silver: DataFrame, fact: Fact) -> DataFrame:
 
 
 def resolve_keys(rows: DataFrame, dims: dict[str, DataFrame], fact: Fact,
-                 policy: LookupPolicy = DEFAULT_POLICY) -> DataFrame:
+                 policy: LookupPolicy = DEFAULT_POLICY,
+                 dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Add each dimension's surrogate key by NULL-safe natural-key lookup.
 
     A natural key with no member keeps its row with a NULL surrogate key.
+    ``dim_rows`` are recorded dimension sizes, used to choose broadcasts.
     """
+    dim_rows = dim_rows or {}
     for dim in fact.dimensions:
         rows = lookup(rows, dims[dim.name], dim.natural_key, dim.natural_key,
-                      [dim.surrogate_key], policy)
+                      [dim.surrogate_key], policy, table_rows=dim_rows.get(dim.name))
     return rows
 
 
 def batch_fact_rows(silver: DataFrame, dims: dict[str, DataFrame], fact: Fact,
-                    policy: LookupPolicy = DEFAULT_POLICY) -> DataFrame:
+                    policy: LookupPolicy = DEFAULT_POLICY,
+                    dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Natural keys, surrogate keys and combined measures of a batch's grains."""
-    resolved = resolve_keys(combine_grains(silver, fact), dims, fact, policy)
+    resolved = resolve_keys(combine_grains(silver, fact), dims, fact, policy, dim_rows)
     return resolved.select(*fact.natural_keys, *fact.keys, *fact.columns[:-len(fact.keys)])
 
 
@@ -59,11 +63,13 @@ def check_resolved(rows: DataFrame, fact: Fact) -> None:
 
 
 def fact_with_natural_keys(fact_rows: DataFrame, dims: dict[str, DataFrame], fact: Fact,
-                           policy: LookupPolicy = DEFAULT_POLICY) -> DataFrame:
+                           policy: LookupPolicy = DEFAULT_POLICY,
+                           dim_rows: dict[str, int] | None = None) -> DataFrame:
     """Stored fact rows with the natural keys their surrogate keys stand for."""
     rows = fact_rows
+    dim_rows = dim_rows or {}
     for dim in fact.dimensions:
         rows = lookup(rows, dims[dim.name], dim.surrogate_key, dim.surrogate_key,
-                      [F.col(dim.natural_key)], policy)
+                      [F.col(dim.natural_key)], policy, table_rows=dim_rows.get(dim.name))
     measures = fact.columns[:-len(fact.keys)]
     return rows.select(*fact.natural_keys, *fact.keys, *measures)

@@ -18,11 +18,13 @@ from __future__ import annotations
 import hashlib
 import json
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakestar.model import BRONZE_COLUMNS, BRONZE_NAMES
 from lakestar.sources import fs
+from lakestar.sources.files import spread
 from lakestar.sources.increments import classify_lines, line_counts
 from lakestar.plans.warehouse import Warehouse
 
@@ -49,7 +51,7 @@ def files_to_apply(landed_files: DataFrame) -> list[dict]:
 def manifest_check(landed_files: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per landing: data lines, accepted and refused lines, redelivery,
     and whether the declared row count equals the data lines."""
-    counts = line_counts(lines)
+    counts = line_counts(spread(lines))
     zero = F.lit(0).cast("bigint")
     checked = landing_order(landed_files).join(counts, "file_id", "left")
     return checked.select(
@@ -82,16 +84,20 @@ def land_files(wh: Warehouse, lines: DataFrame, pending: list[dict]) -> None:
         return
     spark = wh.spark
     ids = spark.createDataFrame([(f["file_id"],) for f in pending], "file_id bigint")
-    chosen = lines.join(F.broadcast(ids), "file_id")
+    chosen = spread(lines.join(F.broadcast(ids), "file_id"))
     classified = classify_lines(chosen.select("file_id", "line_no", "line"))
-    (classified.where(F.col("status") == "ok")
-     .select("line_no", *BRONZE_NAMES, "file_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_id").parquet(wh.bronze_landed_path))
-    (classified.where(F.col("status").isin("fields", "number"))
-     .select("line_no", "line", F.col("status").alias("reason"), "file_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_id").parquet(wh.quarantine_path))
+    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (classified.where(F.col("status") == "ok")
+         .select("line_no", *BRONZE_NAMES, "file_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_id").parquet(wh.bronze_landed_path))
+        (classified.where(F.col("status").isin("fields", "number"))
+         .select("line_no", "line", F.col("status").alias("reason"), "file_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_id").parquet(wh.quarantine_path))
+    finally:
+        classified.unpersist()
     for entry in pending:
         fs.create_exclusive(spark, _ledger_file(wh, entry["file_name"]), json.dumps(entry))
 

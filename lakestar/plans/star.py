@@ -2,13 +2,15 @@
 
 ``load_batch`` takes the silver rows of one batch and the warehouse:
 
-1. each dimension is upserted (type 1) and written to a new version folder,
-   then checked for repeated natural or surrogate keys;
+1. each dimension is upserted (type 1); its change set is checked for
+   repeated natural or surrogate keys before a new version folder is written,
+   and a dimension the batch does not change keeps its folder;
 2. the batch's grains resolve their keys against those new dimension versions;
    a key that does not resolve stops the load before anything is published;
-3. the batch's fact rows replace stored rows of the same grain (measures are
-   replaced, not added) in a new fact version, checked for repeated grains;
-4. one commit publishes all five tables together.
+3. the batch's fact rows (one per grain by construction) replace stored rows
+   of the same grain (measures are replaced, not added) in a new fact version;
+4. one commit publishes all five tables together, with their row counts and
+   maximum keys, which later loads use instead of scanning the tables.
 
 With ``atomic=False`` the dimensions are published in a commit of their own
 before the fact is built, as the per-table notebooks of a classic warehouse do;
@@ -25,8 +27,8 @@ from pyspark.sql import DataFrame
 from lakestar.model import SILVER_NAMES
 from lakestar.operators.lookup import DEFAULT_POLICY, LookupPolicy
 from lakestar.operators.members import ON_CONFLICT_GREATEST
-from lakestar.operators.merge import assert_not_null, assert_unique, fact_upsert
-from lakestar.plans.dimension import upsert_dimension
+from lakestar.operators.merge import fact_upsert
+from lakestar.plans.dimension import update_dimension
 from lakestar.plans.fact import batch_fact_rows, check_resolved, fact_with_natural_keys
 from lakestar.plans.silver import build_silver
 from lakestar.plans.warehouse import Commit, ConcurrentCommitError, StarState, Warehouse
@@ -40,19 +42,24 @@ class LoadStopped(RuntimeError):
 
 
 def _write_dimensions(wh: Warehouse, state: StarState, silver: DataFrame, version: int,
-                      on_conflict: str, policy: LookupPolicy) -> dict[str, str]:
-    spark = wh.spark
-    written = {}
+                      on_conflict: str, policy: LookupPolicy) -> tuple[dict, dict, dict]:
+    """Upsert every dimension; returns written folders, their stats and counts.
+
+    A dimension the batch does not change keeps its published folder.
+    """
+    written, stats, counts = {}, {}, {}
     for dim in wh.star.dimensions:
-        stored = wh.read(dim.name, state)
-        updated = upsert_dimension(stored, silver, dim, on_conflict, policy)
-        path = wh.write_version(updated, dim.name, version)
-        check = spark.read.parquet(path)
-        assert_unique(check, [dim.natural_key], dim.name)
-        assert_unique(check, [dim.surrogate_key], dim.name)
-        assert_not_null(check, [dim.surrogate_key], dim.name)
-        written[dim.name] = path
-    return written
+        update = update_dimension(wh.read(dim.name, state), wh.table_stats(dim.name, state),
+                                  silver, dim, on_conflict, policy)
+        counts[dim.name] = {"added": update.added, "changed": update.changed}
+        if update.table is None:
+            continue
+        try:
+            written[dim.name] = wh.write_version(update.table, dim.name, version)
+        finally:
+            update.release()
+        stats[dim.name] = {"rows": update.rows, "max_key": update.max_key}
+    return written, stats, counts
 
 
 def load_batch(wh: Warehouse, silver: DataFrame, batch: dict, *, atomic: bool = True,
@@ -82,25 +89,35 @@ def _load_batch_once(wh: Warehouse, silver: DataFrame, batch: dict, atomic: bool
     state = wh.state()
     version = state.version + 1
     silver = silver.select(*SILVER_NAMES)
-    dims = _write_dimensions(wh, state, silver, version, on_conflict, policy)
+    dims, dim_stats, counts = _write_dimensions(wh, state, silver, version, on_conflict, policy)
     if not atomic:
-        wh.commit(version, dims, {**batch, "stage": "dimensions"})
+        state = wh.commit(version, dims, {**batch, "stage": "dimensions", "members": counts},
+                          dim_stats)
         version += 1
     if stop_after_dims:
         raise LoadStopped(f"stopped after the dimensions of batch {batch.get('batch_no')}")
 
-    dim_frames = {name: spark.read.parquet(path) for name, path in dims.items()}
-    batch_rows = batch_fact_rows(silver, dim_frames, fact, policy)
+    tables = {**state.tables, **dims}
+    rows_of = {**{k: v.get("rows") for k, v in state.stats.items()},
+               **{k: v["rows"] for k, v in dim_stats.items()}}
+    dim_frames = {d.name: (spark.read.parquet(tables[d.name]) if d.name in tables
+                           else wh.read(d.name, state)) for d in wh.star.dimensions}
+    batch_rows = batch_fact_rows(silver, dim_frames, fact, policy, rows_of)
     batch_path = wh.write_version(batch_rows, BATCHES_TABLE, version)
     batch_rows = spark.read.parquet(batch_path)
     check_resolved(batch_rows, fact)
+    n_batch = batch_rows.count()
 
     stored = wh.read(fact.name, state).select(*fact.columns)
-    merged = fact_upsert(stored, batch_rows.select(*fact.columns), fact.keys, policy)
+    merged = fact_upsert(stored, batch_rows.select(*fact.columns), fact.keys, policy,
+                         changes_rows=n_batch)
     fact_path = wh.write_version(merged, fact.name, version)
-    assert_unique(spark.read.parquet(fact_path), fact.keys, fact.name)
-    tables = {**(dims if atomic else {}), fact.name: fact_path, BATCHES_TABLE: batch_path}
-    return wh.commit(version, tables, {**batch, "stage": "complete"})
+    fact_rows = spark.read.parquet(fact_path).count()
+    new_tables = {**(dims if atomic else {}), fact.name: fact_path, BATCHES_TABLE: batch_path}
+    new_stats = {**(dim_stats if atomic else {}), fact.name: {"rows": fact_rows},
+                 BATCHES_TABLE: {"rows": n_batch}}
+    return wh.commit(version, new_tables, {**batch, "stage": "complete", "members": counts},
+                     new_stats)
 
 
 def first_load(wh: Warehouse, bronze: DataFrame, **options) -> Commit:
@@ -115,8 +132,10 @@ def star_fact_rows(wh: Warehouse, state: StarState | Commit | None = None,
                    policy: LookupPolicy = DEFAULT_POLICY) -> DataFrame:
     """The stored fact with natural keys beside the surrogate keys."""
     fact = wh.star.fact
+    state = state if state is not None else wh.state()
     dims = {d.name: wh.read(d.name, state) for d in wh.star.dimensions}
-    return fact_with_natural_keys(wh.read(fact.name, state), dims, fact, policy)
+    rows = {d.name: wh.table_stats(d.name, state)["rows"] for d in wh.star.dimensions}
+    return fact_with_natural_keys(wh.read(fact.name, state), dims, fact, policy, rows)
 
 
 def load_dimension(wh: Warehouse, silver: DataFrame, dim, *,
@@ -127,14 +146,17 @@ def load_dimension(wh: Warehouse, silver: DataFrame, dim, *,
         state = wh.state()
         version = state.version + 1
         stored = wh.read(dim.name, state, ddl=dim.ddl())
-        updated = upsert_dimension(stored, silver.select(*SILVER_NAMES), dim, on_conflict, policy)
-        path = wh.write_version(updated, dim.name, version)
-        check = wh.spark.read.parquet(path)
-        assert_unique(check, [dim.natural_key], dim.name)
-        assert_unique(check, [dim.surrogate_key], dim.name)
-        assert_not_null(check, [dim.surrogate_key], dim.name)
+        update = update_dimension(stored, wh.table_stats(dim.name, state),
+                                  silver.select(*SILVER_NAMES), dim, on_conflict, policy)
+        if update.table is None:
+            return state.current
+        try:
+            path = wh.write_version(update.table, dim.name, version)
+        finally:
+            update.release()
         try:
-            return wh.commit(version, {dim.name: path}, {"stage": "dimension", "table": dim.name})
+            return wh.commit(version, {dim.name: path}, {"stage": "dimension", "table": dim.name},
+                             {dim.name: {"rows": update.rows, "max_key": update.max_key}})
         except ConcurrentCommitError:
             if attempt == retries:
                 raise

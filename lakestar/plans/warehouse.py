@@ -45,6 +45,7 @@ class Commit:
     version: int
     tables: dict[str, str]
     batch: dict = field(default_factory=dict)
+    stats: dict[str, dict] = field(default_factory=dict)
 
 
 @dataclass
@@ -65,6 +66,10 @@ class StarState:
     def tables(self) -> dict[str, str]:
         return self.current.tables
 
+    @property
+    def stats(self) -> dict[str, dict]:
+        return self.current.stats
+
     def applied(self) -> list[dict]:
         """Batches whose fact was published, in application order."""
         return [c.batch for c in self.commits
@@ -118,23 +123,33 @@ class Warehouse:
         for name in fs.list_names(self.spark, self.commits_path):
             if name.endswith(".json"):
                 data = json.loads(fs.read_text(self.spark, f"{self.commits_path}/{name}"))
-                commits.append(Commit(data["version"], data["tables"], data.get("batch", {})))
+                commits.append(Commit(data["version"], data["tables"], data.get("batch", {}),
+                                      data.get("stats", {})))
         commits.sort(key=lambda c: c.version)
         return StarState(commits)
 
-    def commit(self, version: int, tables: dict[str, str], batch: dict) -> Commit:
-        """Publish ``tables`` (merged over the current ones) as ``version``."""
+    def commit(self, version: int, tables: dict[str, str], batch: dict,
+               stats: dict[str, dict] | None = None) -> Commit:
+        """Publish ``tables`` (merged over the current ones) as ``version``.
+
+        ``stats`` records facts about the written tables (``rows``, ``max_key``)
+        that later loads use instead of scanning: the row count proves a
+        dimension small enough to broadcast, the maximum key is where new keys
+        start.
+        """
         previous = self.state()
         if previous.version != version - 1:
             raise ConcurrentCommitError(
                 f"version {version} follows {previous.version}, not {version - 1}")
         merged = {**previous.tables, **tables}
-        text = json.dumps({"version": version, "tables": merged, "batch": batch},
-                          sort_keys=True)
+        merged_stats = {k: v for k, v in previous.stats.items() if k not in tables}
+        merged_stats.update(stats or {})
+        text = json.dumps({"version": version, "tables": merged, "batch": batch,
+                           "stats": merged_stats}, sort_keys=True)
         if not fs.create_exclusive(self.spark, f"{self.commits_path}/{version:010d}.json", text):
             raise ConcurrentCommitError(f"version {version} was published by another load")
         self.register(merged)
-        return Commit(version, merged, batch)
+        return Commit(version, merged, batch, merged_stats)
 
     # tables --------------------------------------------------------------
     def write_version(self, df: DataFrame, table: str, version: int) -> str:
@@ -152,6 +167,16 @@ class Warehouse:
             ddl = self._ddl(table)
         return self.spark.createDataFrame([], ddl)
 
+    def table_stats(self, table: str, state: StarState | Commit | None = None) -> dict:
+        """Recorded ``rows`` and ``max_key`` of a table; counted if not recorded."""
+        state = state if state is not None else self.state()
+        if table not in state.tables:
+            return {"rows": 0, "max_key": 0}
+        recorded = state.stats.get(table)
+        if recorded is not None:
+            return recorded
+        return {"rows": self.read(table, state).count()}
+
     def _ddl(self, table: str) -> str:
         if table == self.star.fact.name:
             return self.star.fact.ddl()

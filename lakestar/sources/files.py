@@ -45,3 +45,16 @@ def csv_ingest(spark: SparkSession, path: str, schema: str = BRONZE_DDL) -> Data
             .option("escape", '"')
             .option("mode", "PERMISSIVE")
             .csv(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the session's default parallelism.
+
+    A small input file arrives as one partition; row-independent work on it
+    (such as parsing lines) would then run in one task.  Inputs that already
+    have enough partitions are returned as they are, with no shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)

@@ -35,6 +35,13 @@ REASON_FIELDS = "fields"
 REASON_NUMBER = "number"
 
 
+# Fields are split in one regular-expression pass by rewriting the record with
+# this separator between fields; a line that holds the separator itself takes
+# the slower path of one extraction per field.
+FIELD_SEPARATOR = "\u0001"
+_JOINED_FIELDS = FIELD_SEPARATOR.join(f"${i}" for i in range(1, len(BRONZE_COLUMNS) + 1))
+
+
 def _cut_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)) \
         .otherwise(line)
@@ -52,43 +59,44 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Tag each line with ``status`` and its twelve typed fields.
 
     ``status`` is ``ok``, ``fields``, ``number``, ``header`` or ``empty``.
-    Typed fields are set for ``ok`` lines only.  Columns of ``lines`` other than
-    ``line`` are carried through.
+    Typed fields are set for ``ok`` lines only.  The columns of ``lines`` are
+    carried through.  Each step is its own projection that later steps read
+    several times, so the optimizer keeps it computed once per line.
     """
-    body = _cut_carriage_return(F.col("line"))
-    staged = lines.withColumn("_body", body)
-    matched = F.col("_body").rlike(RECORD_PATTERN)
-    texts = {}
-    for idx, name in enumerate(BRONZE_NAMES, start=1):
-        raw = F.regexp_extract(F.col("_body"), RECORD_PATTERN, idx)
-        texts[name] = F.when(matched, raw)
-    staged = staged.withColumns({f"_raw_{n}": e for n, e in texts.items()})
-    values = {}
-    for name, _ in BRONZE_COLUMNS:
-        raw = F.col(f"_raw_{name}")
-        values[name] = _unquote(raw)
-    staged = staged.withColumns({f"_txt_{n}": e for n, e in values.items()})
+    body = F.col("_body")
+    staged = (lines.withColumn("_body", _cut_carriage_return(F.col("line")))
+              .withColumn("_matched", body.rlike(RECORD_PATTERN)))
+    one_pass = F.split(F.regexp_replace(body, RECORD_PATTERN, _JOINED_FIELDS), FIELD_SEPARATOR, -1)
+    per_field = F.array(*[F.regexp_extract(body, RECORD_PATTERN, i)
+                          for i in range(1, len(BRONZE_COLUMNS) + 1)])
+    staged = staged.withColumn(
+        "_raw", F.when(F.col("_matched") & ~body.contains(FIELD_SEPARATOR), one_pass)
+        .when(F.col("_matched"), per_field))
+    staged = staged.withColumn("_text", F.transform("_raw", _unquote))
 
     number_ok = F.lit(True)
     typed = {}
-    for name, kind in BRONZE_COLUMNS:
-        text = F.col(f"_txt_{name}")
+    for idx, (name, kind) in enumerate(BRONZE_COLUMNS):
+        text = F.col("_text")[idx]
         if kind == "string":
             typed[name] = text
             continue
-        cast = text.try_cast(kind)
-        good = text.isNull() | (text.rlike(INTEGER_PATTERN) & cast.isNotNull())
-        number_ok = number_ok & good
-        typed[name] = cast
+        typed[name] = text.try_cast(kind)
+    staged = staged.withColumns({f"_v_{n}": e for n, e in typed.items()})
+    for idx, (name, kind) in enumerate(BRONZE_COLUMNS):
+        if kind != "string":
+            text = F.col("_text")[idx]
+            number_ok = number_ok & (text.isNull() | (text.rlike(INTEGER_PATTERN)
+                                                      & F.col(f"_v_{name}").isNotNull()))
     status = (F.when(F.col("line_no") == HEADER_LINE_NO, F.lit("header"))
-              .when(F.col("_body") == "", F.lit("empty"))
-              .when(~matched, F.lit(REASON_FIELDS))
+              .when(body == "", F.lit("empty"))
+              .when(~F.col("_matched"), F.lit(REASON_FIELDS))
               .when(~number_ok, F.lit(REASON_NUMBER))
               .otherwise(F.lit("ok")))
     staged = staged.withColumn("status", status)
     is_ok = F.col("status") == "ok"
     return staged.select(*lines.columns, "status",
-                         *[F.when(is_ok, typed[n]).alias(n) for n in BRONZE_NAMES])
+                         *[F.when(is_ok, F.col(f"_v_{n}")).alias(n) for n in BRONZE_NAMES])
 
 
 def parse_increment_lines(lines: DataFrame) -> DataFrame:
