@@ -5,7 +5,9 @@ two-step aggregate whose first step removes repeats, so hot keys and repeated
 rows never pile up in one task.  Approximate counts use HyperLogLog++ and are
 replaced by exact counts for small groups, where an estimate could be off by
 one: the exact count is taken only where the estimate proves the group small,
-so the exact sets it builds are bounded.
+so the exact sets it builds are bounded.  The sketches are DataSketches HLL
+sketches, compact and mergeable, so per-partition sketches combine without
+moving the values.
 """
 
 from __future__ import annotations
@@ -16,12 +18,17 @@ from pyspark.sql import functions as F
 from lakestar.functions.scalar import iso_day
 from lakestar.model import BRONZE_NAMES
 
-# HyperLogLog++ relative standard deviation, and the estimate below which a
-# count is recomputed exactly (well above 100 so that no true count up to 100
-# can be estimated above it).
-APPROX_RSD = 0.01
+# HLL sketch size (log2 of its buckets; 14 gives about 0.8% relative error),
+# and the estimate below which a count is recomputed exactly (well above 100 so
+# that no true count up to 100 can be estimated above it).
+SKETCH_LG_K = 14
 EXACT_BELOW = 400
 
+
+def approx_distinct(column: str) -> F.Column:
+    """Estimated number of distinct non-NULL values of ``column``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_LG_K))
+
 NATURAL_KEYS = ("Branch_ID", "Dealer_ID", "Date_ID", "Model_ID")
 
 # Usual form of a Model_ID: letters, a dash, 'M', ASCII digits, nothing else.
@@ -130,7 +137,7 @@ def _exact_when_small(estimates: DataFrame, data: DataFrame, group: list[str], v
 def approx_distinct_dealers_per_branch(bronze: DataFrame) -> DataFrame:
     """Estimated distinct non-NULL dealers per exact branch ID (NULL a group)."""
     estimates = bronze.groupBy("Branch_ID").agg(
-        F.approx_count_distinct("Dealer_ID", APPROX_RSD).alias("dealers"))
+        approx_distinct("Dealer_ID").alias("dealers"))
     return _exact_when_small(estimates, bronze, ["Branch_ID"], "Dealer_ID", "dealers")
 
 
@@ -144,7 +151,7 @@ def approx_column_profile(bronze: DataFrame) -> DataFrame:
     stats = bronze.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"_n{i}") for i, c in enumerate(names)],
-        *[F.approx_count_distinct(c, APPROX_RSD).alias(f"_d{i}") for i, c in enumerate(names)])
+        *[approx_distinct(c).alias(f"_d{i}") for i, c in enumerate(names)])
     row = stats.first()
     small = [i for i, _ in enumerate(names) if row[f"_d{i}"] <= EXACT_BELOW]
     exact = {}
