@@ -360,9 +360,9 @@ def fact_restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_replay_increment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring a warehouse up to date, then load its last applied file once more;
-    the star it returns must equal the one before the replay."""
-    wh = up_to_date(spark, data_dir, "replay")
+    """Load the last applied file of the up-to-date star once more; the star it
+    returns equals the one before the replay, and no table is rewritten."""
+    wh = up_to_date(spark, data_dir)
     applied = [b for b in wh.state().applied() if b.get("file_name")]
     if applied:
         last = applied[-1]

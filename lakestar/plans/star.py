@@ -23,6 +23,7 @@ Every written folder is new, so a failed load never damages the published star.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakestar.model import SILVER_NAMES
 from lakestar.operators.lookup import DEFAULT_POLICY, LookupPolicy
@@ -109,17 +110,39 @@ def _load_batch_once(wh: Warehouse, silver: DataFrame, batch: dict, atomic: bool
     n_batch = batch_rows.count()
 
     stored = wh.read(fact.name, state).select(*fact.columns)
-    merged = fact_upsert(stored, batch_rows.select(*fact.columns), fact.keys, policy,
-                         changes_rows=n_batch)
-    fact_path = wh.write_version(merged, fact.name, version)
-    fact_rows = spark.read.parquet(fact_path).count()
-    new_tables = {**(dims if atomic else {}), fact.name: fact_path, BATCHES_TABLE: batch_path}
-    new_stats = {**(dim_stats if atomic else {}), fact.name: {"rows": fact_rows},
-                 BATCHES_TABLE: {"rows": n_batch}}
+    new_tables = {**(dims if atomic else {}), BATCHES_TABLE: batch_path}
+    new_stats = {**(dim_stats if atomic else {}), BATCHES_TABLE: {"rows": n_batch}}
+    if dims or not _already_stored(stored, batch_rows, fact, n_batch, policy):
+        merged = fact_upsert(stored, batch_rows.select(*fact.columns), fact.keys, policy,
+                             changes_rows=n_batch)
+        fact_path = wh.write_version(merged, fact.name, version)
+        new_tables[fact.name] = fact_path
+        new_stats[fact.name] = {"rows": spark.read.parquet(fact_path).count()}
     return wh.commit(version, new_tables, {**batch, "stage": "complete", "members": counts},
                      new_stats)
 
 
+def _already_stored(stored: DataFrame, batch_rows: DataFrame, fact, n_batch: int,
+                    policy: LookupPolicy) -> bool:
+    """True if every batch row equals a stored row (keys and measures, NULL-safe).
+
+    Asked only when no dimension changed, as for a replayed batch; then the
+    fact is not rewritten.  The batch side is broadcast when its size allows,
+    so the stored fact is read once without a shuffle.
+    """
+    if n_batch == 0:
+        return True
+    batch = batch_rows.select(*fact.columns)
+    side = F.broadcast(batch) if n_batch <= policy.max_broadcast_rows else batch
+    same = F.lit(True)
+    for m in fact.columns:
+        if m not in fact.keys:
+            same = same & stored[m].eqNullSafe(side[m])
+    cond = [stored[k] == side[k] for k in fact.keys]
+    matched = stored.join(side, cond).where(same).count()
+    return matched == n_batch
+
+
 def first_load(wh: Warehouse, bronze: DataFrame, **options) -> Commit:
     """Bronze through silver, the four dimensions and the fact, into an empty or
     existing warehouse.  Writes the silver folder and reads it back by path."""

@@ -93,10 +93,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
               .when(~F.col("_matched"), F.lit(REASON_FIELDS))
               .when(~number_ok, F.lit(REASON_NUMBER))
               .otherwise(F.lit("ok")))
-    staged = staged.withColumn("status", status)
-    is_ok = F.col("status") == "ok"
-    return staged.select(*lines.columns, "status",
-                         *[F.when(is_ok, F.col(f"_v_{n}")).alias(n) for n in BRONZE_NAMES])
+    is_ok = status == "ok"
+    # The result leaves through a generator: a filter on its columns (say,
+    # status = 'ok') then stays above it instead of being pushed, with the whole
+    # classification inlined, below an exchange or into the scan.
+    result = F.struct(status.alias("status"),
+                      *[F.when(is_ok, F.col(f"_v_{n}")).alias(n) for n in BRONZE_NAMES])
+    return staged.select(*lines.columns, F.inline(F.array(result)))
 
 
 def parse_increment_lines(lines: DataFrame) -> DataFrame:

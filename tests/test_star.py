@@ -72,10 +72,12 @@ def test_replay_and_empty_batch_change_nothing(spark, wh):
     first_load(wh, rows(spark, FIRST))
     load_increment(wh, spark, INCREMENT, 1)
     before = {n: table(wh, n, wh.read(n).columns) for n in wh.star.table_names}
+    folders = {n: wh.state().tables[n] for n in wh.star.table_names}
     load_increment(wh, spark, INCREMENT, 1)
     load_increment(wh, spark, [], 2)
     after = {n: table(wh, n, wh.read(n).columns) for n in wh.star.table_names}
     assert before == after
+    assert folders == {n: wh.state().tables[n] for n in wh.star.table_names}
 
 
 def test_null_key_is_one_member(spark, wh):
