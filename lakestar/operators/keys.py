@@ -4,6 +4,9 @@ New members get the keys ``start, start + 1, ...`` in ascending code-point order
 of the natural key, NULL first.  A window without a partition would rank every
 member in one task, so the ranking is done in three distributed steps:
 
+A small set of new members whose count is known is numbered by one ordered
+window instead; the count bounds what that single task holds.  Otherwise:
+
 1. range-partition the members by natural key and sort within partitions;
 2. number the rows of each partition (``monotonically_increasing_id`` holds the
    partition in its upper bits and the row position in the lower 33 bits);
@@ -20,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakestar.operators.lookup import DEFAULT_POLICY, LookupPolicy
 from lakestar.session import checkpoint_dir
 
 _ROW_BITS = 33
@@ -32,13 +36,20 @@ def next_key(dim: DataFrame, surrogate_key: str) -> int:
 
 
 def surrogate_keys(members: DataFrame, natural_key: str, surrogate_key: str,
-                   start: int, partitions: int | None = None) -> DataFrame:
+                   start: int, partitions: int | None = None, rows: int | None = None,
+                   policy: LookupPolicy = DEFAULT_POLICY) -> DataFrame:
     """Give each row of ``members`` (unique on ``natural_key``) a dense key from ``start``.
 
     The result does not depend on how ``members`` is partitioned, so reruns and
-    other engines agree on every key.
+    other engines agree on every key.  When the caller has counted the members
+    (``rows``) and they are at most ``policy.max_broadcast_rows``, one ordered
+    window numbers them in a single task; otherwise the distributed path below
+    is taken.
     """
     order = F.col(natural_key).asc_nulls_first()
+    if rows is not None and rows <= policy.max_broadcast_rows:
+        ranked = F.row_number().over(Window.orderBy(order)) - 1 + F.lit(start)
+        return members.select(*members.columns, ranked.cast("bigint").alias(surrogate_key))
     spark = members.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -61,20 +61,33 @@ def _attributes_differ(dim: Dimension) -> F.Column:
 
 
 def check_change_set(changes: DataFrame, dim: Dimension, first_new_key: int, added: int) -> None:
-    """Refuse a change set that repeats a natural or surrogate key, holds a NULL
-    key, or numbers its new members other than from the first free key."""
-    nk, sk = dim.natural_key, dim.surrogate_key
+    """Refuse a change set with a NULL key, or whose new members are not keyed
+    exactly ``first_new_key .. first_new_key + added - 1``.
+
+    Natural keys are unique by construction (members are grouped by them) and
+    so are the stored keys of known members; new keys are checked to fill the
+    range after the stored maximum once each (count, bounds, and the sums of
+    keys and squared keys), in one pass with no shuffle of the members.
+    """
+    sk = F.col(dim.surrogate_key)
+    is_new = sk >= first_new_key
+    offset = (sk - F.lit(first_new_key)).cast("decimal(38,0)")
     row = changes.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(nk)).alias("nks"),
-        F.count_distinct(sk).alias("sks"),
-        F.count(F.when(F.col(sk).isNull(), 1)).alias("null_sks"),
-        F.count(F.when(F.col(sk) >= first_new_key, 1)).alias("new_keys"),
-        F.max(sk).alias("top")).first()
-    if row["rows"] != row["nks"] or row["rows"] != row["sks"] or row["null_sks"]:
-        raise DuplicateKeyError(f"{dim.name}: the change set repeats a natural or surrogate key")
-    if row["new_keys"] != added or (added and row["top"] != first_new_key + added - 1):
-        raise DuplicateKeyError(f"{dim.name}: new keys are not dense after the stored maximum")
+        F.count(F.when(sk.isNull(), 1)).alias("null_sks"),
+        F.count(F.when(is_new, 1)).alias("new_keys"),
+        F.min(F.when(is_new, sk)).alias("low"),
+        F.max(F.when(is_new, sk)).alias("high"),
+        F.sum(F.when(is_new, offset)).alias("s1"),
+        F.sum(F.when(is_new, offset * offset)).alias("s2")).first()
+    if row["null_sks"]:
+        raise DuplicateKeyError(f"{dim.name}: a member has no surrogate key")
+    n = added
+    expected = (n * (n - 1) // 2, (n - 1) * n * (2 * n - 1) // 6)
+    dense = row["new_keys"] == n and (n == 0 or (
+        row["low"] == first_new_key and row["high"] == first_new_key + n - 1
+        and row["s1"] == expected[0] and row["s2"] == expected[1]))
+    if not dense:
+        raise DuplicateKeyError(f"{dim.name}: new keys repeat or leave gaps after the stored maximum")
 
 
 def update_dimension(stored: DataFrame, stats: dict, silver: DataFrame, dim: Dimension,
@@ -98,15 +111,18 @@ def update_dimension(stored: DataFrame, stats: dict, silver: DataFrame, dim: Dim
     fresh = new_members(matched, dim.surrogate_key).select(dim.natural_key, *dim.attribute_names)
     existing = existing_members(matched, dim.surrogate_key)
     changed = existing.where(_attributes_differ(dim)).select(*dim.columns)
-    added = fresh.count()
-    n_changed = changed.count()
+    counts = matched.agg(
+        F.count(F.when(F.col(dim.surrogate_key).isNull(), 1)).alias("added"),
+        F.count(F.when(F.col(dim.surrogate_key).isNotNull() & _attributes_differ(dim), 1))
+        .alias("changed")).first()
+    added, n_changed = counts["added"], counts["changed"]
     if added == 0 and n_changed == 0:
         matched.unpersist()
         return DimensionUpdate(None, 0, 0, rows, start - 1)
     parts = [changed]
     if added:
-        parts.append(surrogate_keys(fresh, dim.natural_key, dim.surrogate_key, start)
-                     .select(*dim.columns))
+        parts.append(surrogate_keys(fresh, dim.natural_key, dim.surrogate_key, start,
+                                    rows=added, policy=policy).select(*dim.columns))
     changes = parts[0] if len(parts) == 1 else union_members(*parts)
     check_change_set(changes, dim, start, added)
     table = scd1_upsert(stored, changes, dim.surrogate_key, policy,

@@ -136,10 +136,12 @@ def test_concurrent_commit_is_refused_and_retried(spark, wh):
 
 
 @pytest.mark.parametrize("partitions", [1, 4, 17])
-def test_keys_do_not_depend_on_partitioning(spark, partitions):
+@pytest.mark.parametrize("counted", [False, True])
+def test_keys_do_not_depend_on_partitioning(spark, partitions, counted):
     ids = [f"K{i}" for i in range(300)] + [None, "", "k1", "K1 ", "Ä"]
     members = spark.createDataFrame([(k,) for k in ids], "nk string").repartition(partitions)
-    keyed = surrogate_keys(members, "nk", "sk", 5, partitions=partitions)
+    keyed = surrogate_keys(members, "nk", "sk", 5, partitions=partitions,
+                           rows=len(ids) if counted else None)
     got = {r["nk"]: r["sk"] for r in keyed.collect()}
     ordered = [None] + sorted(k for k in ids if k is not None)  # code-point order
     assert got == {k: 5 + i for i, k in enumerate(ordered)}
