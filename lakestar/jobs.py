@@ -11,6 +11,8 @@ Jobs that drill failure or replay get a warehouse of their own.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -372,6 +374,48 @@ def star_replay_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_fact_rows(wh)
 
 
+def star_atomic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version the up-to-date star was published in, with the fact rows
+    whose members are missing in that same version (0 throughout: the four
+    dimensions and the fact of a batch are published by one commit)."""
+    return audit.published_versions(up_to_date(spark, data_dir))
+
+
+def concurrent_dimension_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dealers of the first two landed files into the first-loaded
+    dealer dimension at the same time, from two threads.
+
+    Both loads read the same version; the exclusive commit lets one publish and
+    the other rebuild on top of it, so no key is issued twice and neither
+    batch's names are lost.  Returns the dealer dimension after both.
+    """
+    wh = warehouse(spark, data_dir, "concurrent")
+    ensure_first_load(wh, bronze(spark, data_dir))
+    entries = land_increments(wh, read_table(spark, data_dir, "landed_files"),
+                              read_table(spark, data_dir, "increment_lines"))
+    loaded = {c.batch.get("file_name") for c in wh.state().commits
+              if c.batch.get("stage") == "dimension"}
+    pending = [e for e in entries[:2] if e["file_name"] not in loaded]
+    errors = []
+
+    def run(entry):
+        try:
+            silver = silver_sales(landed_records(wh, [entry["file_id"]]))
+            load_dimension(wh, silver, DIM_DEALER, retries=len(pending) + 1,
+                           batch={"file_name": entry["file_name"]})
+        except Exception as exc:
+            errors.append(exc)
+
+    threads = [threading.Thread(target=run, args=(e,)) for e in pending]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join()
+    if errors:
+        raise errors[0]
+    return wh.read(DIM_DEALER.name).select(*DIM_DEALER.columns)
+
+
 def star_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop an incremental load after the dimensions of the last file are
     published and before its fact, then start it again."""

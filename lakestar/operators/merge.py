@@ -69,5 +69,5 @@ def upsert(target: DataFrame, changes: DataFrame, keys: list[str],
         raise ValueError(f"changes lack stored columns {missing}")
     changes = changes.select(*target.columns)
     side = _keys_side(changes, keys, policy, changes_rows)
-    kept = target.join(side, keys, "left_anti")
+    kept = target.join(side, keys, "left_anti").select(*target.columns)
     return kept.unionByName(changes)

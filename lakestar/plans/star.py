@@ -163,8 +163,13 @@ def star_fact_rows(wh: Warehouse, state: StarState | Commit | None = None,
 
 def load_dimension(wh: Warehouse, silver: DataFrame, dim, *,
                    on_conflict: str = ON_CONFLICT_GREATEST,
-                   policy: LookupPolicy = DEFAULT_POLICY, retries: int = 3) -> Commit:
-    """Load one dimension on its own (first load or type-1 upsert) and publish it."""
+                   policy: LookupPolicy = DEFAULT_POLICY, retries: int = 3,
+                   batch: dict | None = None) -> Commit:
+    """Load one dimension on its own (first load or type-1 upsert) and publish it.
+
+    If another load publishes first, this one is rebuilt on the new version,
+    up to ``retries`` times; ``batch`` is recorded in the commit.
+    """
     for attempt in range(retries + 1):
         state = wh.state()
         version = state.version + 1
@@ -178,7 +183,8 @@ def load_dimension(wh: Warehouse, silver: DataFrame, dim, *,
         finally:
             update.release()
         try:
-            return wh.commit(version, {dim.name: path}, {"stage": "dimension", "table": dim.name},
+            return wh.commit(version, {dim.name: path},
+                             {**(batch or {}), "stage": "dimension", "table": dim.name},
                              {dim.name: {"rows": update.rows, "max_key": update.max_key}})
         except ConcurrentCommitError:
             if attempt == retries:

@@ -145,3 +145,37 @@ def test_keys_do_not_depend_on_partitioning(spark, partitions, counted):
     got = {r["nk"]: r["sk"] for r in keyed.collect()}
     ordered = [None] + sorted(k for k in ids if k is not None)  # code-point order
     assert got == {k: 5 + i for i, k in enumerate(ordered)}
+
+
+def test_two_concurrent_dimension_loads(spark, wh):
+    import threading
+
+    from lakestar.model import DIM_DEALER
+    from lakestar.plans.star import load_dimension
+
+    first_load(wh, rows(spark, FIRST))
+    batches = [
+        [("B1", "D5", "Alp-M1", 1, 1, "T1", 1, 1, 2021, "North", "Echo", "Alpha"),
+         ("B1", "D1", "Alp-M1", 1, 1, "T1", 1, 1, 2021, "North", "Acme Ltd", "Alpha")],
+        [("B1", "D4", "Alp-M1", 1, 1, "T1", 1, 1, 2021, "North", "Delta", "Alpha"),
+         ("B1", "D2", "Alp-M1", 1, 1, "T1", 1, 1, 2021, "North", "Bolt Two", "Alpha")],
+    ]
+    errors = []
+
+    def run(data):
+        try:
+            load_dimension(wh, silver_sales(rows(spark, data)), DIM_DEALER, retries=3)
+        except Exception as exc:
+            errors.append(exc)
+
+    threads = [threading.Thread(target=run, args=(b,)) for b in batches]
+    for t in threads:
+        t.start()
+    for t in threads:
+        t.join()
+    assert not errors
+    dealers = {r[0]: (r[1], r[2]) for r in
+               wh.read("dim_dealer").select("Dealer_ID", "DealerName", "dim_dealer_key").collect()}
+    assert sorted(k for k, _ in dealers.values()) == ["Acme Ltd", "Bolt Two", "Delta", "Echo"]
+    assert sorted(v for _, v in dealers.values()) == [1, 2, 3, 4]
+    assert (dealers["D1"][1], dealers["D2"][1]) == (1, 2)
