@@ -70,10 +70,7 @@ def _ledger_file(wh: Warehouse, file_name: str) -> str:
 
 def ledger(wh: Warehouse) -> list[dict]:
     """Landed files in landing order."""
-    entries = [json.loads(fs.read_text(wh.spark, f"{wh.bronze_ledger_path}/{name}"))
-               for name in fs.list_names(wh.spark, wh.bronze_ledger_path)
-               if name.endswith(".json")]
-    return sorted(entries, key=lambda e: e["batch_no"])
+    return sorted(wh.markers(wh.bronze_ledger_path), key=lambda e: e["batch_no"])
 
 
 def land_files(wh: Warehouse, lines: DataFrame, pending: list[dict]) -> None:

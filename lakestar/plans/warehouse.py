@@ -89,6 +89,8 @@ class Warehouse:
         self.star = star
         digest = hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:10]
         self.namespace = namespace or f"lakestar_{digest}"
+        self._seen: dict[str, Commit] = {}
+        self._markers: dict[str, dict] = {}
 
     # folders -------------------------------------------------------------
     @property
@@ -119,15 +121,35 @@ class Warehouse:
 
     # state ---------------------------------------------------------------
     def state(self) -> StarState:
+        """All commits, read from the commit folder.
+
+        Names are listed on every call, so commits of other writers are seen;
+        a commit file never changes once created, so each is parsed only once.
+        """
         commits = []
         for name in fs.list_names(self.spark, self.commits_path):
-            if name.endswith(".json"):
+            if not name.endswith(".json"):
+                continue
+            if name not in self._seen:
                 data = json.loads(fs.read_text(self.spark, f"{self.commits_path}/{name}"))
-                commits.append(Commit(data["version"], data["tables"], data.get("batch", {}),
-                                      data.get("stats", {})))
+                self._seen[name] = Commit(data["version"], data["tables"],
+                                          data.get("batch", {}), data.get("stats", {}))
+            commits.append(self._seen[name])
         commits.sort(key=lambda c: c.version)
         return StarState(commits)
 
+    def markers(self, folder: str) -> list[dict]:
+        """The JSON marker files of ``folder`` (created once, never changed)."""
+        found = []
+        for name in fs.list_names(self.spark, folder):
+            if not name.endswith(".json"):
+                continue
+            key = f"{folder}/{name}"
+            if key not in self._markers:
+                self._markers[key] = json.loads(fs.read_text(self.spark, key))
+            found.append(self._markers[key])
+        return found
+
     def commit(self, version: int, tables: dict[str, str], batch: dict,
                stats: dict[str, dict] | None = None) -> Commit:
         """Publish ``tables`` (merged over the current ones) as ``version``.
