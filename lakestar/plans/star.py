@@ -22,6 +22,8 @@ Every written folder is new, so a failed load never damages the published star.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,20 +48,27 @@ def _write_dimensions(wh: Warehouse, state: StarState, silver: DataFrame, versio
                       on_conflict: str, policy: LookupPolicy) -> tuple[dict, dict, dict]:
     """Upsert every dimension; returns written folders, their stats and counts.
 
-    A dimension the batch does not change keeps its published folder.
+    The dimensions of a batch do not depend on each other, so their jobs are
+    submitted concurrently and share the cluster.  A dimension the batch does
+    not change keeps its published folder.
     """
-    written, stats, counts = {}, {}, {}
-    for dim in wh.star.dimensions:
+    def one(dim):
         update = update_dimension(wh.read(dim.name, state), wh.table_stats(dim.name, state),
                                   silver, dim, on_conflict, policy)
-        counts[dim.name] = {"added": update.added, "changed": update.changed}
         if update.table is None:
-            continue
+            return dim.name, None, update
         try:
-            written[dim.name] = wh.write_version(update.table, dim.name, version)
+            return dim.name, wh.write_version(update.table, dim.name, version), update
         finally:
             update.release()
-        stats[dim.name] = {"rows": update.rows, "max_key": update.max_key}
+
+    written, stats, counts = {}, {}, {}
+    with ThreadPoolExecutor(max_workers=len(wh.star.dimensions)) as pool:
+        for name, path, update in pool.map(one, wh.star.dimensions):
+            counts[name] = {"added": update.added, "changed": update.changed}
+            if path is not None:
+                written[name] = path
+                stats[name] = {"rows": update.rows, "max_key": update.max_key}
     return written, stats, counts
 
 
