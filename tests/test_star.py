@@ -179,3 +179,20 @@ def test_two_concurrent_dimension_loads(spark, wh):
     assert sorted(k for k, _ in dealers.values()) == ["Acme Ltd", "Bolt Two", "Delta", "Echo"]
     assert sorted(v for _, v in dealers.values()) == [1, 2, 3, 4]
     assert (dealers["D1"][1], dealers["D2"][1]) == (1, 2)
+
+
+def test_audits_of_an_increment(spark, wh):
+    from lakestar.plans import audit
+
+    first_load(wh, rows(spark, FIRST))
+    load_increment(wh, spark, INCREMENT, 1)
+    counts = audit.increment_change_counts(wh).collect()
+    assert [tuple(r) for r in counts] == [(1, "f1", 1, 1, 1, 1, 1, 0, 1, 1)]
+    renames = [tuple(r) for r in audit.dimension_change_audit(wh).collect()]
+    assert renames == [("branch", "B1", 1, "North", "North Hub")]
+    diff = [tuple(r) for r in audit.fact_restatement_diff(wh).collect()]
+    assert diff == [("B1", "D1", "T1", "Alp-M1", 1, 100, 2, 120, 2, 50.0, 60.0)]
+    checks = {r["check_name"]: r["violations"] for r in audit.integrity_checks(wh).collect()}
+    assert len(checks) == 10 and set(checks.values()) == {0}
+    versions = audit.published_versions(wh).collect()
+    assert [r["orphan_rows"] for r in versions] == [0, 0]
