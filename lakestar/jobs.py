@@ -374,6 +374,17 @@ def star_replay_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_fact_rows(wh)
 
 
+def landing_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed increment files in application order with the lines each
+    brought into bronze and into quarantine."""
+    return audit.landing_ledger(up_to_date(spark, data_dir))
+
+
+def fact_history_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact grains, revenue and units after the first load and each increment."""
+    return audit.fact_history(up_to_date(spark, data_dir))
+
+
 def star_atomic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version the up-to-date star was published in, with the fact rows
     whose members are missing in that same version (0 throughout: the four

@@ -107,3 +107,7 @@ def test_landing_is_once_per_name(spark, scratch):
     land_increments(wh, files, lines)
     landed = landed_records(wh).collect()
     assert sorted((r["file_id"], r["line_no"]) for r in landed) == [(1, 2), (2, 2)]
+    from lakestar.plans.audit import landing_ledger
+    assert sorted((r["batch_no"], r["file_name"], r["accepted_rows"], r["quarantined_rows"])
+                  for r in landing_ledger(wh).collect()) == [(1, "a.csv", 1, 1), (2, "b.csv", 1, 0),
+                                                             (3, "c.csv", 0, 0)]
