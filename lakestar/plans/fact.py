@@ -54,12 +54,18 @@ def batch_fact_rows(silver: DataFrame, dims: dict[str, DataFrame], fact: Fact,
     return resolved.select(*fact.natural_keys, *fact.keys, *fact.columns[:-len(fact.keys)])
 
 
-def check_resolved(rows: DataFrame, fact: Fact) -> None:
-    """Refuse a batch in which some surrogate key did not resolve."""
-    cond = " OR ".join(f"`{k}` IS NULL" for k in fact.keys)
-    if rows.where(cond).limit(1).count():
+def check_resolved(rows: DataFrame, fact: Fact) -> int:
+    """Refuse a batch in which some surrogate key did not resolve; returns the
+    batch's row count, taken in the same pass."""
+    unresolved = F.lit(False)
+    for key in fact.keys:
+        unresolved = unresolved | F.col(key).isNull()
+    counts = rows.agg(F.count(F.lit(1)).alias("rows"),
+                      F.count(F.when(unresolved, 1)).alias("unresolved")).first()
+    if counts["unresolved"]:
         raise UnresolvedKeyError(f"{fact.name}: a sale refers to a member missing "
                                  "from its dimension")
+    return int(counts["rows"])
 
 
 def fact_with_natural_keys(fact_rows: DataFrame, dims: dict[str, DataFrame], fact: Fact,

@@ -115,8 +115,7 @@ def _load_batch_once(wh: Warehouse, silver: DataFrame, batch: dict, atomic: bool
     batch_rows = batch_fact_rows(silver, dim_frames, fact, policy, rows_of)
     batch_path = wh.write_version(batch_rows, BATCHES_TABLE, version)
     batch_rows = spark.read.parquet(batch_path)
-    check_resolved(batch_rows, fact)
-    n_batch = batch_rows.count()
+    n_batch = check_resolved(batch_rows, fact)
 
     stored = wh.read(fact.name, state).select(*fact.columns)
     new_tables = {**(dims if atomic else {}), BATCHES_TABLE: batch_path}
