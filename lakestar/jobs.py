@@ -441,7 +441,7 @@ def star_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return star_fact_rows(wh)
 
 
-# Reference SQL (DuckDB, over the input tables as views) stating what the jobs
+# SQL (DuckDB, over the input tables as views) stating what the jobs
 # above return where the result is fixed.  A dimension's attribute is the
 # greatest value its rows carry, the deterministic choice the loads make.
 SALES_FOR_DATE_ID_SQL = """

@@ -165,7 +165,7 @@ def approx_column_profile(bronze: DataFrame) -> DataFrame:
                                        "distinct_est bigint")
 
 
-# Reference SQL (DuckDB, over the view ``bronze_sales``) for the exact profiles.
+# SQL (DuckDB, over the view ``bronze_sales``) stating what the exact profiles return.
 NULL_KEY_PROFILE_SQL = """
 SELECT 'Branch_ID' AS column_name, COUNT(*) FILTER (WHERE Branch_ID IS NULL) AS null_rows,
        CAST(NULL AS BIGINT) AS zero_units FROM bronze_sales

@@ -137,7 +137,7 @@ def revenue_by_member(fact_wide: DataFrame, key: str, name: str) -> DataFrame:
     return grouped.withColumn("rev_per_unit", ratio("revenue", "units"))
 
 
-# Reference SQL (DuckDB, over the view ``bronze_sales``) for the reports above.
+# SQL (DuckDB, over the view ``bronze_sales``) stating what the reports above return.
 UNITS_BY_BRANCH_YEAR_SQL = """
 SELECT BranchName, Year, CAST(SUM(Units_Sold) AS BIGINT) AS Total_Units_Sold
 FROM bronze_sales GROUP BY BranchName, Year

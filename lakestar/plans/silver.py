@@ -40,7 +40,7 @@ def year_as_text(silver: DataFrame) -> DataFrame:
     return silver.withColumn("Year", cast_column("Year", "string"))
 
 
-# Reference SQL (DuckDB, over the view ``bronze_sales``) stating what the
+# SQL (DuckDB, over the view ``bronze_sales``) stating what the
 # silver projection and its two views return; the tests compare with it.
 SILVER_ROWS_SQL = """
 SELECT Branch_ID, Dealer_ID, Model_ID, Revenue, Units_Sold, Date_ID, Day, Month, Year,

@@ -36,7 +36,7 @@ LINES = [
 ]
 
 
-def reference(line_no: int, line: str):
+def by_csv_module(line_no: int, line: str):
     """Status and values of one line, by Python's csv module."""
     if line_no == 1:
         return "header", None
@@ -63,7 +63,7 @@ def reference(line_no: int, line: str):
 def check(rows, lines):
     got = {(r["file_id"], r["line_no"]): r for r in rows}
     for (file_id, line_no), line in lines.items():
-        status, values = reference(line_no, line)
+        status, values = by_csv_module(line_no, line)
         row = got[(file_id, line_no)]
         assert row["status"] == status, (line, row["status"])
         if status == "ok":

@@ -1,4 +1,4 @@
-"""Jobs compared with reference SQL run by DuckDB over the same tables."""
+"""Jobs compared with SQL that states their results, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
