@@ -40,19 +40,26 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
 
 def lookup(left: DataFrame, table: DataFrame, left_key: str, table_key: str,
            take: list[str], policy: LookupPolicy = DEFAULT_POLICY,
-           how: str = "left", table_rows: int | None = None) -> DataFrame:
-    """Add the columns ``take`` of ``table`` to ``left`` by NULL-safe key equality.
+           how: str = "left", table_rows: int | None = None,
+           null_safe: bool = True) -> DataFrame:
+    """Add the columns ``take`` of ``table`` to ``left`` by key equality.
 
     ``table`` must be unique on ``table_key``; with ``how="left"`` a miss keeps the
     row with NULLs, so the row count of ``left`` is preserved.  ``table_rows``,
     when the caller knows it (a recorded row count), replaces counting the table.
+    Keys match NULL-safely (a NULL key is a member) unless ``null_safe`` is off,
+    as for surrogate keys, which are never NULL.
     """
     right = table.select(F.col(table_key).alias("_lk"), *take)
+
+    def eq(a, b):
+        return a.eqNullSafe(b) if null_safe else a == b
+
     small = (table_rows <= policy.max_broadcast_rows if table_rows is not None
              else row_count_at_most(right, policy.max_broadcast_rows))
     if small:
         small = F.broadcast(right)
-        return left.join(small, left[left_key].eqNullSafe(small["_lk"]), how).drop("_lk")
+        return left.join(small, eq(left[left_key], small["_lk"]), how).drop("_lk")
 
     spark = left.sparkSession
     key_type = left.schema[left_key].dataType
@@ -61,14 +68,14 @@ def lookup(left: DataFrame, table: DataFrame, left_key: str, table_key: str,
                 .orderBy(F.col("_n").desc()).limit(policy.max_hot_keys)
                 .select(left_key).collect())
     if not hot_rows:
-        return left.join(right, left[left_key].eqNullSafe(right["_lk"]), how).drop("_lk")
+        return left.join(right, eq(left[left_key], right["_lk"]), how).drop("_lk")
     hot = spark.createDataFrame([(r[0],) for r in hot_rows],
                                 T.StructType([T.StructField("_hk", key_type, True)]))
     hot_b = F.broadcast(hot)
-    left_hot = left.join(hot_b, left[left_key].eqNullSafe(hot_b["_hk"]), "left_semi")
-    left_cold = left.join(hot_b, left[left_key].eqNullSafe(hot_b["_hk"]), "left_anti")
-    right_hot = right.join(hot_b, right["_lk"].eqNullSafe(hot_b["_hk"]), "left_semi")
+    left_hot = left.join(hot_b, eq(left[left_key], hot_b["_hk"]), "left_semi")
+    left_cold = left.join(hot_b, eq(left[left_key], hot_b["_hk"]), "left_anti")
+    right_hot = right.join(hot_b, eq(right["_lk"], hot_b["_hk"]), "left_semi")
     small = F.broadcast(right_hot)
-    joined_hot = left_hot.join(small, left_hot[left_key].eqNullSafe(small["_lk"]), how)
-    joined_cold = left_cold.join(right, left_cold[left_key].eqNullSafe(right["_lk"]), how)
+    joined_hot = left_hot.join(small, eq(left_hot[left_key], small["_lk"]), how)
+    joined_cold = left_cold.join(right, eq(left_cold[left_key], right["_lk"]), how)
     return joined_hot.drop("_lk").unionByName(joined_cold.drop("_lk"))

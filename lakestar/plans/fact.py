@@ -76,6 +76,7 @@ def fact_with_natural_keys(fact_rows: DataFrame, dims: dict[str, DataFrame], fac
     dim_rows = dim_rows or {}
     for dim in fact.dimensions:
         rows = lookup(rows, dims[dim.name], dim.surrogate_key, dim.surrogate_key,
-                      [F.col(dim.natural_key)], policy, table_rows=dim_rows.get(dim.name))
+                      [F.col(dim.natural_key)], policy, table_rows=dim_rows.get(dim.name),
+                      null_safe=False)
     measures = fact.columns[:-len(fact.keys)]
     return rows.select(*fact.natural_keys, *fact.keys, *measures)

@@ -56,3 +56,17 @@ def test_member_conflicts_pick_greatest_or_raise(spark):
     assert [tuple(r) for r in batch_members(silver, DIM_BRANCH).collect()] == [("B1", "north")]
     with pytest.raises(MemberConflictError):
         batch_members(silver, DIM_BRANCH, ON_CONFLICT_RAISE)
+
+
+@pytest.mark.parametrize("policy", [
+    LookupPolicy(),
+    LookupPolicy(max_broadcast_rows=1, hot_key_rows=50, max_hot_keys=2),
+])
+def test_lookup_without_null_matching(spark, policy):
+    keys = ["hot"] * 120 + [None] * 60 + ["k1"] * 5
+    left = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "id int, nk string")
+    table = spark.createDataFrame([("hot", 1), (None, 2), ("k1", 3)], "nk string, sk int")
+    got = sorted(tuple(r) for r in lookup(left, table, "nk", "nk", ["sk"], policy,
+                                          null_safe=False).collect())
+    by_key = {"hot": 1, "k1": 3}
+    assert got == sorted((i, k, by_key.get(k)) for i, k in enumerate(keys))
