@@ -196,3 +196,25 @@ def test_audits_of_an_increment(spark, wh):
     assert len(checks) == 10 and set(checks.values()) == {0}
     versions = audit.published_versions(wh).collect()
     assert [r["orphan_rows"] for r in versions] == [0, 0]
+
+
+def test_units_by_current_branch_name(spark, wh):
+    from lakestar.model import BRONZE_NAMES
+    from lakestar.plans.audit import units_by_branch_year_current
+    from lakestar.plans.incremental import update_star
+
+    header = ",".join(BRONZE_NAMES)
+    files = spark.createDataFrame([(7, "inc.csv", "2025-01-06 10:00:00", 2)],
+                                  "file_id bigint, file_name string, landed_at string, "
+                                  "declared_rows bigint").selectExpr(
+        "file_id", "file_name", "CAST(landed_at AS TIMESTAMP_NTZ) AS landed_at", "declared_rows")
+    lines = spark.createDataFrame(
+        [(7, 1, header), (7, 2, 'B1,D1,Alp-M1,120,2,T1,1,3,2021,North Hub,"Acme, Inc",Alpha'),
+         (7, 3, "B0,D3,Bet-M1,50,0,T3,9,1,2022,East,Core,Beta")],
+        "file_id bigint, line_no int, line string")
+    bronze = rows(spark, FIRST)
+    update_star(wh, bronze, files, lines)
+    got = sorted(tuple(r) for r in units_by_branch_year_current(wh, bronze).collect())
+    # The restated grain counts once, in its latest version; names are current.
+    assert got == sorted([("North Hub", 2021, 2), ("South", 2021, 3), ("North Hub", 2022, 1),
+                          ("East", 2022, 0)])
