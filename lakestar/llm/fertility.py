@@ -165,8 +165,10 @@ def with_verdict(docs: DataFrame, model: str, bands: dict[str, Band] = BANDS,
 
 def keep_good(docs: DataFrame, model: str) -> DataFrame:
     """The documents that pass, with their columns as they were."""
-    found = with_verdict(docs.select(F.struct("*").alias("row"), "text", "lang"), model)
-    return found.where("kept").select("row.*")
+    # Other columns get plain names meanwhile, so that none clashes with a measure.
+    names = {name: name if name in ("text", "lang") else f"column_{i}" for i, name in enumerate(docs.columns)}
+    found = with_verdict(docs.toDF(*names.values()), model)
+    return found.where("kept").select(*(F.col(short).alias(name) for name, short in names.items()))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
