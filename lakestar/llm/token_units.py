@@ -14,8 +14,9 @@ import struct
 from tokenizers import Tokenizer
 
 UNIT_START = re.compile(r"(?=[\n ]\S)")
+UNCOMMON = ("  ", " \n", "\n ", "\n\n")
 #: A Latin word and the punctuation that ends it, which is always split from it.
-WORD_AND_MARKS = re.compile(r"([\n ]?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]+)")
+WORD_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]+)")
 
 
 def byte_symbols() -> dict[int, str]:
@@ -29,15 +30,34 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-class UnitEncoder(dict):
-    """Maps units to their ids as little-endian unsigned 32-bit integers.
+class Uncommon(Exception):
+    """A text has white space that the quick cut doesn't handle."""
+
+
+class Units(dict):
+    """Maps units to their packed ids, each read with ``lead`` before it.
 
     At ``limit`` units the map starts anew, which bounds a worker's memory.
     """
 
-    def __init__(self, path: str, limit: int = 700_000) -> None:
+    def __init__(self, owner: UnitEncoder, lead: str, limit: int) -> None:
         super().__init__()
-        self.limit = limit
+        self.owner, self.lead, self.limit = owner, lead, limit
+
+    def __missing__(self, unit: str) -> bytes:
+        ids = self.owner.ids(unit, self.lead)
+        if len(unit) <= 64:  # long units hardly repeat
+            if len(self) >= self.limit:
+                self.clear()
+            self[unit] = ids
+        return ids
+
+
+class UnitEncoder:
+    """Encodes texts to little-endian unsigned 32-bit integers."""
+
+    def __init__(self, path: str, limit: int = 700_000) -> None:
+        self.alone, self.spaced = Units(self, "", limit // 4), Units(self, " ", limit)
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -48,30 +68,17 @@ class UnitEncoder(dict):
     def _library(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _word(self, unit: str) -> str | None:
-        """The unit as the model's symbols, if it is one plain Latin word."""
-        word = unit.removeprefix(" ")
-        if not word.isalpha() or max(word) > "\xff":
-            return None
-        kept = unit if self.keeps_space else word.lower()
-        return kept.encode().decode("latin-1").translate(self.symbols)
-
-    def __missing__(self, unit: str) -> bytes:
-        if not unit:
-            ids = b""
-        elif word := self._word(unit):
-            ids = _packed([t.id for t in self.model.tokenize(word)])
-        elif parts := WORD_AND_MARKS.fullmatch(unit):
-            ids = self[parts[1]] + self[parts[2]]
-        elif unit[0] == "\n" and len(unit) > 1 and not unit[1].isspace():
-            ids = self["\n"] + self[unit[1:]]
-        else:
-            ids = self._library(unit)
-        if len(unit) <= 64:  # long units hardly repeat
-            if len(self) >= self.limit:
-                self.clear()
-            self[unit] = ids
-        return ids
+    def ids(self, unit: str, lead: str) -> bytes:
+        if unit.isalpha() and max(unit) <= "\xff":  # one plain Latin word
+            word = lead + unit if self.keeps_space else unit.lower()
+            return _packed([t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.symbols))])
+        if parts := WORD_AND_MARKS.fullmatch(unit):
+            return (self.spaced if lead else self.alone)[parts[1]] + self.alone[parts[2]]
+        if lead and unit[:1] == "\n" and not unit[1:2].isspace():  # the space before a line end was put there to cut the text
+            return self.alone["\n"] + self.alone[unit[1:]]
+        if lead and (not unit or unit[0].isspace()):
+            raise Uncommon
+        return self._library(lead + unit)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text, as the library gives them for it."""
@@ -79,7 +86,13 @@ class UnitEncoder(dict):
             return b""
         if any(s in text for s in self.special):
             return self._library(text)
-        return b"".join(map(self.__getitem__, UNIT_START.split(text)))
+        if not any(pair in text for pair in UNCOMMON) and text[-1] not in " \n":
+            first, *units = text.replace("\n", " \n").split(" ")
+            try:
+                return b"".join([self.alone[first], *map(self.spaced.__getitem__, units)])
+            except Uncommon:
+                pass
+        return b"".join(map(self.alone.__getitem__, UNIT_START.split(text)))
 
 
 @functools.lru_cache(maxsize=2)
