@@ -32,6 +32,8 @@ from lakestar.llm.storage import documents, slices, stored
 
 WORDS = 5
 PERCENT = 75
+#: Entries of the incidence matrix in a block, once only documents with a likely partner are left.
+BLOCK_ENTRIES = 1 << 21
 BLOCK_SCHEMA = "block int, docs binary, counts binary, ngrams binary, facts binary"
 
 
@@ -174,11 +176,13 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
             yield pa.record_batch([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.string()),
                                    pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "size", "digest", "ngrams"])
 
+    n_row_blocks = 1
+
     def row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [np.array(s, np.int64).view(np.uint64) for s in batch["ngrams"].to_pylist()]
             facts = np.stack([batch["size"].to_numpy(), batch["shared"].to_numpy()], axis=1).astype("<i8")
-            yield blocks_of(batch["doc_id"].to_pylist(), sets, facts, n_blocks, "<u8")
+            yield blocks_of(batch["doc_id"].to_pylist(), sets, facts, n_row_blocks, "<u8")
 
     shared = shared_counts(docs.mapInArrow(to_blocks, BLOCK_SCHEMA), "<u4")
     sized = stored(docs.join(shared, "doc_id", "left").mapInArrow(
@@ -187,6 +191,8 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     # One row for each different set, named by its smallest id.
     texts = sized.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     rows = sized.join(texts, ["digest", "doc_id"]).dropDuplicates(["digest"]).select("doc_id", "size", "ngrams")
+    rows = stored(rows, "ngram-rows")
+    n_row_blocks += (rows.agg(F.sum("size")).first()[0] or 0) // BLOCK_ENTRIES
     among = shared_counts(rows.withColumn("shared", F.lit(0).cast("long")).mapInArrow(row_blocks, BLOCK_SCHEMA), "<u8")
     rows = stored(rows.join(among, "doc_id").where(f"100 * shared >= {percent} * size"), "ngram-rows")
 
