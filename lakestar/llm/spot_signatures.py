@@ -31,8 +31,8 @@ def marks(text: Column) -> Column:
     Case, digits and punctuation don't count.
     """
     words = F.concat(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}]+", " "), F.lit(" "))
-    anchored = F.regexp_replace(F.concat(F.lit(" "), words), f"(?: +(?:{'|'.join(ANCHORS)}))+(?= )", "#")
-    chains = F.regexp_extract_all(anchored, F.lit("#(?=( +[^ #]+#? +[^ #]+))"), F.lit(1))
+    anchored = F.regexp_replace(F.concat(F.lit(" "), F.ltrim(words)), f" (?:{'|'.join(ANCHORS)})(?= )", "#")
+    chains = F.regexp_extract_all(anchored, F.lit("#(?=( [^ #]+#* [^ #]+))"), F.lit(1))
     return F.struct(chains.alias("chains"), words.alias("words"))
 
 
