@@ -30,6 +30,7 @@ from lakestar.plans.silver import build_silver, silver_sales, with_model_prefix,
 from lakestar.plans.star import LoadStopped, load_batch, load_dimension, star_fact_rows
 from lakestar.plans.warehouse import Commit, Warehouse
 from lakestar.session import work_root
+from lakestar.sources import fs
 from lakestar.sources.files import spread
 from lakestar.sources.increments import parse_increment_lines, quarantine_lines
 
@@ -48,8 +49,12 @@ def silver_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse(spark: SparkSession, data_dir: str, purpose: str = "star") -> Warehouse:
-    """The warehouse of ``data_dir`` for ``purpose``, below the checkpoint folder."""
-    return Warehouse(spark, work_root(spark, data_dir, purpose), CAR_SALES)
+    """The warehouse of ``data_dir`` for ``purpose``, below the checkpoint folder.
+
+    A changed bronze extract gets a new warehouse, so no job returns an old star.
+    """
+    state = fs.fingerprint(spark, f"{data_dir.rstrip('/')}/bronze_sales.parquet")
+    return Warehouse(spark, work_root(spark, data_dir, state, purpose), CAR_SALES)
 
 
 def _first_load_commit(wh: Warehouse) -> Commit:
@@ -393,8 +398,8 @@ def star_atomic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def concurrent_dimension_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the dealers of the first two landed files into the first-loaded
-    dealer dimension at the same time, from two threads.
+    """Load the dealers of all landed files into the first-loaded dealer
+    dimension, half of the files from each of two threads at the same time.
 
     Both loads read the same version; the exclusive commit lets one publish and
     the other rebuild on top of it, so no key is issued twice and neither
@@ -404,20 +409,21 @@ def concurrent_dimension_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_first_load(wh, bronze(spark, data_dir))
     entries = land_increments(wh, read_table(spark, data_dir, "landed_files"),
                               read_table(spark, data_dir, "increment_lines"))
-    loaded = {c.batch.get("file_name") for c in wh.state().commits
+    loaded = {c.batch.get("file_ids") for c in wh.state().commits
               if c.batch.get("stage") == "dimension"}
-    pending = [e for e in entries[:2] if e["file_name"] not in loaded]
+    halves = [[e["file_id"] for e in entries[turn::2]] for turn in range(2)]
+    pending = [ids for ids in halves if ids and ",".join(map(str, ids)) not in loaded]
     errors = []
 
-    def run(entry):
+    def run(file_ids):
         try:
-            silver = silver_sales(landed_records(wh, [entry["file_id"]]))
+            silver = silver_sales(landed_records(wh, file_ids))
             load_dimension(wh, silver, DIM_DEALER, retries=len(pending) + 1,
-                           batch={"file_name": entry["file_name"]})
+                           batch={"file_ids": ",".join(map(str, file_ids))})
         except Exception as exc:
             errors.append(exc)
 
-    threads = [threading.Thread(target=run, args=(e,)) for e in pending]
+    threads = [threading.Thread(target=run, args=(ids,)) for ids in pending]
     for t in threads:
         t.start()
     for t in threads:

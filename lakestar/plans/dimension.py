@@ -28,7 +28,7 @@ from lakestar.operators.keys import next_key, surrogate_keys
 from lakestar.operators.lookup import DEFAULT_POLICY, LookupPolicy
 from lakestar.operators.members import (ON_CONFLICT_GREATEST, batch_members, existing_members,
                                         match_members, new_members, union_members)
-from lakestar.operators.merge import DuplicateKeyError, scd1_upsert
+from lakestar.operators.merge import DuplicateKeyError, assert_unique, scd1_upsert
 
 
 @dataclass
@@ -100,6 +100,9 @@ def update_dimension(stored: DataFrame, stats: dict, silver: DataFrame, dim: Dim
     """
     stored = stored.select(*dim.columns)
     rows = int(stats.get("rows", 0))
+    if rows:  # a repeated stored key would make the merge drop or double members
+        assert_unique(stored, [dim.natural_key], dim.name)
+        assert_unique(stored, [dim.surrogate_key], dim.name)
     max_key = stats.get("max_key")
     start = int(max_key) + 1 if max_key is not None else next_key(stored, dim.surrogate_key)
     members = batch_members(silver, dim, on_conflict)
@@ -121,8 +124,8 @@ def update_dimension(stored: DataFrame, stats: dict, silver: DataFrame, dim: Dim
         return DimensionUpdate(None, 0, 0, rows, start - 1)
     parts = [changed]
     if added:
-        parts.append(surrogate_keys(fresh, dim.natural_key, dim.surrogate_key, start,
-                                    rows=added, policy=policy).select(*dim.columns))
+        parts.append(surrogate_keys(fresh, dim.natural_key, dim.surrogate_key,
+                                    start).select(*dim.columns))
     changes = parts[0] if len(parts) == 1 else union_members(*parts)
     check_change_set(changes, dim, start, added)
     table = scd1_upsert(stored, changes, dim.surrogate_key, policy,

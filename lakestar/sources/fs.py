@@ -7,6 +7,8 @@ HDFS, object stores) and never touch data files.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Changes when a file at or below ``path`` is added, removed or replaced."""
+    hpath, fs = _path_and_fs(spark, path)
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def create_exclusive(spark: SparkSession, path: str, text: str) -> bool:
     """Create ``path`` holding ``text`` unless it exists; True if this call made it.
 

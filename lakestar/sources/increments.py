@@ -50,9 +50,8 @@ def _cut_carriage_return(line: Column) -> Column:
 def _unquote(raw: Column) -> Column:
     """Field text as a value: quotes removed and undoubled, empty text NULL."""
     inner = F.regexp_replace(raw.substr(F.lit(2), F.length(raw) - 2), '""', '"')
-    return (F.when(raw.startswith('"'), inner)
-            .when(raw == "", F.lit(None).cast("string"))
-            .otherwise(raw))
+    value = F.when(raw.startswith('"'), inner).otherwise(raw)
+    return F.when(value != "", value)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

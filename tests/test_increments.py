@@ -11,7 +11,7 @@ import pytest
 from lakestar.model import BRONZE_NAMES
 from lakestar.plans.landing import land_increments, landed_records, manifest_check
 from lakestar.plans.warehouse import Warehouse
-from lakestar.sources.increments import classify_lines
+from lakestar.sources.increments import classify_lines, parse_increment_lines
 
 HEADER = ",".join(BRONZE_NAMES)
 INT_LIMITS = {3: 2 ** 63, 4: 2 ** 63, 6: 2 ** 31, 7: 2 ** 31, 8: 2 ** 31}
@@ -111,3 +111,10 @@ def test_landing_is_once_per_name(spark, scratch):
     assert sorted((r["batch_no"], r["file_name"], r["accepted_rows"], r["quarantined_rows"])
                   for r in landing_ledger(wh).collect()) == [(1, "a.csv", 1, 1), (2, "b.csv", 1, 0),
                                                              (3, "c.csv", 0, 0)]
+
+
+def test_quoted_empty_fields_are_null(spark):
+    line = '"",D1,A-M1,5,"",T1,1,2,2021,North,Acme,Alpha'
+    lines = spark.createDataFrame([(1, 2, line)], "file_id long, line_no int, line string")
+    row = parse_increment_lines(lines).first()
+    assert row["Branch_ID"] is None and row["Units_Sold"] is None and row["Revenue"] == 5

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from lakestar.model import BRONZE_DDL
+from lakestar.model import BRONZE_DDL, CAR_SALES
 from lakestar.operators.keys import surrogate_keys
+from lakestar.operators.merge import DuplicateKeyError
+from lakestar.plans.dimension import update_dimension
 from lakestar.plans.fact import UnresolvedKeyError, batch_fact_rows, check_resolved
 from lakestar.plans.silver import build_silver, silver_sales
 from lakestar.plans.star import LoadStopped, first_load, load_batch, star_fact_rows
@@ -136,17 +138,27 @@ def test_concurrent_commit_is_refused_and_retried(spark, wh):
 
 
 @pytest.mark.parametrize("partitions", [1, 4, 17])
-@pytest.mark.parametrize("counted", [False, True])
-def test_keys_do_not_depend_on_partitioning(spark, partitions, counted):
+def test_keys_do_not_depend_on_partitioning(spark, partitions):
     ids = [f"K{i}" for i in range(300)] + [None, "", "k1", "K1 ", "Ä"]
     members = spark.createDataFrame([(k,) for k in ids], "nk string").repartition(partitions)
-    keyed = surrogate_keys(members, "nk", "sk", 5, partitions=partitions,
-                           rows=len(ids) if counted else None)
+    keyed = surrogate_keys(members, "nk", "sk", 5, partitions=partitions)
     got = {r["nk"]: r["sk"] for r in keyed.collect()}
     ordered = [None] + sorted(k for k in ids if k is not None)  # code-point order
     assert got == {k: 5 + i for i, k in enumerate(ordered)}
 
 
+@pytest.mark.parametrize("stored", [
+    [("B1", "North", 1), ("B2", "South", 1)],
+    [("B1", "North", 1), ("B1", "North", 2)],
+])
+def test_repeated_stored_keys_are_refused(spark, stored):
+    dim = next(
+        d for d in CAR_SALES.dimensions if d.name == "dim_branch")
+    table = spark.createDataFrame(stored, "Branch_ID string, BranchName string, dim_branch_key long")
+    with pytest.raises(DuplicateKeyError):
+        update_dimension(table, {"rows": 2}, silver_sales(rows(spark, INCREMENT)), dim)
+
+
 def test_two_concurrent_dimension_loads(spark, wh):
     import threading
 
