@@ -11,8 +11,8 @@ can't reach the needed likeness is dropped early by exact bounds:
 * In each column, overlaps are first counted only against the document that
   shares most of its own n-grams.  That links large groups of copies with a
   number of counts that grows with their rows, not with their pairs.
-* Only pairs that are still apart are then looked at one by one, if they have
-  one of their first n-grams in common and their sizes allow a link.
+* Only pairs in different groups are then looked at one by one, if they have
+  one of their rarest n-grams in common and what is left of both allows a link.
 """
 
 from __future__ import annotations
@@ -144,6 +144,61 @@ def central_overlaps(blocks: DataFrame) -> DataFrame:
     return counted.groupBy("a", "b", "size_a", "size_b").agg(F.sum("overlap").alias("overlap"))
 
 
+def telling_ngrams(blocks: DataFrame, percent: int) -> DataFrame:
+    """The n-grams by which a document can be found from other groups.
+
+    ``facts`` of the blocks are size and group.  Of each document only n-grams
+    that other groups have too count, the rarest first.  Two documents of
+    different groups that are linked share one of the n-grams given here, and
+    at the first of these, both have enough of them ``left``, itself included.
+    """
+    kind = np.dtype([("count", "<i8"), ("ngram", "<u8")])
+
+    def across(table: pa.Table) -> pa.Table:
+        docs, facts, ngrams, rows = read_block(table, "<u8")
+        starts = column_starts(ngrams)
+        counts, groups = np.diff(np.r_[starts, len(ngrams)]), facts[rows, 1]
+        mixed = np.repeat(np.minimum.reduceat(groups, starts) < np.maximum.reduceat(groups, starts), counts)
+        found = np.empty(int(mixed.sum()), kind)
+        found["count"], found["ngram"], rows = np.repeat(counts, counts)[mixed], ngrams[mixed], rows[mixed]
+        order = np.argsort(rows, kind="stable")
+        some, first = np.unique(rows[order], return_index=True)
+        parts = [part.tobytes() for part in np.split(found[order], first[1:])] if len(some) else []
+        return pa.table({"doc_id": docs[some], "size": facts[some, 0], "component": facts[some, 1],
+                         "part": pa.array(parts, pa.binary())})
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, size, component, parts in zip(*(column.to_pylist() for column in batch.columns)):
+                found = np.sort(np.frombuffer(b"".join(parts), kind), order=["count", "ngram"])
+                n = len(found) - -(-percent * size // 100) + 1
+                if n > 0:
+                    yield pa.record_batch(
+                        [np.full(n, doc), np.full(n, size), np.full(n, component), len(found) - np.arange(n),
+                         found["ngram"][:n].view("<i8")], ["doc_id", "size", "component", "left", "ngram"])
+
+    parts = blocks.groupBy("block").applyInArrow(across, "doc_id long, size long, component long, part binary")
+    return parts.groupBy("doc_id", "size", "component").agg(F.collect_list("part").alias("parts")).mapInArrow(
+        rarest, "doc_id long, size long, component long, left long, ngram long")
+
+
+def pairs_across(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a`` < ``b`` of different groups that meet at one of ``telling_ngrams`` and may be linked.
+
+    In each column, the largest group is only compared with the others, never
+    with itself, so one large group of copies costs no more than its rows.
+    """
+    largest = entries.groupBy("ngram", "component").count().groupBy("ngram").agg(
+        F.max(F.struct("count", "component")).getField("component").alias("largest"), F.count("*").alias("groups"))
+    entries = entries.join(largest.where("groups > 1").select("ngram", "largest"), "ngram")
+    a, b = (entries.select("ngram", *(F.col(c).alias(f"{c}_{side}") for c in (
+        "doc_id", "size", "component", "left", "largest"))) for side in "ab")
+    possible = (f"(component_b = largest_b or component_a < component_b) and "
+                f"{100 + percent} * least(left_a, left_b) >= {percent} * (size_a + size_b)")
+    met = a.where("component_a <> largest_a").join(b, "ngram").where(possible)
+    return met.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
 
@@ -181,7 +236,7 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     def row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [np.array(s, np.int64).view(np.uint64) for s in batch["ngrams"].to_pylist()]
-            facts = np.stack([batch["size"].to_numpy(), batch["shared"].to_numpy()], axis=1).astype("<i8")
+            facts = np.stack([batch["size"].to_numpy(), batch["fact"].to_numpy()], axis=1).astype("<i8")
             yield blocks_of(batch["doc_id"].to_pylist(), sets, facts, n_row_blocks, "<u8")
 
     shared = shared_counts(docs.mapInArrow(to_blocks, BLOCK_SCHEMA), "<u4")
@@ -193,30 +248,21 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     rows = sized.join(texts, ["digest", "doc_id"]).dropDuplicates(["digest"]).select("doc_id", "size", "ngrams")
     rows = stored(rows, "ngram-rows")
     n_row_blocks += (rows.agg(F.sum("size")).first()[0] or 0) // BLOCK_ENTRIES
-    among = shared_counts(rows.withColumn("shared", F.lit(0).cast("long")).mapInArrow(row_blocks, BLOCK_SCHEMA), "<u8")
+    among = shared_counts(rows.withColumn("fact", F.lit(0).cast("long")).mapInArrow(row_blocks, BLOCK_SCHEMA), "<u8")
     rows = stored(rows.join(among, "doc_id").where(f"100 * shared >= {percent} * size"), "ngram-rows")
 
     linked = f"100 * overlap >= {percent} * (size_a + size_b - overlap)"
-    central = stored(central_overlaps(rows.mapInArrow(row_blocks, BLOCK_SCHEMA)).where(linked).select("a", "b"), "links")
+    central = stored(central_overlaps(rows.withColumnRenamed("shared", "fact").mapInArrow(row_blocks, BLOCK_SCHEMA)).where(linked).select("a", "b"), "links")
     groups = components(central)
 
-    # A linked pair shares one of the first n-grams of each, in any fixed order.
     placed = rows.join(groups, rows.doc_id == groups.node, "left").select(
-        "doc_id", "size", "shared", F.coalesce("component", "doc_id").alias("component"),
-        F.explode(F.expr(f"slice(ngrams, 1, cast(size - ceil({percent} * size / 100) + 1 as int))")).alias("ngram"))
-    mixed = placed.groupBy("ngram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = placed.join(mixed.select("ngram"), "ngram")
-    a, b = (apart.select("ngram", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "size", "shared", "component")))
-            for side in "ab")
-    # The overlap can't exceed what either shares with any document.
-    possible = (f"component_a < component_b and {100 + percent} * least(shared_a, shared_b) "
-                f">= {percent} * (size_a + size_b)")
-    pairs = a.join(b, "ngram").where(possible).select("doc_id_a", "doc_id_b").distinct()
+        "doc_id", "size", F.coalesce("component", "doc_id").alias("fact"), "ngrams")
+    pairs = pairs_across(stored(telling_ngrams(placed.mapInArrow(row_blocks, BLOCK_SCHEMA), percent), "telling"), percent)
     sets = rows.select("doc_id", "size", "ngrams")
     for side in "ab":
-        pairs = pairs.join(sets.toDF(f"doc_id_{side}", f"size_{side}", f"ngrams_{side}"), f"doc_id_{side}")
+        pairs = pairs.join(sets.toDF(side, f"size_{side}", f"ngrams_{side}"), side)
     further = pairs.withColumn("overlap", F.size(F.array_intersect("ngrams_a", "ngrams_b"))).where(linked)
-    further = stored(further.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")), "links")
+    further = stored(further.select("a", "b"), "links")
     if not further.isEmpty():
         groups = components(central.unionByName(further))
 
