@@ -22,7 +22,7 @@ from lakestar.operators.lookup import lookup
 from lakestar.operators.members import (batch_members, match_members, member_lookup,
                                         new_members)
 from lakestar.operators.relational import filter_equals
-from lakestar.plans import audit, profiling, reports
+from lakestar.plans import audit, insights, profiling, reports
 from lakestar.plans.incremental import ensure_first_load, update_star
 from lakestar.plans.landing import (bronze_with_increments, files_to_apply, land_increments,
                                     landed_records, manifest_check)
@@ -31,6 +31,7 @@ from lakestar.plans.star import LoadStopped, load_batch, load_dimension, star_fa
 from lakestar.plans.warehouse import Commit, Warehouse
 from lakestar.session import work_root
 from lakestar.sources import fs
+from lakestar.sources.catalog import table_scan
 from lakestar.sources.files import spread
 from lakestar.sources.increments import parse_increment_lines, quarantine_lines
 
@@ -332,17 +333,54 @@ def gold_sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_branch_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    wide = audit.sales_wide(up_to_date(spark, data_dir))
-    return reports.revenue_by_member(wide, "Branch_ID", "BranchName")
+    wh = up_to_date(spark, data_dir)
+    return reports.revenue_by_member(wh.read(CAR_SALES.fact.name), wh.read("dim_branch"), "dim_branch_key",
+                                     "Branch_ID", "BranchName")
 
 
 def revenue_by_dealer_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    wide = audit.sales_wide(up_to_date(spark, data_dir))
-    return reports.revenue_by_member(wide, "Dealer_ID", "DealerName")
+    wh = up_to_date(spark, data_dir)
+    return reports.revenue_by_member(wh.read(CAR_SALES.fact.name), wh.read("dim_dealer"), "dim_dealer_key",
+                                     "Dealer_ID", "DealerName")
 
 
 def units_by_model_category_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.units_by_model_category(audit.sales_wide(up_to_date(spark, data_dir)))
+    wh = up_to_date(spark, data_dir)
+    return reports.units_by_model_category(wh.read(CAR_SALES.fact.name), wh.read("dim_model"))
+
+
+def branch_quarter_results_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly results of each branch.  The star is read by its table names."""
+    silver = silver_after_increments(spark, data_dir)
+    wh = up_to_date(spark, data_dir)
+    wh.register()
+    fact, branches, dates = (table_scan(spark, wh.table_name(name))
+                             for name in (CAR_SALES.fact.name, "dim_branch", "dim_date"))
+    return insights.branch_quarter_results(fact, branches, dates, silver)
+
+
+def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names of each branch and dealer; batch 0 is the bronze extract."""
+    wh = warehouse(spark, data_dir)
+    entries = land_increments(wh, read_table(spark, data_dir, "landed_files"),
+                              read_table(spark, data_dir, "increment_lines"))
+    batches = spark.createDataFrame([(e["file_id"], e["batch_no"]) for e in entries], "file_id long, batch_no int")
+    columns = ["batch_no", "Branch_ID", "BranchName", "Dealer_ID", "DealerName"]
+    first = bronze(spark, data_dir).withColumn("batch_no", F.lit(0)).select(*columns)
+    return insights.member_history(first.unionByName(landed_records(wh).join(batches, "file_id").select(*columns)))
+
+
+def dealer_activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.dealer_activity_streaks(silver_after_increments(spark, data_dir))
+
+
+def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.unit_price_outliers(silver_after_increments(spark, data_dir))
+
+
+def quarantine_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    return insights.quarantine_by_reason(read_table(spark, data_dir, "landed_files"),
+                                         read_table(spark, data_dir, "increment_lines"))
 
 
 def units_by_branch_year_current(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,18 +123,27 @@ def approx_median_rev_per_unit_by_prefix(silver: DataFrame, accuracy: int = 10_0
             .agg(F.percentile_approx("RevPerUnit", 0.5, accuracy).alias("median")))
 
 
-def units_by_model_category(fact_wide: DataFrame) -> DataFrame:
+def member_totals(fact: DataFrame, dimension: DataFrame, surrogate_key: str) -> DataFrame:
+    """Revenue and units of each member with fact rows, beside its stored columns.
+
+    The fact is summed by its surrogate key first, so the join sees one row per
+    member, however many sales a single dealer has.
+    """
+    totals = fact.groupBy(surrogate_key).agg(
+        F.sum("Revenue").alias("revenue"), F.sum("Units_Sold").alias("units"))
+    return totals.join(dimension, surrogate_key, "left")
+
+
+def units_by_model_category(fact: DataFrame, models: DataFrame) -> DataFrame:
     """Units and revenue per stored model category."""
-    return fact_wide.groupBy("Model_Category").agg(
-        F.sum("Units_Sold").alias("units"), F.sum("Revenue").alias("revenue"))
+    return member_totals(fact, models, "dim_model_key").groupBy("Model_Category").agg(
+        F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
 
 
-def revenue_by_member(fact_wide: DataFrame, key: str, name: str) -> DataFrame:
+def revenue_by_member(fact: DataFrame, dimension: DataFrame, surrogate_key: str, key: str, name: str) -> DataFrame:
     """Revenue, units and their ratio per member, labelled by its current name."""
-    grouped = fact_wide.groupBy(key).agg(
-        F.max(name).alias(name), F.sum("Revenue").alias("revenue"),
-        F.sum("Units_Sold").alias("units"))
-    return grouped.withColumn("rev_per_unit", ratio("revenue", "units"))
+    return member_totals(fact, dimension, surrogate_key).select(
+        key, name, "revenue", "units", ratio("revenue", "units").alias("rev_per_unit"))
 
 
 # SQL (DuckDB, over the view ``bronze_sales``) stating what the reports above return.
