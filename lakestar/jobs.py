@@ -351,9 +351,9 @@ def units_by_model_category_gold(spark: SparkSession, data_dir: str) -> DataFram
 
 def branch_quarter_results_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly results of each branch.  The star is read by its table names."""
-    silver = silver_after_increments(spark, data_dir)
     wh = up_to_date(spark, data_dir)
     wh.register()
+    silver = silver_after_increments(spark, data_dir)  # last, since a first load replaces the same folder
     fact, branches, dates = (table_scan(spark, wh.table_name(name))
                              for name in (CAR_SALES.fact.name, "dim_branch", "dim_date"))
     return insights.branch_quarter_results(fact, branches, dates, silver)
