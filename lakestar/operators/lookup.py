@@ -1,81 +1,25 @@
-"""Key lookups against dimension tables, safe for large and skewed inputs.
+"""Key lookups against tables that are unique on the key, such as dimensions.
 
-A lookup joins many rows (sales, fact rows) to a table that is unique on the
-join key (a dimension).  A small dimension is broadcast after its row count is
-checked, so the large side is never shuffled.  A dimension above the limit is
-joined by shuffle; before that, keys that hold a large share of the rows (a
-fleet dealer can hold a third of all sales) are split off and joined against a
-broadcast of just their dimension rows, whose size the number of hot keys
-bounds.  Hot keys are chosen by exact counts; keys beyond the limit of hot keys
-still resolve through the shuffle join, so no row is lost or approximated.
+A lookup is one plain left join at every size.  Spark broadcasts a table whose
+bytes are under its threshold; otherwise adaptive execution splits the
+partitions of keys that hold a large share of the rows.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-@dataclass(frozen=True)
-class LookupPolicy:
-    """Limits of a lookup: broadcast up to ``max_broadcast_rows`` dimension rows;
-    with larger dimensions, treat keys with at least ``hot_key_rows`` rows on the
-    looking-up side as hot, at most ``max_hot_keys`` of them."""
-
-    max_broadcast_rows: int = 2_000_000
-    hot_key_rows: int = 1_000_000
-    max_hot_keys: int = 10_000
-
-
-DEFAULT_POLICY = LookupPolicy()
-
-
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True if ``df`` has at most ``limit`` rows; reads at most ``limit + 1``."""
-    return df.limit(limit + 1).count() <= limit
 
 
 def lookup(left: DataFrame, table: DataFrame, left_key: str, table_key: str,
-           take: list[str], policy: LookupPolicy = DEFAULT_POLICY,
-           how: str = "left", table_rows: int | None = None,
-           null_safe: bool = True) -> DataFrame:
+           take: list, null_safe: bool = True) -> DataFrame:
     """Add the columns ``take`` of ``table`` to ``left`` by key equality.
 
-    ``table`` must be unique on ``table_key``; with ``how="left"`` a miss keeps the
-    row with NULLs, so the row count of ``left`` is preserved.  ``table_rows``,
-    when the caller knows it (a recorded row count), replaces counting the table.
-    Keys match NULL-safely (a NULL key is a member) unless ``null_safe`` is off,
-    as for surrogate keys, which are never NULL.
+    ``table`` must be unique on ``table_key``; a miss keeps the row with NULLs,
+    so the row count of ``left`` is preserved.  Keys match NULL-safely (a NULL
+    key is a member) unless ``null_safe`` is off, as for surrogate keys, which
+    are never NULL.
     """
     right = table.select(F.col(table_key).alias("_lk"), *take)
-
-    def eq(a, b):
-        return a.eqNullSafe(b) if null_safe else a == b
-
-    small = (table_rows <= policy.max_broadcast_rows if table_rows is not None
-             else row_count_at_most(right, policy.max_broadcast_rows))
-    if small:
-        small = F.broadcast(right)
-        return left.join(small, eq(left[left_key], small["_lk"]), how).drop("_lk")
-
-    spark = left.sparkSession
-    key_type = left.schema[left_key].dataType
-    counts = left.groupBy(left_key).agg(F.count(F.lit(1)).alias("_n"))
-    hot_rows = (counts.where(F.col("_n") >= policy.hot_key_rows)
-                .orderBy(F.col("_n").desc()).limit(policy.max_hot_keys)
-                .select(left_key).collect())
-    if not hot_rows:
-        return left.join(right, eq(left[left_key], right["_lk"]), how).drop("_lk")
-    hot = spark.createDataFrame([(r[0],) for r in hot_rows],
-                                T.StructType([T.StructField("_hk", key_type, True)]))
-    hot_b = F.broadcast(hot)
-    left_hot = left.join(hot_b, eq(left[left_key], hot_b["_hk"]), "left_semi")
-    left_cold = left.join(hot_b, eq(left[left_key], hot_b["_hk"]), "left_anti")
-    right_hot = right.join(hot_b, eq(right["_lk"], hot_b["_hk"]), "left_semi")
-    small = F.broadcast(right_hot)
-    joined_hot = left_hot.join(small, eq(left_hot[left_key], small["_lk"]), how)
-    joined_cold = left_cold.join(right, eq(left_cold[left_key], right["_lk"]), how)
-    return joined_hot.drop("_lk").unionByName(joined_cold.drop("_lk"))
+    a, b = left[left_key], right["_lk"]
+    return left.join(right, a.eqNullSafe(b) if null_safe else a == b, "left").drop("_lk")

@@ -2,10 +2,8 @@
 
 An update-all / insert-all merge on a key equals "target rows whose key is not
 in the changes, plus the changes" when both sides are unique on the key.  The
-anti join reads the stored table once; when the change set is small (checked,
-not assumed) it is broadcast, so the stored table streams through a map-only
-stage with no shuffle.  The result is written as a new version by the caller,
-since Spark cannot overwrite a folder that the same query reads.
+anti join reads the stored table once.  The result is written as a new version
+by the caller, since Spark cannot overwrite a folder that the same query reads.
 """
 
 from __future__ import annotations
@@ -13,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakestar.operators.lookup import DEFAULT_POLICY, LookupPolicy, row_count_at_most
 
 
 class DuplicateKeyError(ValueError):
@@ -35,39 +32,22 @@ def assert_not_null(df: DataFrame, columns: list[str], what: str) -> None:
         raise DuplicateKeyError(f"{what}: NULL in {', '.join(columns)}")
 
 
-def _keys_side(changes: DataFrame, keys: list[str], policy: LookupPolicy,
-               changes_rows: int | None) -> DataFrame:
-    side = changes.select(*keys)
-    small = (changes_rows <= policy.max_broadcast_rows if changes_rows is not None
-             else row_count_at_most(side, policy.max_broadcast_rows))
-    return F.broadcast(side) if small else side
-
-
-def scd1_upsert(target: DataFrame, changes: DataFrame, surrogate_key: str,
-                policy: LookupPolicy = DEFAULT_POLICY,
-                changes_rows: int | None = None) -> DataFrame:
+def scd1_upsert(target: DataFrame, changes: DataFrame, surrogate_key: str) -> DataFrame:
     """Type-1 merge on the surrogate key: a matching stored row is replaced by
     its change (every column), a new key is inserted, other rows stay."""
-    return upsert(target, changes, [surrogate_key], policy, changes_rows)
+    return upsert(target, changes, [surrogate_key])
 
 
-def fact_upsert(target: DataFrame, rows: DataFrame, keys: list[str],
-                policy: LookupPolicy = DEFAULT_POLICY,
-                changes_rows: int | None = None) -> DataFrame:
+def fact_upsert(target: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     """The same merge on a composite grain: measures are replaced, not added."""
-    return upsert(target, rows, keys, policy, changes_rows)
-
+    return upsert(target, rows, keys)
 
-def upsert(target: DataFrame, changes: DataFrame, keys: list[str],
-           policy: LookupPolicy = DEFAULT_POLICY, changes_rows: int | None = None) -> DataFrame:
-    """Stored rows whose key is not among the changes, plus the changes.
 
-    ``changes_rows``, when known, decides the broadcast without counting.
-    """
+def upsert(target: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
+    """Stored rows whose key is not among the changes, plus the changes."""
     missing = [c for c in target.columns if c not in changes.columns]
     if missing:
         raise ValueError(f"changes lack stored columns {missing}")
     changes = changes.select(*target.columns)
-    side = _keys_side(changes, keys, policy, changes_rows)
-    kept = target.join(side, keys, "left_anti").select(*target.columns)
+    kept = target.join(changes.select(*keys), keys, "left_anti").select(*target.columns)
     return kept.unionByName(changes)

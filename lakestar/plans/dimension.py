@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from lakestar.model import Dimension
 from lakestar.operators.keys import next_key, surrogate_keys
-from lakestar.operators.lookup import DEFAULT_POLICY, LookupPolicy
 from lakestar.operators.members import (ON_CONFLICT_GREATEST, batch_members, existing_members,
                                         match_members, new_members, union_members)
 from lakestar.operators.merge import DuplicateKeyError, assert_unique, scd1_upsert
@@ -91,8 +90,7 @@ def check_change_set(changes: DataFrame, dim: Dimension, first_new_key: int, add
 
 
 def update_dimension(stored: DataFrame, stats: dict, silver: DataFrame, dim: Dimension,
-                     on_conflict: str = ON_CONFLICT_GREATEST,
-                     policy: LookupPolicy = DEFAULT_POLICY) -> DimensionUpdate:
+                     on_conflict: str = ON_CONFLICT_GREATEST) -> DimensionUpdate:
     """Plan the dimension after one batch, with the counts a load records.
 
     ``stats`` holds the stored table's recorded ``rows`` and ``max_key``; without
@@ -128,14 +126,12 @@ def update_dimension(stored: DataFrame, stats: dict, silver: DataFrame, dim: Dim
                                     start).select(*dim.columns))
     changes = parts[0] if len(parts) == 1 else union_members(*parts)
     check_change_set(changes, dim, start, added)
-    table = scd1_upsert(stored, changes, dim.surrogate_key, policy,
-                        changes_rows=added + n_changed)
+    table = scd1_upsert(stored, changes, dim.surrogate_key)
     return DimensionUpdate(table, added, n_changed, rows + added, start - 1 + added, matched)
 
 
 def upsert_dimension(stored: DataFrame, silver: DataFrame, dim: Dimension,
-                     on_conflict: str = ON_CONFLICT_GREATEST,
-                     policy: LookupPolicy = DEFAULT_POLICY) -> DataFrame:
+                     on_conflict: str = ON_CONFLICT_GREATEST) -> DataFrame:
     """The dimension after the batch (the stored table when nothing changed)."""
-    update = update_dimension(stored, {"rows": stored.count()}, silver, dim, on_conflict, policy)
+    update = update_dimension(stored, {"rows": stored.count()}, silver, dim, on_conflict)
     return update.table if update.table is not None else stored.select(*dim.columns)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakestar.functions.scalar import ratio
 from lakestar.model import Fact
-from lakestar.operators.lookup import DEFAULT_POLICY, LookupPolicy, lookup
+from lakestar.operators.lookup import lookup
 
 
 class UnresolvedKeyError(ValueError):
@@ -31,26 +31,20 @@ def combine_grains(silver: DataFrame, fact: Fact) -> DataFrame:
     return combined
 
 
-def resolve_keys(rows: DataFrame, dims: dict[str, DataFrame], fact: Fact,
-                 policy: LookupPolicy = DEFAULT_POLICY,
-                 dim_rows: dict[str, int] | None = None) -> DataFrame:
+def resolve_keys(rows: DataFrame, dims: dict[str, DataFrame], fact: Fact) -> DataFrame:
     """Add each dimension's surrogate key by NULL-safe natural-key lookup.
 
     A natural key with no member keeps its row with a NULL surrogate key.
-    ``dim_rows`` are recorded dimension sizes, used to choose broadcasts.
     """
-    dim_rows = dim_rows or {}
     for dim in fact.dimensions:
         rows = lookup(rows, dims[dim.name], dim.natural_key, dim.natural_key,
-                      [dim.surrogate_key], policy, table_rows=dim_rows.get(dim.name))
+                      [dim.surrogate_key])
     return rows
 
 
-def batch_fact_rows(silver: DataFrame, dims: dict[str, DataFrame], fact: Fact,
-                    policy: LookupPolicy = DEFAULT_POLICY,
-                    dim_rows: dict[str, int] | None = None) -> DataFrame:
+def batch_fact_rows(silver: DataFrame, dims: dict[str, DataFrame], fact: Fact) -> DataFrame:
     """Natural keys, surrogate keys and combined measures of a batch's grains."""
-    resolved = resolve_keys(combine_grains(silver, fact), dims, fact, policy, dim_rows)
+    resolved = resolve_keys(combine_grains(silver, fact), dims, fact)
     return resolved.select(*fact.natural_keys, *fact.keys, *fact.columns[:-len(fact.keys)])
 
 
@@ -68,15 +62,12 @@ def check_resolved(rows: DataFrame, fact: Fact) -> int:
     return int(counts["rows"])
 
 
-def fact_with_natural_keys(fact_rows: DataFrame, dims: dict[str, DataFrame], fact: Fact,
-                           policy: LookupPolicy = DEFAULT_POLICY,
-                           dim_rows: dict[str, int] | None = None) -> DataFrame:
+def fact_with_natural_keys(fact_rows: DataFrame, dims: dict[str, DataFrame], fact: Fact) -> DataFrame:
     """Stored fact rows with the natural keys their surrogate keys stand for."""
     rows = fact_rows
-    dim_rows = dim_rows or {}
     for dim in fact.dimensions:
         rows = lookup(rows, dims[dim.name], dim.surrogate_key, dim.surrogate_key,
-                      [F.col(dim.natural_key)], policy, table_rows=dim_rows.get(dim.name),
+                      [F.col(dim.natural_key)],
                       null_safe=False)
     measures = fact.columns[:-len(fact.keys)]
     return rows.select(*fact.natural_keys, *fact.keys, *measures)

@@ -28,7 +28,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestar.model import SILVER_NAMES
-from lakestar.operators.lookup import DEFAULT_POLICY, LookupPolicy
 from lakestar.operators.members import ON_CONFLICT_GREATEST
 from lakestar.operators.merge import fact_upsert
 from lakestar.plans.dimension import update_dimension
@@ -45,7 +44,7 @@ class LoadStopped(RuntimeError):
 
 
 def _write_dimensions(wh: Warehouse, state: StarState, silver: DataFrame, version: int,
-                      on_conflict: str, policy: LookupPolicy) -> tuple[dict, dict, dict]:
+                      on_conflict: str) -> tuple[dict, dict, dict]:
     """Upsert every dimension; returns written folders, their stats and counts.
 
     The dimensions of a batch do not depend on each other, so their jobs are
@@ -54,7 +53,7 @@ def _write_dimensions(wh: Warehouse, state: StarState, silver: DataFrame, versio
     """
     def one(dim):
         update = update_dimension(wh.read(dim.name, state), wh.table_stats(dim.name, state),
-                                  silver, dim, on_conflict, policy)
+                                  silver, dim, on_conflict)
         if update.table is None:
             return dim.name, None, update
         try:
@@ -74,7 +73,7 @@ def _write_dimensions(wh: Warehouse, state: StarState, silver: DataFrame, versio
 
 def load_batch(wh: Warehouse, silver: DataFrame, batch: dict, *, atomic: bool = True,
                stop_after_dims: bool = False, on_conflict: str = ON_CONFLICT_GREATEST,
-               policy: LookupPolicy = DEFAULT_POLICY, retries: int = 3) -> Commit:
+               retries: int = 3) -> Commit:
     """Apply one batch of silver rows to the star and publish the result.
 
     ``batch`` describes the batch in the commit (``batch_no``, ``file_name``,
@@ -84,7 +83,7 @@ def load_batch(wh: Warehouse, silver: DataFrame, batch: dict, *, atomic: bool =
     for attempt in range(retries + 1):
         try:
             return _load_batch_once(wh, silver, batch, atomic, stop_after_dims,
-                                    on_conflict, policy)
+                                    on_conflict)
         except ConcurrentCommitError:
             if attempt == retries:
                 raise
@@ -92,14 +91,13 @@ def load_batch(wh: Warehouse, silver: DataFrame, batch: dict, *, atomic: bool =
 
 
 def _load_batch_once(wh: Warehouse, silver: DataFrame, batch: dict, atomic: bool,
-                     stop_after_dims: bool, on_conflict: str,
-                     policy: LookupPolicy) -> Commit:
+                     stop_after_dims: bool, on_conflict: str) -> Commit:
     spark = wh.spark
     fact = wh.star.fact
     state = wh.state()
     version = state.version + 1
     silver = silver.select(*SILVER_NAMES)
-    dims, dim_stats, counts = _write_dimensions(wh, state, silver, version, on_conflict, policy)
+    dims, dim_stats, counts = _write_dimensions(wh, state, silver, version, on_conflict)
     if not atomic:
         state = wh.commit(version, dims, {**batch, "stage": "dimensions", "members": counts},
                           dim_stats)
@@ -108,11 +106,9 @@ def _load_batch_once(wh: Warehouse, silver: DataFrame, batch: dict, atomic: bool
         raise LoadStopped(f"stopped after the dimensions of batch {batch.get('batch_no')}")
 
     tables = {**state.tables, **dims}
-    rows_of = {**{k: v.get("rows") for k, v in state.stats.items()},
-               **{k: v["rows"] for k, v in dim_stats.items()}}
     dim_frames = {d.name: (spark.read.parquet(tables[d.name]) if d.name in tables
                            else wh.read(d.name, state)) for d in wh.star.dimensions}
-    batch_rows = batch_fact_rows(silver, dim_frames, fact, policy, rows_of)
+    batch_rows = batch_fact_rows(silver, dim_frames, fact)
     batch_path = wh.write_version(batch_rows, BATCHES_TABLE, version)
     batch_rows = spark.read.parquet(batch_path)
     n_batch = check_resolved(batch_rows, fact)
@@ -120,9 +116,8 @@ def _load_batch_once(wh: Warehouse, silver: DataFrame, batch: dict, atomic: bool
     stored = wh.read(fact.name, state).select(*fact.columns)
     new_tables = {**(dims if atomic else {}), BATCHES_TABLE: batch_path}
     new_stats = {**(dim_stats if atomic else {}), BATCHES_TABLE: {"rows": n_batch}}
-    if dims or not _already_stored(stored, batch_rows, fact, n_batch, policy):
-        merged = fact_upsert(stored, batch_rows.select(*fact.columns), fact.keys, policy,
-                             changes_rows=n_batch)
+    if dims or not _already_stored(stored, batch_rows, fact, n_batch):
+        merged = fact_upsert(stored, batch_rows.select(*fact.columns), fact.keys)
         fact_path = wh.write_version(merged, fact.name, version)
         new_tables[fact.name] = fact_path
         new_stats[fact.name] = {"rows": spark.read.parquet(fact_path).count()}
@@ -130,18 +125,15 @@ def _load_batch_once(wh: Warehouse, silver: DataFrame, batch: dict, atomic: bool
                      new_stats)
 
 
-def _already_stored(stored: DataFrame, batch_rows: DataFrame, fact, n_batch: int,
-                    policy: LookupPolicy) -> bool:
+def _already_stored(stored: DataFrame, batch_rows: DataFrame, fact, n_batch: int) -> bool:
     """True if every batch row equals a stored row (keys and measures, NULL-safe).
 
     Asked only when no dimension changed, as for a replayed batch; then the
-    fact is not rewritten.  The batch side is broadcast when its size allows,
-    so the stored fact is read once without a shuffle.
+    fact is not rewritten.
     """
     if n_batch == 0:
         return True
-    batch = batch_rows.select(*fact.columns)
-    side = F.broadcast(batch) if n_batch <= policy.max_broadcast_rows else batch
+    side = batch_rows.select(*fact.columns)
     same = F.lit(True)
     for m in fact.columns:
         if m not in fact.keys:
@@ -159,19 +151,16 @@ def first_load(wh: Warehouse, bronze: DataFrame, **options) -> Commit:
                       **options)
 
 
-def star_fact_rows(wh: Warehouse, state: StarState | Commit | None = None,
-                   policy: LookupPolicy = DEFAULT_POLICY) -> DataFrame:
+def star_fact_rows(wh: Warehouse, state: StarState | Commit | None = None) -> DataFrame:
     """The stored fact with natural keys beside the surrogate keys."""
     fact = wh.star.fact
     state = state if state is not None else wh.state()
     dims = {d.name: wh.read(d.name, state) for d in wh.star.dimensions}
-    rows = {d.name: wh.table_stats(d.name, state)["rows"] for d in wh.star.dimensions}
-    return fact_with_natural_keys(wh.read(fact.name, state), dims, fact, policy, rows)
+    return fact_with_natural_keys(wh.read(fact.name, state), dims, fact)
 
 
 def load_dimension(wh: Warehouse, silver: DataFrame, dim, *,
-                   on_conflict: str = ON_CONFLICT_GREATEST,
-                   policy: LookupPolicy = DEFAULT_POLICY, retries: int = 3,
+                   on_conflict: str = ON_CONFLICT_GREATEST, retries: int = 3,
                    batch: dict | None = None) -> Commit:
     """Load one dimension on its own (first load or type-1 upsert) and publish it.
 
@@ -183,7 +172,7 @@ def load_dimension(wh: Warehouse, silver: DataFrame, dim, *,
         version = state.version + 1
         stored = wh.read(dim.name, state, ddl=dim.ddl())
         update = update_dimension(stored, wh.table_stats(dim.name, state),
-                                  silver.select(*SILVER_NAMES), dim, on_conflict, policy)
+                                  silver.select(*SILVER_NAMES), dim, on_conflict)
         if update.table is None:
             return state.current
         try:

@@ -7,26 +7,30 @@ import random
 import pytest
 
 from lakestar.model import BRONZE_DDL, DIM_BRANCH
-from lakestar.operators.lookup import LookupPolicy, lookup
+from lakestar.operators.lookup import lookup
 from lakestar.operators.members import (ON_CONFLICT_RAISE, MemberConflictError,
                                         batch_members)
 from lakestar.plans.reports import top_by_rank
 from lakestar.plans.silver import silver_sales
 
 
-@pytest.mark.parametrize("policy", [
-    LookupPolicy(),
-    LookupPolicy(max_broadcast_rows=1, hot_key_rows=50, max_hot_keys=2),
-    LookupPolicy(max_broadcast_rows=1, hot_key_rows=10 ** 9),
-])
-def test_lookup_paths_agree(spark, policy):
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "shuffle"])
+def either_join(spark, request):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.set(name, before)
+
+
+def test_lookup_keeps_every_row(spark, either_join):
     rng = random.Random(7)
     # One hot key holds a third of the rows; NULL is a key; "k9" has no member.
     keys = ["hot"] * 300 + [None] * 50 + [f"k{rng.randint(0, 9)}" for _ in range(550)]
     left = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "id int, nk string")
     members = [("hot", 1), (None, 2)] + [(f"k{i}", 10 + i) for i in range(9)]
     table = spark.createDataFrame(members, "nk string, sk int")
-    got = sorted(tuple(r) for r in lookup(left, table, "nk", "nk", ["sk"], policy).collect())
+    got = sorted(tuple(r) for r in lookup(left, table, "nk", "nk", ["sk"]).collect())
     by_key = dict(members)
     expected = sorted((i, k, by_key.get(k)) for i, k in enumerate(keys))
     assert got == expected
@@ -58,15 +62,11 @@ def test_member_conflicts_pick_greatest_or_raise(spark):
         batch_members(silver, DIM_BRANCH, ON_CONFLICT_RAISE)
 
 
-@pytest.mark.parametrize("policy", [
-    LookupPolicy(),
-    LookupPolicy(max_broadcast_rows=1, hot_key_rows=50, max_hot_keys=2),
-])
-def test_lookup_without_null_matching(spark, policy):
+def test_lookup_without_null_matching(spark, either_join):
     keys = ["hot"] * 120 + [None] * 60 + ["k1"] * 5
     left = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "id int, nk string")
     table = spark.createDataFrame([("hot", 1), (None, 2), ("k1", 3)], "nk string, sk int")
-    got = sorted(tuple(r) for r in lookup(left, table, "nk", "nk", ["sk"], policy,
+    got = sorted(tuple(r) for r in lookup(left, table, "nk", "nk", ["sk"],
                                           null_safe=False).collect())
     by_key = {"hot": 1, "k1": 3}
     assert got == sorted((i, k, by_key.get(k)) for i, k in enumerate(keys))
