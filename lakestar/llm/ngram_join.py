@@ -5,8 +5,9 @@ and the product of the matrix with its own transpose counts what two documents
 share.  The matrix is cut into blocks of columns, one task each.  Work that
 can't reach the needed likeness is dropped early by exact bounds:
 
-* An n-gram of one document only adds nothing.  A document of which too few
-  n-grams occur elsewhere has no partner.
+* Two linked documents also share many of their n-grams with the smallest
+  hashes.  So only about half of each document's n-grams are counted at first,
+  and one of which too few occur elsewhere has no partner.
 * Documents with equal sets are one row.
 * In each column, overlaps are first counted only against the document that
   shares most of its own n-grams.  That links large groups of copies with a
@@ -70,6 +71,21 @@ def ngram_set(text: str | None, width: int = WORDS) -> np.ndarray:
     return np.unique(found)
 
 
+def leading(size: int, percent: int) -> tuple[int, int]:
+    """How many of a set's smallest n-grams to count, and how many a partner must share.
+
+    A link needs an overlap of at least ``percent`` % of either set, so all but
+    ``spare`` n-grams are common.  The first c common ones then lie among the
+    first ``spare`` + c of each set.  A partner may be smaller, down to the
+    overlap itself, and its c with it.
+    """
+    def third(n: int) -> int:
+        return -(-percent * n // 300)
+
+    overlap = -(-percent * size // 100)
+    return size - overlap + third(size), third(overlap)
+
+
 def blocks_of(docs: list[int], sets: list[np.ndarray], facts: np.ndarray, blocks: int,
               dtype: str) -> pa.RecordBatch:
     """The incidence of some documents, cut into blocks of columns by the n-grams' upper half."""
@@ -216,6 +232,7 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             sets = [ngram_set(text, width) for text in batch["text"].to_pylist()]
+            sets = [found[:leading(len(found), percent)[0]] for found in sets]
             yield blocks_of([i or 0 for i in batch["doc_id"].to_pylist()], sets,
                             np.zeros((len(sets), 0), "<i8"), n_blocks, "<u4")
 
@@ -224,32 +241,37 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
             rows = []
             for text, shared in zip(batch["text"].to_pylist(), batch["shared"].to_pylist()):
                 found = ngram_set(text, width)
-                hopeful = len(found) and 100 * (shared or 0) >= percent * len(found)
+                needed = leading(len(found), percent)[1]
+                hopeful = len(found) and (shared or 0) >= needed
                 digest = hashlib.blake2b(found.tobytes(), digest_size=16).hexdigest() if hopeful else None
-                rows.append((len(found), digest, found.view(np.int64) if hopeful else None))
-            sizes, digests, sets = zip(*rows)
-            yield pa.record_batch([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(digests, pa.string()),
-                                   pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "size", "digest", "ngrams"])
+                rows.append((len(found), needed, digest, found.view(np.int64) if hopeful else None))
+            sizes, least, digests, sets = zip(*rows)
+            yield pa.record_batch([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(least, pa.int64()),
+                                   pa.array(digests, pa.string()), pa.array(sets, pa.list_(pa.int64()))],
+                                  ["doc_id", "size", "needed", "digest", "ngrams"])
 
     n_row_blocks = 1
 
-    def row_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def row_blocks(batches: Iterator[pa.RecordBatch], whole: bool = True) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [np.array(s, np.int64).view(np.uint64) for s in batch["ngrams"].to_pylist()]
+            if not whole:
+                sets = [found[:leading(len(found), percent)[0]] for found in sets]
             facts = np.stack([batch["size"].to_numpy(), batch["fact"].to_numpy()], axis=1).astype("<i8")
             yield blocks_of(batch["doc_id"].to_pylist(), sets, facts, n_row_blocks, "<u8")
 
     shared = shared_counts(docs.mapInArrow(to_blocks, BLOCK_SCHEMA), "<u4")
     sized = stored(docs.join(shared, "doc_id", "left").mapInArrow(
-        to_sets, "doc_id long, size long, digest string, ngrams array<long>"), "ngram-sets")
+        to_sets, "doc_id long, size long, needed long, digest string, ngrams array<long>"), "ngram-sets")
 
     # One row for each different set, named by its smallest id.
     texts = sized.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    rows = sized.join(texts, ["digest", "doc_id"]).dropDuplicates(["digest"]).select("doc_id", "size", "ngrams")
+    rows = sized.join(texts, ["digest", "doc_id"]).dropDuplicates(["digest"]).select("doc_id", "size", "needed", "ngrams")
     rows = stored(rows, "ngram-rows")
     n_row_blocks += (rows.agg(F.sum("size")).first()[0] or 0) // BLOCK_ENTRIES
-    among = shared_counts(rows.withColumn("fact", F.lit(0).cast("long")).mapInArrow(row_blocks, BLOCK_SCHEMA), "<u8")
-    rows = stored(rows.join(among, "doc_id").where(f"100 * shared >= {percent} * size"), "ngram-rows")
+    among = shared_counts(rows.withColumn("fact", F.lit(0).cast("long")).mapInArrow(
+        functools.partial(row_blocks, whole=False), BLOCK_SCHEMA), "<u8")
+    rows = stored(rows.join(among, "doc_id").where("shared >= needed"), "ngram-rows")
 
     linked = f"100 * overlap >= {percent} * (size_a + size_b - overlap)"
     central = stored(central_overlaps(rows.withColumnRenamed("shared", "fact").mapInArrow(row_blocks, BLOCK_SCHEMA)).where(linked).select("a", "b"), "links")

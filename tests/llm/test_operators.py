@@ -77,6 +77,19 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert sorted(i for i in kept if i is not None) == sorted(set(group.values()))
 
 
+def test_linked_sets_share_enough_of_their_smallest_members():
+    chance = random.Random(1)
+    for _ in range(20_000):
+        size, percent = chance.randint(1, 40), chance.choice([50, 75, 90])
+        pool = chance.sample(range(1000), size + 8)
+        a = set(pool[:size])
+        b = set(pool[chance.randint(0, size // 3):size + chance.randint(0, 8)])
+        if 100 * len(a & b) >= percent * len(a | b):
+            counted, needed = zip(*(ngram_join.leading(len(s), percent) for s in (a, b)))
+            common = set(sorted(a)[:counted[0]]) & set(sorted(b)[:counted[1]])
+            assert 0 < max(needed) <= len(common)
+
+
 def test_repeated_passages_equal_brute_force(docs):
     data = [(text or "").encode() for text in [*texts(), texts()[5], "no id here"]]
     places = defaultdict(int)
