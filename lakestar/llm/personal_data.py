@@ -222,11 +222,10 @@ def secret_spans(texts: list[str], field: ShapeField) -> list[list[Span]]:
 
 
 def all_spans(texts: list[str | None], field: ShapeField) -> Iterator[tuple[list[Span], list[Span]]]:
-    """For each text the patterns' spans, and secrets that don't touch them."""
+    """For each text the patterns' spans and the secrets.  These may overlap: a key can hold a valid card number."""
     texts = [text or "" for text in texts]
     for text, secrets in zip(texts, secret_spans(texts, field)):
-        base = pattern_spans(text)
-        yield base, [s for s in secrets if all(s[1] <= b[0] or b[1] <= s[0] for b in base)]
+        yield pattern_spans(text), secrets
 
 
 def written(spans: list[Span]) -> str:

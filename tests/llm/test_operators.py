@@ -176,6 +176,15 @@ def test_patterns_and_secrets():
     assert [text[a:b] for a, b, _ in secrets] == ["9f8a6b5c4d3e2f1a0b9c8d7e6f5a4b3c"]
 
 
+def test_a_secret_with_a_card_number_inside_is_found_and_masked_whole(spark):
+    # A made-up key; the digits in its middle pass the check of card numbers.
+    key = "9f8a6b5c4d3e4485275742308327a1b0c9d8e7f6"
+    docs = spark.createDataFrame([(1, f'token = "{key}" ends')], "doc_id long, text string")
+    found = personal_data.found_spans(docs).first()
+    assert (found.n_card, found.n_secret) == (1, 1) and "secret:9:49" in found.spans.split(",")
+    assert personal_data.redacted(docs).first().text == 'token = "[SECRET]" ends'
+
+
 def test_languages_and_quality_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.01"
     truth = {row.doc_id: row.lang for row in spark.read.parquet(f"{folder}/documents.parquet").collect()}
