@@ -9,16 +9,17 @@ documents that neither learned from, and combined.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestar.llm.storage import documents, slices
+from lakestar.llm.storage import documents, slices, stored
 
 SIZE = 1 << 18
 MARKS = b"#*$%&|<>"
@@ -61,44 +62,77 @@ def page_features(source: str | None, lang: str | None, text: str | None) -> np.
     return np.unique([named("source", source), named("lang", lang), named("length", len(text or "").bit_length())])
 
 
+@dataclass
+class Sets:
+    """Feature sets of several rows, one after another.  No set is empty."""
+
+    features: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def read(cls, column: pa.Array | pa.ChunkedArray) -> Sets:
+        parts = column.to_pylist()
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        return cls(np.frombuffer(b"".join(parts), "<i4"), np.cumsum(sizes) - sizes)
+
+    def owners(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.starts)), np.diff(np.r_[self.starts, len(self.features)]))
+
+
+def feature_columns(batch: pa.RecordBatch) -> list[pa.Array]:
+    """Both views' features of each row, as packed 32-bit numbers."""
+    texts = batch["text"].to_pylist()
+    pages = zip(batch["source"].to_pylist(), batch["lang"].to_pylist(), texts)
+    return [pa.array([found.astype("<i4").tobytes() for found in view], pa.binary())
+            for view in (map(text_features, texts), (page_features(*page) for page in pages))]
+
+
+def chance(score: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(score, -30, 30)))
+
+
+def feature_counts(sets: Sets, truth: np.ndarray) -> np.ndarray:
+    """Rows with each feature and, last, all rows: first those with truth 1, then those with 0."""
+    owners = truth[sets.owners()]
+    return np.concatenate([np.r_[np.bincount(sets.features[owners == t], minlength=SIZE), (truth == t).sum()]
+                           for t in (1, 0)]).astype(float)
+
+
 @dataclass
 class Linear:
-    """A logistic model over sets of features, on the features that tell most."""
+    """A logistic model over sets of features: the features it looks at, their weights and, last, the bias."""
 
+    chosen: np.ndarray
     weights: np.ndarray
-    bias: float
 
     @classmethod
-    def fit(cls, sets: list[np.ndarray], truth: np.ndarray, keep: int = 400, rounds: int = 200) -> Linear:
-        owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-        features = np.concatenate(sets) if sets else np.empty(0, np.int64)
-        yes, no = max(1, truth.sum()), max(1, (1 - truth).sum())
-        seen_yes = np.bincount(features, truth[owner], SIZE)
-        seen = np.bincount(features, minlength=SIZE)
-        share = (seen + 1) / (len(sets) + 2)
-        telling = np.abs(seen_yes / yes - (seen - seen_yes) / no) / np.sqrt(share * (1 - share) * (1 / yes + 1 / no))
+    def start(cls, counts: np.ndarray, before: Linear | None, keep: int = 400) -> Linear:
+        """Looks at the features that tell most, with the weights they had ``before``."""
+        (*_, yes), (*_, no) = counts.reshape(2, -1)
+        seen_yes, seen_no = counts.reshape(2, -1)[:, :-1]
+        share = (seen_yes + seen_no + 1) / (yes + no + 2)
+        yes, no = max(1, yes), max(1, no)
+        telling = np.abs(seen_yes / yes - seen_no / no) / np.sqrt(share * (1 - share) * (1 / yes + 1 / no))
         chosen = np.argsort(-telling, kind="stable")[:keep]
-        number = np.full(SIZE, -1)
-        number[chosen] = np.arange(len(chosen))
-        column, row = number[features], owner
-        row, column = row[column >= 0], column[column >= 0]
-        table = np.zeros((len(sets), len(chosen)), np.float32)
-        table[row, column] = 1
-        weights, bias = np.zeros(len(chosen)), float(np.log(yes / no))
-        curve = np.full(len(chosen) + 1, 1e-3)
-        balance = np.where(truth > 0, 0.5 / yes, 0.5 / no)
-        for _ in range(rounds):
-            error = balance * (truth - 1 / (1 + np.exp(-np.clip(table @ weights + bias, -30, 30))))
-            slope = np.r_[error @ table - 1e-4 * weights, error.sum()]
-            curve += slope**2
-            step = 0.3 * slope / np.sqrt(curve)
-            weights, bias = weights + step[:-1], bias + step[-1]
-        full = np.zeros(SIZE, np.float32)
-        full[chosen] = weights
-        return cls(full, bias)
-
-    def score(self, sets: list[np.ndarray]) -> np.ndarray:
-        return np.array([self.weights[s].sum() + self.bias for s in sets])
+        return cls(chosen, np.r_[before.full()[chosen], before.weights[-1]] if before else np.zeros(len(chosen) + 1))
+
+    def full(self) -> np.ndarray:
+        weights = np.zeros(SIZE)
+        weights[self.chosen] = self.weights[:-1]
+        return weights
+
+    def score(self, sets: Sets) -> np.ndarray:
+        return np.add.reduceat(self.full()[sets.features], sets.starts) + self.weights[-1]
+
+    def gain(self, sets: Sets, truth: np.ndarray, balance: np.ndarray) -> np.ndarray:
+        """The log-likelihood of ``truth`` and its slope by each weight.  A row counts ``balance[truth]``."""
+        score, weight = np.clip(self.score(sets), -30, 30), balance[truth]
+        error = weight * (truth - chance(score))
+        number = np.full(SIZE, len(self.chosen))
+        number[self.chosen] = np.arange(len(self.chosen))
+        slope = np.bincount(number[sets.features], error[sets.owners()], len(self.chosen) + 1)
+        slope[-1] = error.sum()
+        return np.r_[-weight @ np.logaddexp(0, np.where(truth == 1, -score, score)), slope]
 
 
 @dataclass
@@ -108,67 +142,143 @@ class Judge:
     views: tuple[Linear, Linear]
     mix: np.ndarray
 
-    def probability(self, text: list[np.ndarray], page: list[np.ndarray]) -> np.ndarray:
-        scores = np.stack([self.views[0].score(text), self.views[1].score(page), np.ones(len(text))], axis=1)
-        return 1 / (1 + np.exp(-np.clip(scores @ self.mix, -30, 30)))
-
+    def probability(self, text: Sets, page: Sets) -> np.ndarray:
+        return chance(np.stack([self.views[0].score(text), self.views[1].score(page), np.ones(len(text.starts))], axis=1)
+                      @ self.mix)
+
+
+def climb(gain: Callable[[np.ndarray], tuple[float, np.ndarray]], at: np.ndarray, steps: int = 12) -> np.ndarray:
+    """Weights of a greater ``gain``, which returns value and slope (limited-memory BFGS)."""
+    value, slope = gain(at)
+    past: list[tuple[np.ndarray, np.ndarray, float]] = []
+    for _ in range(steps):
+        way, parts = slope.copy(), []
+        for moved, bent, product in reversed(past):
+            parts.append(moved @ way / product)
+            way -= parts[-1] * bent
+        way *= past[-1][2] / (past[-1][1] @ past[-1][1]) if past else 1 / max(1e-12, np.linalg.norm(slope))
+        for (moved, bent, product), part in zip(past, reversed(parts)):
+            way += (part - bent @ way / product) * moved
+        length = 1.0
+        new_value, new_slope = gain(at + way)
+        while new_value < value + 1e-4 * length * (slope @ way) and length > 1e-3:
+            length /= 4
+            new_value, new_slope = gain(at + length * way)
+        if new_value <= value:
+            break
+        moved, bent = length * way, slope - new_slope
+        if moved @ bent > 1e-12:
+            past.append((moved, bent, moved @ bent))
+        at, value, slope = at + moved, new_value, new_slope
+    return at
+
+
+def summed(rows: DataFrame, work: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """The sum of the arrays of ``size`` numbers that ``work`` makes of all batches: in each task, then by place."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            if batch.num_rows:
+                total += work(batch)
+        places = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(places), pa.array(total[places])], ["place", "value"])
+
+    found = rows.mapInArrow(run, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    total = np.zeros(size)
+    total[found["place"].to_numpy()] = found["value"].to_numpy()
+    return total
+
+
+def combined(views: tuple[Linear, Linear], sets: list[Sets], truth: np.ndarray) -> Judge:
+    """Weighs the views by labelled rows that neither learned from."""
+    scores = np.stack([*(m.score(s) for m, s in zip(views, sets)), np.ones(len(truth))], axis=1)[truth >= 0]
+    truth, mix = truth[truth >= 0], np.array([1.0, 0.0, 0.0])
+    for _ in range(25):  # Newton's method for a logistic model of three weights
+        likely = chance(scores @ mix)
+        slope = scores.T @ (truth - likely) - 0.1 * (mix - [1, 0, 0])
+        curve = (scores * (likely * (1 - likely))[:, None]).T @ scores + 0.1 * np.eye(3)
+        mix = mix + np.linalg.solve(curve, slope)
+    return Judge(views, mix)
 
-def teach(text: list[np.ndarray], page: list[np.ndarray], truth: np.ndarray, rounds: int = 3,
-          sure: float = 0.95) -> Judge:
-    """Co-training.  ``truth`` is 1, 0 or, for unlabelled documents, -1."""
-    labelled = np.flatnonzero(truth >= 0)
-    check, learn = labelled[::4], np.setdiff1d(labelled, labelled[::4])
-    pool = np.flatnonzero(truth < 0)
-    known = [dict(zip(learn.tolist(), truth[learn].tolist())) for _ in range(2)]
-    views = (text, page)
 
-    def fit(view: int) -> Linear:
-        rows = list(known[view])
-        return Linear.fit([views[view][i] for i in rows], np.array([known[view][i] for i in rows], float))
+def teach(known: pa.Table, pool: DataFrame, targets: tuple[str, ...], rounds: int = 3,
+          sure: float = 0.95) -> dict[str, Judge]:
+    """Co-training of two views for each target.
 
+    Both tables have the packed features ``words`` and ``page`` and the targets:
+    1, 0 or, for unlabelled rows, -1.  ``known`` is held in memory, and every
+    fourth row of it is kept for weighing the views.  Of ``pool`` all unlabelled
+    rows take part in every round, and only sums over them leave the executors.
+    """
+    held = np.arange(known.num_rows) % 4 == 0
+    learned, checked = known.filter(pa.array(~held)), known.filter(pa.array(held))
+    tasks = [(target, view) for target in targets for view in range(2)]
+
+    def views(rows: pa.RecordBatch | pa.Table) -> list[Sets]:
+        return [Sets.read(rows["words"]), Sets.read(rows["page"])]
+
+    learned_views = views(learned)
+    learned_truth = [learned[target].to_numpy() for target, _ in tasks]
+
+    def fit(teachers: list[Linear]) -> list[Linear]:
+        """Models for all tasks, from labelled rows and what the other view's teacher is sure of."""
+        def taught(batch: pa.RecordBatch) -> tuple[list[Sets], list[np.ndarray]]:
+            sets, truth = views(batch), []
+            for number, (target, view) in enumerate(tasks):
+                likely = chance(teachers[number ^ 1].score(sets[1 - view]))
+                told = np.where(np.maximum(likely, 1 - likely) >= sure, likely > 0.5, -1)
+                truth.append(np.where(batch[target].to_numpy() < 0, told, -1))
+            return sets, truth
+
+        def total(work: Callable[[int, Sets, np.ndarray], np.ndarray]) -> np.ndarray:
+            """One row of sums for each task."""
+            def every(sets: list[Sets], truth: list[np.ndarray]) -> np.ndarray:
+                return np.concatenate([work(i, sets[view], truth[i]) for i, (_, view) in enumerate(tasks)])
+
+            found = every(learned_views, learned_truth)
+            if teachers:
+                found = found + summed(pool, lambda batch: every(*taught(batch)), len(found))
+            return found.reshape(len(tasks), -1)
+
+        counts = total(lambda _, sets, truth: feature_counts(sets, truth))
+        # Both answers weigh the same; rows without one (-1) weigh nothing.
+        balance = [np.array([0.5 / max(1, row[-1]), 0.5 / max(1, row[SIZE]), 0]) for row in counts]
+        models = [Linear.start(row, before) for row, before in zip(counts, teachers or [None] * len(tasks))]
+
+        def gain(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            now = [Linear(m.chosen, w) for m, w in zip(models, weights.reshape(len(tasks), -1))]
+            found = total(lambda i, sets, truth: now[i].gain(sets, truth, balance[i]))
+            return found[:, 0].sum() - 5e-5 * weights @ weights, found[:, 1:].ravel() - 1e-4 * weights
+
+        best = climb(gain, np.concatenate([m.weights for m in models]))
+        return [Linear(m.chosen, w) for m, w in zip(models, best.reshape(len(tasks), -1))]
+
+    models = fit([])
     for _ in range(rounds):
-        for view in range(2):
-            chance = 1 / (1 + np.exp(-np.clip(fit(view).score([views[view][i] for i in pool]), -30, 30)))
-            for i in np.flatnonzero(np.maximum(chance, 1 - chance) >= sure):
-                known[1 - view].setdefault(int(pool[i]), float(chance[i] > 0.5))
-    models = fit(0), fit(1)
-    scores = np.stack([m.score([v[i] for i in check]) for m, v in zip(models, views)] + [np.ones(len(check))], axis=1)
-    mix = np.array([1.0, 0.0, 0.0])
-    for _ in range(25):  # Newton's method for a logistic model of three weights
-        chance = 1 / (1 + np.exp(-np.clip(scores @ mix, -30, 30)))
-        slope = scores.T @ (truth[check] - chance) - 0.1 * (mix - [1, 0, 0])
-        curve = (scores * (chance * (1 - chance))[:, None]).T @ scores + 0.1 * np.eye(3)
-        mix = mix + np.linalg.solve(curve, slope)
-    return Judge(models, mix)
+        models = fit(models)
+    return {target: combined((models[2 * i], models[2 * i + 1]), views(checked), checked[target].to_numpy())
+            for i, target in enumerate(targets)}
 
 
 def learn(docs: DataFrame, labels: DataFrame, targets: tuple[str, ...], most: int = 8000) -> dict[str, Judge]:
-    """A judge for each 0/1 column of ``labels``, from at most ``most`` labelled and as many other documents.
+    """A judge for each 0/1 column of ``labels``, from about ``most`` labelled and all unlabelled documents.
 
-    The sample takes the smallest hashed ids of all documents.
+    The labelled ones are those with the smallest hashed ids.
     """
-    rows = docs.select("doc_id", "source", "lang", "text").join(
-        labels.select("doc_id", *targets).dropDuplicates(["doc_id"]), "doc_id", "left")
-    known = F.coalesce(*(F.col(t) for t in targets)).isNotNull()
-
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            texts = batch["text"].to_pylist()
-            yield pa.record_batch(
-                [pa.array([text_features(t) for t in texts], pa.list_(pa.int64())),
-                 pa.array([page_features(*x) for x in zip(batch["source"].to_pylist(), batch["lang"].to_pylist(), texts)],
-                          pa.list_(pa.int64())), *(batch[t] for t in targets)], ["words", "page", *targets])
-
-    ids = docs.select("doc_id").join(labels.select("doc_id", *targets).dropDuplicates(["doc_id"]), "doc_id", "left")
-    chosen = [row.doc_id for part in (known, ~known)
-              for row in ids.where(part & F.col("doc_id").isNotNull()).select("doc_id").distinct()
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).collect()]
-    sample = rows.where(F.col("doc_id").isin(chosen)).select(
-        "text", "source", "lang", *(F.coalesce(t, F.lit(-1)).cast("int").alias(t) for t in targets))
-    found = sample.mapInArrow(features, "words array<long>, page array<long>, " + ", ".join(
-        f"{t} int" for t in targets)).toArrow()
-    words, page = ([np.array(x, np.int64) for x in found[c].to_pylist()] for c in ("words", "page"))
-    return {t: teach(words, page, found[t].to_numpy()) for t in targets}
+            yield pa.record_batch([batch["doc_id"], *feature_columns(batch), *(batch[t] for t in targets)],
+                                  ["doc_id", "words", "page", *targets])
+
+    labels = labels.select("doc_id", *targets).dropDuplicates(["doc_id"])
+    rows = stored(docs.select("doc_id", "source", "lang", "text").join(labels, "doc_id", "left").select(
+        "doc_id", "source", "lang", "text", *(F.coalesce(t, F.lit(-1)).cast("int").alias(t) for t in targets)).mapInArrow(
+        features, "doc_id long, words binary, page binary, " + ", ".join(f"{t} int" for t in targets)), "features")
+    labelled = rows.where(F.greatest(*targets, F.lit(-1)) >= 0)
+    share = min(1.0, most / max(1, labelled.count()))
+    known = labelled.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share).toArrow()
+    known = known.take(pc.sort_indices(known, [("doc_id", "ascending"), ("words", "ascending")]))
+    return teach(known, rows.where(F.least(*targets, F.lit(1)) < 0).drop("doc_id"), targets)
 
 
 def scored(docs: DataFrame, judges: dict[str, Judge]) -> DataFrame:
@@ -179,9 +289,7 @@ def scored(docs: DataFrame, judges: dict[str, Judge]) -> DataFrame:
     """
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            texts = batch["text"].to_pylist()
-            words = [text_features(text) for text in texts]
-            page = [page_features(*x) for x in zip(batch["source"].to_pylist(), batch["lang"].to_pylist(), texts)]
+            words, page = map(Sets.read, feature_columns(batch))
             yield pa.record_batch([batch["doc_id"], *(pa.array(j.probability(words, page)) for j in judges.values())],
                                   ["doc_id", *judges])
 

@@ -195,6 +195,27 @@ def test_languages_and_quality_on_held_out_documents(spark, data_root):
     assert np.mean([(judged[i].quality >= 0.5) == bool(row.quality) for i, row in labels.items()]) > 0.9
 
 
+def test_every_unlabelled_document_teaches(spark):
+    # Made-up pages: each unlabelled one from the good source has a word of its own.
+    schema = "doc_id long, text string, source string, lang string"
+    pages = [(i, f"{'calm' if i % 2 else 'loud'} words", "good" if i % 2 else "bad", "en") for i in range(140)]
+    own = [(i, f"{text} own{i}" if i >= 40 and i % 2 else text, source, lang) for i, text, source, lang in pages]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    judges = cotraining.learn(spark.createDataFrame(own, schema), labels, ("quality",), most=40)
+    words = [(i, f"own{i}", None, None) for i in range(39, 140, 2)]  # the first is in no page
+    found = by_id(cotraining.scored(spark.createDataFrame(words, schema), judges))
+    assert all(found[i].quality > found[39].quality for i in range(41, 140, 2))
+
+
+def test_judges_without_labels_or_documents(spark):
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    docs = spark.createDataFrame([(1, "some words", "web", "en"), (None, None, None, None)],
+                                 "doc_id long, text string, source string, lang string")
+    for some in (docs, docs.limit(0)):
+        judges = cotraining.learn(some, labels, ("quality",))
+        assert cotraining.scored(some, judges).count() == some.count()
+
+
 def test_fingerprints(spark, docs):
     marked = spot_signatures.with_marks(docs.where("doc_id is not null"), "text", "marks")
     marks = {row.doc_id: row.marks for row in marked.select("doc_id", "marks").collect()}
