@@ -2,8 +2,9 @@
 
 Common words stand all over running text but hardly in menus and lists.  Each
 run of them is an anchor, and the two content words after it form a chain.  The
-set of a text's chains is its fingerprint: it changes little when the text is
-edited a little, and the likeness of two sets is their Jaccard index.
+set of a text's chains and words is its fingerprint, by one rule at every
+length: it changes little when the text is edited a little, and the likeness of
+two sets is their Jaccard index.
 
 All of this is DataFrame code: no Python runs on the executors.
 """
@@ -21,8 +22,6 @@ ANCHORS = (
     "der die das und nicht ein eine mit von auf für ist zu den sich des im dem "
     "le la les de et un une en dans pour que qui sur par est pas du au "
     "el los las del y una por con para su al se lo como más o").split()
-#: With fewer chains than this, a text's words join its fingerprint.
-LEAST_CHAINS = 8
 
 
 def marks(text: Column) -> Column:
@@ -39,8 +38,7 @@ def marks(text: Column) -> Column:
 def hashed(found: Column) -> Column:
     """The set of hashes from what ``marks`` found."""
     single = F.filter(F.split(found.words, " +"), lambda w: w != "")
-    parts = F.when(F.size(found.chains) >= LEAST_CHAINS, found.chains).otherwise(F.concat(found.chains, single))
-    return F.array_sort(F.array_distinct(F.transform(parts, lambda part: F.hash(part))))
+    return F.array_sort(F.array_distinct(F.transform(F.concat(found.chains, single), lambda part: F.hash(part))))
 
 
 def with_marks(df: DataFrame, text: str, name: str) -> DataFrame:

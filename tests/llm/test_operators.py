@@ -236,3 +236,9 @@ def test_lower_neighbours(docs):
 
 def test_the_tokenizer_folder_is_given():
     assert os.path.isdir(os.environ["TOKENIZER_DIR"])
+
+
+def test_one_chain_more_or_less_changes_a_fingerprint_little(spark):
+    text = " ".join(f"the {x}ab {x}cd" for x in "klmnprst")
+    docs = spark.createDataFrame([(1, text), (2, text.replace("the tab", "tab"))], "doc_id long, text string")
+    assert spot_signatures.alike(docs).first().likeness > 0.9
