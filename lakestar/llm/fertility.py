@@ -38,13 +38,15 @@ class Band:
     least_evenness: float
 
 
-#: By the ``lang`` column; other and null languages take OTHER_BAND, which only refuses extremes.
+#: By the ``lang`` column.  Texts of other and null languages go by their main script.
 BANDS = {
     "en": Band(1.2, 12, 0.2, 0.797),
     "de": Band(1.2, 12, 0.2, 0.795),
     "fr": Band(1.2, 12, 0.2, 0.787),
     "es": Band(1.2, 12, 0.2, 0.785),
 }
+LATIN_BAND = Band(1.2, 12, 0.2, 0.785)
+#: For scripts of which the vocabulary has few pieces: only refuses extremes.
 OTHER_BAND = Band(0.2, 12, 0.9, 0.6)
 
 
@@ -138,14 +140,20 @@ def with_measures(docs: DataFrame, model: str) -> DataFrame:
     return docs.mapInArrow(run, schema)
 
 
+def mostly_latin(text: Column) -> Column:
+    """Whether at least half of a text's letters are Latin; true without letters."""
+    return F.regexp_count(text, F.lit(r"\p{IsLatin}")) >= F.regexp_count(text, F.lit(r"[\p{L}&&\P{IsLatin}]"))
+
+
 def with_verdict(docs: DataFrame, model: str, bands: dict[str, Band] = BANDS,
-                 other: Band = OTHER_BAND) -> DataFrame:
+                 latin: Band = LATIN_BAND, other: Band = OTHER_BAND) -> DataFrame:
     """``with_measures`` and the verdicts ``base_failed`` and ``kept``.
 
     ``docs`` has ``text`` and ``lang``.  ``base_failed``: fewer than 10 words,
     or more than a fifth of the words in repeated windows of five.  A null or
     empty text has no words and so fails.  ``kept``: the text didn't fail and
-    its measures lie in its language's band.  Each row is judged by itself, so
+    its measures lie in its language's band, or in its main script's if ``lang``
+    is null or has no band.  Each row is judged by itself, so
     repeated rows get the same verdict; an empty table stays empty.
     """
     measured = with_measures(docs, model)
@@ -155,9 +163,10 @@ def with_verdict(docs: DataFrame, model: str, bands: dict[str, Band] = BANDS,
         return (m.chars_per_token.between(band.least_chars_per_token, band.most_chars_per_token)
                 & (m.byte_share <= band.most_byte_share) & (m.evenness >= band.least_evenness))
 
-    fits = F.when(F.col("lang").isNull(), inside(other))
+    fits = F
     for lang, band in bands.items():
         fits = fits.when(F.col("lang") == lang, inside(band))
+    fits = fits.when(mostly_latin(F.coalesce("text", F.lit(""))), inside(latin))
     failed = F.expr("measures.n_words < 10 or 100 * measures.n_repeat_words > 20 * measures.n_words")
     return measured.withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & fits.otherwise(inside(other)))

@@ -14,6 +14,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakestar.llm import (compression_language, cotraining, fertility, harmonic_packing, keyed_shards,
@@ -166,7 +167,10 @@ def test_base_measures_equal_plain_counts(docs):
         if len(words) < 4000:
             assert measures.n_repeat_words == len(repeated)
         assert not (found[i].kept and found[i].base_failed)
-    assert by_id(fertility.keep_good(docs, vocabulary("piece_bpe_32k.model")))[5].measures == "clash"
+    plain = ("Before the harvest our neighbours repaired both wooden bridges, because heavy carts must cross the river "
+             "twice each morning and nobody wants wet grain. Later they painted every railing green.")
+    good = docs.limit(1).select("doc_id", F.lit(plain).alias("text"), *docs.columns[2:4], "n_chars", F.lit("clash").alias("measures"), "row")
+    assert fertility.keep_good(good, vocabulary("piece_bpe_32k.model")).first().measures == "clash"
 
 
 def test_patterns_and_secrets():
@@ -242,3 +246,14 @@ def test_one_chain_more_or_less_changes_a_fingerprint_little(spark):
     text = " ".join(f"the {x}ab {x}cd" for x in "klmnprst")
     docs = spark.createDataFrame([(1, text), (2, text.replace("the tab", "tab"))], "doc_id long, text string")
     assert spot_signatures.alike(docs).first().likeness > 0.9
+
+
+def test_texts_without_a_known_language_are_judged_by_their_script(spark):
+    chosen = random.Random(3)
+    dull = " ".join(chosen.choices(WORDS, k=300))
+    cyrillic = " ".join("".join(chosen.choices("абвгдежзиклмнопрстуя", k=6)) for _ in range(100))
+    rows = [(1, dull, "en"), (2, dull, None), (3, dull, "xx"), (4, cyrillic, None)]
+    found = by_id(fertility.with_verdict(spark.createDataFrame(rows, "doc_id long, text string, lang string"),
+                                         vocabulary("piece_bpe_32k.model")))
+    assert not any(row.base_failed for row in found.values()) and found[1].measures.evenness > 0.6
+    assert [found[i].kept for i in range(1, 5)] == [False, False, False, True]
