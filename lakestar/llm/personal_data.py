@@ -45,6 +45,16 @@ LABELLED_LINES = (
     "My password is {{blue42horse}} since May",
     "Authorization: Bearer {{eyJ0eXAiOiJKV1QiLCJhbGciOi1}}",
     "key = {{5e884898da28047151d0e56f8dc62927}}",
+    "password = {{correcthorse}}",
+    "password = {{bluewhale}} for the old machine",
+    "the note says password: {{opensesame}} and nothing else",
+    'secret = "{{Swordfish}}" in the settings',
+    "token = {{abcdefghijkl}}",
+    "The password is wrong, so the key is of no use.",
+    "It is a secret: nobody in town knows the way.",
+    "The token is small and the password was long forgotten.",
+    "The answer = the question, and the key to it is patience.",
+    "He said: wait here. The name is \"Summer\" and the colour = green.",
     "Commit 3f2a9c1 fixed the parser in 2 files.",
     "Version 2.0 of the licence, released in 2004.",
     "Licensed under CC BY-NC 4.0.",
@@ -82,6 +92,23 @@ def shape(word: str) -> str:
     return f"mixed{min(len(word), 32) // 8}" if word.isalnum() else word
 
 
+class WordCodes(dict):
+    """Maps words to the numbers of their shapes; starts anew at ``limit`` words."""
+
+    def __init__(self, shapes: dict[str, int], limit: int = 200_000) -> None:
+        super().__init__()
+        self.shapes, self.limit = shapes, limit
+
+    def __missing__(self, word: str) -> int:
+        if len(self) >= self.limit:
+            self.clear()
+        found = self[word] = self.shapes.get(shape(word), 1)
+        return found
+
+    def __reduce__(self) -> tuple:
+        return WordCodes, (self.shapes, self.limit)
+
+
 class ShapeField:
     """The trained field: ``emit`` by place, shape and label, ``move`` by two labels."""
 
@@ -101,10 +128,11 @@ class ShapeField:
             self.shapes.setdefault(shape(word), len(self.shapes))
         self.emit = np.zeros((len(AROUND), len(self.shapes), self.LABELS))
         self.move = np.zeros((self.LABELS, self.LABELS))
+        self.known = WordCodes(self.shapes)
         self._train([self.codes(words) for words in texts], labels, rounds, penalty)
 
     def codes(self, words: list[str]) -> np.ndarray:
-        return np.array([self.shapes.get(shape(w), 1) for w in words], np.int64)
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 
     def _around(self, codes: np.ndarray) -> np.ndarray:
         """Shape codes at each place around each word; 0 beyond the line."""
@@ -140,19 +168,47 @@ class ShapeField:
                 square += 0.01 * (slope**2 - square)
                 weights += 0.1 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
 
-    def decode(self, lines: list[np.ndarray], most_words: int = 200_000) -> list[np.ndarray]:
-        """The best labels of each line (Viterbi), many lines of like length at a time."""
+    def decode(self, lines: list[np.ndarray]) -> list[np.ndarray]:
+        """The best labels of each line.
+
+        A word whose own score for "outside" outweighs all that its neighbours'
+        labels can add is outside on every best path.  So lines fall apart at
+        such words, and only the stretches between them are searched.
+        """
+        gap = np.zeros(-AROUND[0], np.int64)
+        codes = np.concatenate([part for line in lines for part in (gap, line)] + [gap])
+        sizes = np.array([len(line) for line in lines], np.int64)
+        starts = np.cumsum(sizes + len(gap)) - sizes
+        inside = np.zeros(len(codes) + 1, np.int64)
+        np.add.at(inside, starts, 1)
+        np.add.at(inside, starts + sizes, -1)
+        inside = np.cumsum(inside)[:-1] > 0
+        scores = np.zeros((len(codes), self.LABELS))
+        for place, emit in zip(AROUND, self.emit):
+            scores += emit[np.roll(codes, -place)]
+        most = max(0, *(self.move[:, 1] - self.move[:, 0])) + max(0, *(self.move[1] - self.move[0]))
+        unsure = inside & (scores[:, 0] - scores[:, 1] <= most)
+        near = unsure.copy()
+        near[1:] |= unsure[:-1]
+        near[:-1] |= unsure[1:]
+        edges = np.flatnonzero(np.diff(np.pad((near & inside).astype(np.int8), 1))).reshape(-1, 2)
+        labels = np.zeros(len(codes), np.int64)
+        for (a, b), best in zip(edges.tolist(), self._search([scores[a:b] for a, b in edges.tolist()])):
+            labels[a:b] = best
+        return [labels[a:a + n] for a, n in zip(starts.tolist(), sizes.tolist())]
+
+    def _search(self, lines: list[np.ndarray], most_words: int = 200_000) -> list[np.ndarray]:
+        """The best labels by the words' scores (Viterbi), many lines of like length at a time."""
         found: list[np.ndarray] = [np.empty(0, np.int64)] * len(lines)
         order = sorted(range(len(lines)), key=lambda i: len(lines[i]))
         while order:
             longest = max(1, len(lines[order[-1]]))
             group = order[-max(1, most_words // longest):]
             del order[-len(group):]
-            codes = np.zeros((len(group), longest), np.int64)
+            scores = np.zeros((len(group), longest, self.LABELS))
             for row, i in enumerate(group):
-                codes[row, :len(lines[i])] = lines[i]
+                scores[row, :len(lines[i])] = lines[i]
             inside = np.arange(longest) < np.array([len(lines[i]) for i in group])[:, None]
-            scores = self._scores(self._around(codes)) * inside[..., None]
             came = np.zeros((longest, len(group), self.LABELS), np.int8)
             stay = np.arange(self.LABELS)
             best = scores[:, 0]
@@ -202,19 +258,19 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def secret_spans(texts: list[str], field: ShapeField) -> list[list[Span]]:
-    """Secrets of each text.  Only lines with a digit can hold one."""
+    """Secrets of each text, which is read line by line."""
     places, lines = [], []
     for number, text in enumerate(texts):
-        if DIGIT.search(text):
-            start = 0
-            for line in text.split("\n"):
-                if DIGIT.search(line):
-                    words = list(WORD.finditer(line))
-                    places.append((number, start, words))
-                    lines.append(field.codes([m[0] for m in words]))
-                start += len(line) + 1
+        start = 0
+        for line in text.split("\n"):
+            places.append((number, start, line))
+            lines.append(field.codes(WORD.findall(line)))
+            start += len(line) + 1
     found: list[list[Span]] = [[] for _ in texts]
-    for (number, start, words), labels in zip(places, field.decode(lines)):
+    for (number, start, line), labels in zip(places, field.decode(lines)):
+        if not labels.any():
+            continue
+        words = list(WORD.finditer(line))
         edges = np.flatnonzero(np.diff(np.pad(labels, 1)))
         found[number] += [(start + words[a].start(), start + words[b - 1].end(), "secret")
                           for a, b in edges.reshape(-1, 2).tolist()]

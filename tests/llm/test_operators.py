@@ -257,3 +257,18 @@ def test_texts_without_a_known_language_are_judged_by_their_script(spark):
                                          vocabulary("piece_bpe_32k.model")))
     assert not any(row.base_failed for row in found.values()) and found[1].measures.evenness > 0.6
     assert [found[i].kept for i in range(1, 5)] == [False, False, False, True]
+
+
+def test_secrets_of_letters_only():
+    # Made-up passwords.
+    texts = ["some words\npassword = winterapple\nmore words", "The password is wrong and nobody knows the secret."]
+    (_, secrets), (_, none) = personal_data.all_spans(texts, personal_data.ShapeField())
+    assert [texts[0][a:b] for a, b, _ in secrets] == ["winterapple"] and not none
+
+
+def test_stretches_are_labelled_like_whole_lines():
+    field, chosen = personal_data.ShapeField(), random.Random(4)
+    words = "password token key = : \" ' is the Of 12 a1b2c3d4e5 winterapple . , LOUD".split()
+    lines = [field.codes(chosen.choices(words, k=chosen.randint(0, 30))) for _ in range(500)]
+    whole = field._search([field._scores(field._around(line[None]))[0] for line in lines])
+    assert all((a == b).all() for a, b in zip(field.decode(lines), whole, strict=True))
