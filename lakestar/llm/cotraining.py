@@ -53,8 +53,7 @@ def text_features(text: str | None) -> np.ndarray:
     size = max(1, len(data))
     shares = ((size - len(data.translate(None, MARKS))) / size,
               (size - len(data.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))) / size,
-              1 - len(found) / max(1, len(words)) if len(words) < 200 else
-              1 - len(set(words[:-1:2])) / len(words[:-1:2]))
+              1 - len(found) / max(1, len(words)))
     return np.unique(np.r_[found, [named(i, int(8 * share**0.5)) for i, share in enumerate(shares)]])
 
 

@@ -199,6 +199,12 @@ def test_languages_and_quality_on_held_out_documents(spark, data_root):
     assert np.mean([(judged[i].quality >= 0.5) == bool(row.quality) for i, row in labels.items()]) > 0.9
 
 
+def test_repeated_words_count_alike_at_every_length():
+    for count in (50, 500):
+        twice = " ".join(f"word{i} word{i}" for i in range(count))
+        assert cotraining.named(2, int(8 * 0.5**0.5)) in cotraining.text_features(twice)
+
+
 def test_every_unlabelled_document_teaches(spark):
     # Made-up pages: each unlabelled one from the good source has a word of its own.
     schema = "doc_id long, text string, source string, lang string"
