@@ -18,13 +18,12 @@ has a row, its proof and the root can check the row without the dataset.
 
 from __future__ import annotations
 
-import string
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestar.llm.storage import documents, stored
+from lakestar.llm.storage import stored
 
 FANOUT = 8
 _ROW_BITS = 33  # monotonically_increasing_id: the partition is above these bits
@@ -136,21 +135,13 @@ def folded(digest: Column, path: Column) -> Column:
     return F.aggregate(path, digest, lambda inner, step: F.sha2(F.concat(step["before"], inner, step["after"]), 256))
 
 
-def proved_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in the manifest, and whether its proof holds for a copy.
+def proof_digest(path: Column) -> Column:
+    """One digest for a whole proof: SHA-256 of its siblings from the leaf to the root."""
+    siblings = F.flatten(F.transform(path, lambda step: F.array(step["before"], step["after"])))
+    return F.sha2(F.array_join(siblings, ""), 256)
 
-    The copies of documents whose id has a CRC-32 divisible by 3 have A-Z turned
-    into a-z; the proof must fail for those that this changes.
-    """
+
+def document_digest(text: Column | None = None) -> Column:
+    """The leaf of a row of ``documents``, or what it would be with another ``text``."""
     columns = {name: F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")}
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
-    rows = documents(spark, data_dir).select(
-        "doc_id", "lang", row_digest(columns).alias("digest"),
-        F.when(altered, row_digest(columns | {"text": lowered})).alias("copy"))
-    siblings = F.flatten(F.transform("path", lambda step: F.array(step["before"], step["after"])))
-    return manifest(rows, "lang", "doc_id").select(
-        "row.doc_id", F.col("row.digest").alias("leaf"), "subroot", "root",
-        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
-        folded(F.coalesce("row.copy", "row.digest"), F.col("path")).alias("folded_root")).withColumn(
-        "verified", F.col("folded_root") == F.col("root"))
+    return row_digest(columns if text is None else columns | {"text": text})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import string
 import zlib
 
 from pyspark.sql import functions as F
@@ -65,14 +66,18 @@ def made_up_rows(count: int) -> list[dict]:
     return [*rows, {"doc_id": 2000, "source": "x", "lang": "alone", "n_chars": 1, "text": "One of its kind"}]
 
 
-def test_every_proof_equals_the_one_of_a_tree_built_in_python(spark, tmp_path):
+def test_every_proof_equals_the_one_of_a_tree_built_in_python(spark):
     schema = "doc_id long, source string, lang string, n_chars long, text string"
     for count in (700, 0):
         rows = made_up_rows(count)
-        folder = str(tmp_path / str(count))
-        spark.createDataFrame([tuple(r[c] for c in COLUMNS) for r in rows], schema).repartition(5).write.parquet(
-            f"{folder}/documents.parquet")
-        found = {r[0]: tuple(r)[1:] for r in manifest.proved_documents(spark, folder).collect()}
+        docs = spark.createDataFrame([tuple(r[c] for c in COLUMNS) for r in rows], schema).repartition(5)
+        changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, F.translate(
+            "text", string.ascii_uppercase, string.ascii_lowercase)).otherwise(F.col("text"))
+        docs = docs.withColumns({"digest": manifest.document_digest(), "copy": manifest.document_digest(changed)})
+        back = manifest.folded(F.col("row.copy"), F.col("path"))
+        proved = manifest.manifest(docs, "lang", "doc_id").select(
+            "row.doc_id", "row.digest", "subroot", "root", manifest.proof_digest(F.col("path")), back, back == F.col("root"))
+        found = {row[0]: tuple(row)[1:] for row in proved.collect()}
         assert found == expected(rows)
     assert not all(r[-1] for r in expected(made_up_rows(700)).values())
 
