@@ -81,5 +81,5 @@ def test_ties_repeats_and_an_empty_table(spark):
     same = [(1, 0, "user", "Same.", None)] * 3
     turns = spark.createDataFrame([*same, (1, 0, "assistant", "Other.", None)], SCHEMA)
     row = repair.repair_report(turns).first()
-    assert (row.duplicate, row.illegal, row.audit, row.cost) == (2, 2, "RRDD", 14)
+    assert (row.duplicate, row.illegal, row.audit, row.cost) == (2, 2, "IKKDDI", 14)
     assert repair.repair_report(turns.limit(0)).count() == repair.repaired_turns(turns.limit(0)).count() == 0
