@@ -11,10 +11,11 @@ estimate is concentrated as if the places were drawn independently.
 Texts whose sketches agree in a whole band are compared by their full sets:
 
 * Texts with equal sets are one node.
-* First, each node is compared with one other: the most central node of the
-  buckets it is in.  This joins groups of copies with a comparison for each row.
-* Then nodes of different groups that meet in a bucket are compared, but never
-  two nodes of the bucket's largest group.
+* First, the nodes of a bucket are only compared with its most central one.
+  This joins groups of copies with few comparisons for each row.
+* These comparisons also bound what two other nodes of the bucket can share.
+  Nodes of different groups are compared where the bound allows a link, but
+  never two nodes of the bucket's largest group.
 
 At the default bands, about 3 in a million linked pairs share no bucket.
 """
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakestar.llm.components import components
@@ -93,37 +94,72 @@ def with_sketches(docs: DataFrame, width: int, rows: int, bands: int) -> DataFra
         sketched, f"doc_id {kind}, size long, digest binary, bands array<long>, ngrams array<long>")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs ``a``, ``b`` whose full sets are alike."""
+def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` with the sizes and n-grams of both and the ``overlap`` of their full sets."""
     for side in "ab":
         pairs = pairs.join(sets.select(*(F.col(c).alias(f"{c}_{side}") for c in ("size", "ngrams")), F.col("node").alias(side)), side)
-    pairs = pairs.withColumn("overlap", F.size(F.array_intersect("ngrams_a", "ngrams_b")))
-    return pairs.where(f"100 * overlap >= {percent} * (size_a + size_b - overlap)").select("a", "b")
+    return pairs.withColumn("overlap", F.size(F.array_intersect("ngrams_a", "ngrams_b")))
 
 
-def central_pairs(entries: DataFrame) -> DataFrame:
-    """Each node ``a`` with ``b``, the central node of most of its buckets.
+def alike(percent: int) -> str:
+    return f"{100 + percent} * overlap >= {percent} * (size_a + size_b)"
 
-    The central node of a bucket is the one that meets most others in all its buckets.
-    """
+
+def with_centres(entries: DataFrame) -> DataFrame:
+    """``entries`` with the ``centre`` of their bucket: the node that meets most others in all its buckets."""
     met = entries.groupBy("node").agg(F.sum("nodes").alias("met"))
     centres = entries.join(met, "node").groupBy("band").agg(F.max(F.struct("met", "node"))["node"].alias("centre"))
-    shared = entries.join(centres, "band").where("node <> centre").groupBy("node", "centre").count()
-    return shared.groupBy("node").agg(F.max(F.struct("count", "centre"))["centre"].alias("b")).withColumnRenamed("node", "a")
+    return entries.join(centres, "band")
 
 
-def pairs_across(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes in different groups (``component``) that share a bucket and whose sizes allow a link."""
-    largest = entries.groupBy("band", "component").count().groupBy("band").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("groups"))
-    entries = entries.join(largest.where("groups > 1").drop("groups"), "band")
-    a, b = (entries.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "component", "largest"))) for side in "ab")
-    met = a.where("component_a <> largest_a").join(b, "band").where(
+def pairs_across(entries: DataFrame, key: str, percent: int) -> DataFrame:
+    """Pairs of nodes in different groups (``component``) that meet at a ``key`` and may be linked.
+
+    Of a node, ``overlap`` is common with a centre of ``centre_size``, the same
+    for all nodes of the key, and ``left`` more n-grams may be common with others.
+    """
+    groups = entries.groupBy(key, "component").agg(
+        F.count("*").alias("n"), F.min("size").alias("least"), F.max("overlap").alias("most"))
+    largest = groups.groupBy(key).agg(F.max(F.struct("n", "component"))["component"].alias("largest"),
+                                      F.min("least").alias("least"), F.max("most").alias("most"), F.count("*").alias("groups"))
+    entries = entries.join(largest.where("groups > 1").drop("groups"), key).where(
+        f"{100 + percent} * (overlap + most - centre_size + left) >= {percent} * (size + least)")
+    columns = ("node", "size", "overlap", "left", "component", "largest")
+    a, b = (entries.select(key, *(F.col(c).alias(f"{c}_{side}") for c in columns), *["centre_size"] * (side == "a")) for side in "ab")
+    met = a.where("component_a <> largest_a").join(b, key).where(
         f"(component_b = largest_b or component_a < component_b) and "
+        f"{100 + percent} * (overlap_a + overlap_b - centre_size + least(left_a, left_b)) >= {percent} * (size_a + size_b) and "
         f"100 * least(size_a, size_b) >= {percent} * greatest(size_a, size_b)")
     return met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
+def further_pairs(entries: DataFrame, near: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of different groups that share a bucket and may be linked.
+
+    Both nodes have been compared with the bucket's centre (``near``).  If they
+    differ from it at different n-grams, these comparisons tell what they share.
+    Any more they share are common differences.  So a pair either is close
+    enough to the centre already, or it meets at the rarest common difference,
+    where both must have enough of theirs left, from rare to frequent.  Copies
+    of one text with edits of their own do neither.
+    """
+    near = near.join(groups, near.a == groups.node, "left").select(
+        F.col("a").alias("node"), F.col("b").alias("centre"), F.col("size_a").alias("size"), F.col("size_b").alias("centre_size"),
+        F.col("overlap").cast("long").alias("overlap"), F.coalesce("component", "a").alias("component"))
+    close = entries.select("band", "node", "centre").join(near, ["node", "centre"]).withColumn("left", F.lit(0).cast("long"))
+
+    mixed = near.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    arrays = compared(near.join(mixed.select("centre"), "centre").withColumnsRenamed({"node": "a", "centre": "b"}).drop("size", "overlap"), sets)
+    differences = F.array_union(F.array_except("ngrams_a", "ngrams_b"), F.array_except("ngrams_b", "ngrams_a"))
+    apart = stored(arrays.select(
+        F.col("a").alias("node"), F.col("size_a").alias("size"), F.col("overlap").cast("long").alias("overlap"), "centre_size", "component",
+        F.col("b").alias("centre"), F.explode(differences).alias("ngram")).withColumn("place", F.xxhash64("centre", "ngram")), "differences")
+    common = apart.groupBy("place").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    order = Window.partitionBy("node", "centre").orderBy(F.desc("n"), "place")
+    apart = apart.join(common.where("low < high").select("place", "n"), "place").withColumn("left", F.row_number().over(order).cast("long"))
+    return pairs_across(close, "band", percent).unionByName(pairs_across(apart, "place", percent)).distinct()
+
+
 def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT, rows: int = ROWS,
                     bands: int = BANDS) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs``.
@@ -141,13 +177,15 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT,
 
     entries = nodes.select("node", "size", F.explode("bands").alias("band"))
     crowded = entries.groupBy("band").agg(F.count("*").alias("nodes")).where("nodes > 1")
-    entries = stored(entries.join(crowded, "band"), "buckets")
+    entries = stored(with_centres(stored(entries.join(crowded, "band"), "buckets")), "buckets")
     sets = stored(nodes.join(entries.select("node").distinct(), "node", "left_semi").select("node", "size", "ngrams"), "ngram-sets")
 
-    links = stored(confirmed(central_pairs(entries), sets, percent), "links")
+    central = entries.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
+    near = stored(compared(central, sets).drop("ngrams_a", "ngrams_b"), "near-centres")
+    links = near.where(alike(percent)).select("a", "b")
     groups = components(links)
-    placed = entries.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    further = stored(confirmed(pairs_across(placed, percent), sets, percent), "links")
+    pairs = further_pairs(entries, near, groups, sets, percent)
+    further = stored(compared(pairs, sets).where(alike(percent)).select("a", "b"), "links")
     if not further.isEmpty():
         groups = components(links.unionByName(further))
 
