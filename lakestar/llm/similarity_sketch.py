@@ -77,21 +77,32 @@ def band_keys(found: np.ndarray, rows: int = ROWS) -> np.ndarray:
 
 
 def with_sketches(docs: DataFrame, width: int, rows: int, bands: int) -> DataFrame:
-    """``doc_id``, ``size``, ``digest``, ``bands`` and ``ngrams`` of each text; the last three are null without words."""
+    """``doc_id``, ``text_id``, ``size``, ``digest`` and ``bands`` of each text; the last two are null without words."""
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, most_bytes=4 << 20):
             sets = [ngram_set(text, width) for text in batch["text"].to_pylist()]
             keys = band_keys(sketches(sets, rows * bands), rows)
             yield pa.record_batch([
-                batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
+                batch["doc_id"], batch["text_id"], pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-                pa.array([k if len(s) else None for k, s in zip(keys, sets)], pa.list_(pa.int64())),
-                pa.array([s.view(np.int64) if len(s) else None for s in sets], pa.list_(pa.int64()))],
-                ["doc_id", "size", "digest", "bands", "ngrams"])
+                pa.array([k if len(s) else None for k, s in zip(keys, sets)], pa.list_(pa.int64()))],
+                ["doc_id", "text_id", "size", "digest", "bands"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        sketched, f"doc_id {kind}, size long, digest binary, bands array<long>, ngrams array<long>")
+    return docs.select("doc_id", F.md5("text").alias("text_id"), "text").mapInArrow(
+        sketched, f"doc_id {kind}, text_id string, size long, digest binary, bands array<long>")
+
+
+def full_sets(docs: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    """``node``, ``size`` and ``ngrams`` of the texts that ``nodes`` (``node``, ``text_id``) names."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = [ngram_set(text, width).view(np.int64) for text in batch["text"].to_pylist()]
+            yield pa.record_batch([batch["node"], pa.array([len(s) for s in sets], pa.int64()),
+                                   pa.array(sets, pa.list_(pa.int64()))], ["node", "size", "ngrams"])
+
+    texts = docs.select(F.md5("text").alias("text_id"), "text").join(nodes, "text_id").dropDuplicates(["node"])
+    return texts.select("node", "text").mapInArrow(read, "node long, size long, ngrams array<long>")
 
 
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -178,7 +189,8 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT,
     entries = nodes.select("node", "size", F.explode("bands").alias("band"))
     crowded = entries.groupBy("band").agg(F.count("*").alias("nodes")).where("nodes > 1")
     entries = stored(with_centres(stored(entries.join(crowded, "band"), "buckets")), "buckets")
-    sets = stored(nodes.join(entries.select("node").distinct(), "node", "left_semi").select("node", "size", "ngrams"), "ngram-sets")
+    partners = nodes.select("node", "text_id").join(entries.select("node").distinct(), "node")
+    sets = stored(full_sets(docs, partners, width), "ngram-sets")
 
     central = entries.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
     near = stored(compared(central, sets).drop("ngrams_a", "ngrams_b"), "near-centres")
