@@ -23,6 +23,7 @@ from lakestar.operators.members import (batch_members, match_members, member_loo
                                         new_members)
 from lakestar.operators.relational import filter_equals
 from lakestar.plans import audit, insights, profiling, reports
+from lakestar.plans.corrections import repair_lines, withdraw_file
 from lakestar.plans.incremental import ensure_first_load, update_star
 from lakestar.plans.landing import (bronze_with_increments, files_to_apply, land_increments,
                                     landed_records, manifest_check)
@@ -412,11 +413,29 @@ def star_replay_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     if applied:
         last = applied[-1]
         records = landed_records(wh, [last["file_id"]])
-        silver = build_silver(spark, records, wh.batch_silver_path("replay"))
-        load_batch(wh, silver, {**last, "replay": True})
+        load_batch(wh, build_silver(spark, records, wh.batch_silver_path("replay")), last)
     return star_fact_rows(wh)
 
 
+def withdraw_increment_file(spark: SparkSession, data_dir: str, file_name: str | None = None) -> DataFrame:
+    """The star without one landed file, by default the first, after it was loaded with all others."""
+    wh = up_to_date(spark, data_dir, "withdrawal")
+    files = files_to_apply(read_table(spark, data_dir, "landed_files"))
+    if files:
+        withdraw_file(wh, file_name or files[0]["file_name"])
+        build_silver(spark, bronze_with_increments(wh, bronze(spark, data_dir)), wh.silver_path)
+    return star_fact_rows(wh)
+
+
+def reload_repaired_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star after quarantined lines with grouped digits were repaired and loaded."""
+    wh = up_to_date(spark, data_dir, "repair")
+    repair_lines(wh)
+    build_silver(spark, bronze_with_increments(wh, bronze(spark, data_dir)), wh.silver_path)
+    fact = CAR_SALES.fact
+    return star_fact_rows(wh).select(*fact.natural_keys, *fact.columns[:-len(fact.keys)])
+
+
 def landing_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed increment files in application order with the lines each
     brought into bronze and into quarantine."""
@@ -472,13 +491,11 @@ def concurrent_dimension_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop an incremental load after the dimensions of the last file are
-    published and before its fact, then start it again."""
+    """Stop the load of the increments after their dimensions are published and
+    before the fact, then start it again."""
     wh = warehouse(spark, data_dir, "restart")
-    files = files_to_apply(read_table(spark, data_dir, "landed_files"))
-    stop_at = files[-1]["batch_no"] if files else None
     try:
-        up_to_date(spark, data_dir, "restart", atomic=False, stop_in_batch=stop_at)
+        up_to_date(spark, data_dir, "restart", atomic=False, stop_after_dims=True)
     except LoadStopped:
         pass
     up_to_date(spark, data_dir, "restart", atomic=False)

@@ -32,18 +32,21 @@ def next_key(dim: DataFrame, surrogate_key: str) -> int:
 
 
 def surrogate_keys(members: DataFrame, natural_key: str, surrogate_key: str,
-                   start: int, partitions: int | None = None) -> DataFrame:
+                   start: int, partitions: int | None = None,
+                   after: tuple[str, ...] = ()) -> DataFrame:
     """Give each row of ``members`` (unique on ``natural_key``) a dense key from ``start``.
 
+    Keys ascend by the columns ``after``, if any, and then by natural key.
+
     The result does not depend on how ``members`` is partitioned, so reruns and
     other engines agree on every key.
     """
-    order = F.col(natural_key).asc_nulls_first()
+    order = [*map(F.col, after), F.col(natural_key).asc_nulls_first()]
     spark = members.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    numbered = (members.repartitionByRange(n, order)
-                .sortWithinPartitions(order)
+    numbered = (members.repartitionByRange(n, *order)
+                .sortWithinPartitions(*order)
                 .withColumn("_rid", F.monotonically_increasing_id()))
     numbered = numbered.checkpoint(eager=True)
     numbered = numbered.select(

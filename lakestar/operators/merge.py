@@ -26,12 +26,6 @@ def assert_unique(df: DataFrame, columns: list[str], what: str) -> None:
         raise DuplicateKeyError(f"{what}: repeated {', '.join(columns)}")
 
 
-def assert_not_null(df: DataFrame, columns: list[str], what: str) -> None:
-    cond = " OR ".join(f"`{c}` IS NULL" for c in columns)
-    if df.where(cond).limit(1).count():
-        raise DuplicateKeyError(f"{what}: NULL in {', '.join(columns)}")
-
-
 def scd1_upsert(target: DataFrame, changes: DataFrame, surrogate_key: str) -> DataFrame:
     """Type-1 merge on the surrogate key: a matching stored row is replaced by
     its change (every column), a new key is inserted, other rows stay."""

@@ -1,11 +1,13 @@
 """Type-1 dimension loads, one algorithm for every declared dimension.
 
-For a batch of silver rows and the stored dimension:
+For the members of one or more batches and the stored dimension:
 
-1. the batch's members, one row per natural key with one value per attribute;
+1. one row per natural key, with the attributes of the last batch that holds it;
 2. a NULL-safe left join to the stored dimension, taking its key and attributes;
 3. existing members keep their stored key and take the batch's attributes;
-4. new members get dense keys after the stored maximum, in natural-key order;
+4. new members get dense keys after the stored maximum, ordered by the first
+   batch that holds them and then by natural key, as if the batches had been
+   loaded one by one;
 5. new members and existing members whose attributes changed form the change
    set, merged into the stored table on the surrogate key.
 
@@ -25,8 +27,8 @@ from pyspark.sql import functions as F
 
 from lakestar.model import Dimension
 from lakestar.operators.keys import next_key, surrogate_keys
-from lakestar.operators.members import (ON_CONFLICT_GREATEST, batch_members, existing_members,
-                                        match_members, new_members, union_members)
+from lakestar.operators.members import (existing_members, latest, match_members, new_members,
+                                        union_members)
 from lakestar.operators.merge import DuplicateKeyError, assert_unique, scd1_upsert
 
 
@@ -89,10 +91,11 @@ def check_change_set(changes: DataFrame, dim: Dimension, first_new_key: int, add
         raise DuplicateKeyError(f"{dim.name}: new keys repeat or leave gaps after the stored maximum")
 
 
-def update_dimension(stored: DataFrame, stats: dict, silver: DataFrame, dim: Dimension,
-                     on_conflict: str = ON_CONFLICT_GREATEST) -> DimensionUpdate:
-    """Plan the dimension after one batch, with the counts a load records.
+def update_dimension(stored: DataFrame, stats: dict, by_batch: DataFrame,
+                     dim: Dimension) -> DimensionUpdate:
+    """Plan the dimension after some batches, with the counts a load records.
 
+    ``by_batch`` has one row per natural key and ``batch_no`` with the attributes.
     ``stats`` holds the stored table's recorded ``rows`` and ``max_key``; without
     ``max_key`` the maximum is read from the table.
     """
@@ -103,13 +106,14 @@ def update_dimension(stored: DataFrame, stats: dict, silver: DataFrame, dim: Dim
         assert_unique(stored, [dim.surrogate_key], dim.name)
     max_key = stats.get("max_key")
     start = int(max_key) + 1 if max_key is not None else next_key(stored, dim.surrogate_key)
-    members = batch_members(silver, dim, on_conflict)
+    members = latest(by_batch, [dim.natural_key], dim.attribute_names)
     stored_side = stored.select(dim.natural_key, dim.surrogate_key,
                                 *[F.col(a).alias(f"_stored_{a}") for a in dim.attribute_names])
     take = tuple(f"_stored_{a}" for a in dim.attribute_names)
     matched = match_members(members, stored_side, dim.natural_key, dim.surrogate_key, take)
     matched = matched.persist(StorageLevel.MEMORY_AND_DISK)
-    fresh = new_members(matched, dim.surrogate_key).select(dim.natural_key, *dim.attribute_names)
+    fresh = new_members(matched, dim.surrogate_key).select(dim.natural_key, *dim.attribute_names,
+                                                           "first_batch")
     existing = existing_members(matched, dim.surrogate_key)
     changed = existing.where(_attributes_differ(dim)).select(*dim.columns)
     counts = matched.agg(
@@ -122,16 +126,9 @@ def update_dimension(stored: DataFrame, stats: dict, silver: DataFrame, dim: Dim
         return DimensionUpdate(None, 0, 0, rows, start - 1)
     parts = [changed]
     if added:
-        parts.append(surrogate_keys(fresh, dim.natural_key, dim.surrogate_key,
-                                    start).select(*dim.columns))
+        parts.append(surrogate_keys(fresh, dim.natural_key, dim.surrogate_key, start,
+                                    after=("first_batch",)).select(*dim.columns))
     changes = parts[0] if len(parts) == 1 else union_members(*parts)
     check_change_set(changes, dim, start, added)
     table = scd1_upsert(stored, changes, dim.surrogate_key)
     return DimensionUpdate(table, added, n_changed, rows + added, start - 1 + added, matched)
-
-
-def upsert_dimension(stored: DataFrame, silver: DataFrame, dim: Dimension,
-                     on_conflict: str = ON_CONFLICT_GREATEST) -> DataFrame:
-    """The dimension after the batch (the stored table when nothing changed)."""
-    update = update_dimension(stored, {"rows": stored.count()}, silver, dim, on_conflict)
-    return update.table if update.table is not None else stored.select(*dim.columns)

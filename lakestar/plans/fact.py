@@ -21,9 +21,9 @@ class UnresolvedKeyError(ValueError):
     """A sale's natural key has no member in its stored dimension."""
 
 
-def combine_grains(silver: DataFrame, fact: Fact) -> DataFrame:
-    """One row per grain of natural keys with summed measures and the ratio."""
-    combined = silver.groupBy(*fact.natural_keys).agg(
+def combine_grains(rows: DataFrame, fact: Fact, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per grain of natural keys (and ``by``) with summed measures and the ratio."""
+    combined = rows.groupBy(*fact.natural_keys, *by).agg(
         *[F.sum(m).alias(m) for m in fact.measures])
     if fact.ratio:
         name, num, den = fact.ratio
@@ -42,10 +42,11 @@ def resolve_keys(rows: DataFrame, dims: dict[str, DataFrame], fact: Fact) -> Dat
     return rows
 
 
-def batch_fact_rows(silver: DataFrame, dims: dict[str, DataFrame], fact: Fact) -> DataFrame:
+def batch_fact_rows(silver: DataFrame, dims: dict[str, DataFrame], fact: Fact,
+                    by: tuple[str, ...] = ()) -> DataFrame:
     """Natural keys, surrogate keys and combined measures of a batch's grains."""
-    resolved = resolve_keys(combine_grains(silver, fact), dims, fact)
-    return resolved.select(*fact.natural_keys, *fact.keys, *fact.columns[:-len(fact.keys)])
+    resolved = resolve_keys(combine_grains(silver, fact, by), dims, fact)
+    return resolved.select(*fact.natural_keys, *fact.keys, *fact.columns[:-len(fact.keys)], *by)
 
 
 def check_resolved(rows: DataFrame, fact: Fact) -> int:

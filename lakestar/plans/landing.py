@@ -10,7 +10,8 @@ Landing writes all pending files in one job, partitioned by ``file_id`` below
 its own folder), writes their malformed lines to the quarantine folder, and then
 records each landed name in a ledger of marker files.  Bronze is the initial
 extract, read in place, plus the landed files of the ledger: a rerun, a restart
-or a redelivered copy adds nothing.
+or a redelivered copy adds nothing.  Files that were withdrawn from the star stay
+in the ledger, so they never land again, but no read returns their lines.
 """
 
 from __future__ import annotations
@@ -22,12 +23,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakestar.model import BRONZE_COLUMNS, BRONZE_NAMES
+from lakestar.model import BRONZE_COLUMNS, BRONZE_DDL, BRONZE_NAMES
 from lakestar.sources import fs
 from lakestar.sources.files import spread
 from lakestar.sources.increments import classify_lines, line_counts
 from lakestar.plans.warehouse import Warehouse
 
+REPAIRED_TABLE = "_repaired"
+
 
 def landing_order(landed_files: DataFrame) -> DataFrame:
     """Every landing with ``redelivery``: true when its name landed before
@@ -68,11 +71,25 @@ def _ledger_file(wh: Warehouse, file_name: str) -> str:
     return f"{wh.bronze_ledger_path}/{digest}.json"
 
 
-def ledger(wh: Warehouse) -> list[dict]:
-    """Landed files in landing order."""
+def _all_landed(wh: Warehouse) -> list[dict]:
     return sorted(wh.markers(wh.bronze_ledger_path), key=lambda e: e["batch_no"])
 
 
+def ledger(wh: Warehouse) -> list[dict]:
+    """Landed files in landing order, without those that were withdrawn."""
+    withdrawn = wh.state().withdrawn()
+    return [e for e in _all_landed(wh) if e["batch_no"] not in withdrawn]
+
+
+def number_new(wh: Warehouse, files: list[dict]) -> list[dict]:
+    """The ``files`` that never landed, numbered on from the last one that did."""
+    landed = _all_landed(wh)
+    last = landed[-1]["batch_no"] if landed else 0
+    names = {e["file_name"] for e in landed}
+    return [{**f, "batch_no": last + i} for i, f in
+            enumerate((f for f in files if f["file_name"] not in names), start=1)]
+
+
 def land_files(wh: Warehouse, lines: DataFrame, pending: list[dict]) -> None:
     """Land the given files (dicts with ``file_id``, ``file_name``, ``batch_no``)
     in one job: accepted records to bronze, malformed lines to quarantine, then
@@ -103,14 +120,13 @@ def land_increments(wh: Warehouse, landed_files: DataFrame, lines: DataFrame,
                     files: list[dict] | None = None) -> list[dict]:
     """Land every first landing not yet in the ledger; returns the whole ledger."""
     files = files_to_apply(landed_files) if files is None else files
-    done = {e["file_name"] for e in ledger(wh)}
-    land_files(wh, lines, [f for f in files if f["file_name"] not in done])
+    land_files(wh, lines, number_new(wh, files))
     return ledger(wh)
 
 
 def landed_records(wh: Warehouse, file_ids: list[int] | None = None) -> DataFrame:
-    """Accepted records of landed files in the ledger, with ``file_id`` and
-    ``line_no``; ``file_ids`` narrows the read to those partitions."""
+    """Accepted and repaired records of landed files in the ledger, with ``file_id``
+    and ``line_no``; ``file_ids`` narrows the read to those partitions."""
     spark = wh.spark
     entries = ledger(wh)
     ids = [e["file_id"] for e in entries]
@@ -121,17 +137,38 @@ def landed_records(wh: Warehouse, file_ids: list[int] | None = None) -> DataFram
     if not ids or not fs.exists(spark, wh.bronze_landed_path):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(wh.bronze_landed_path)
-    return df.where(F.col("file_id").isin(ids)).select("file_id", "line_no", *BRONZE_NAMES)
+    return df.unionByName(repaired_records(wh)).where(F.col("file_id").isin(ids)).select(
+        "file_id", "line_no", *BRONZE_NAMES)
+
+
+def repaired_records(wh: Warehouse) -> DataFrame:
+    """Records from lines that were malformed and have been repaired."""
+    schema = f"file_id bigint, line_no int, {BRONZE_DDL}"
+    paths = wh.state().written(REPAIRED_TABLE)
+    return wh.spark.read.schema(schema).parquet(*paths) if paths else wh.spark.createDataFrame([], schema)
+
+
+def numbered_files(wh: Warehouse) -> DataFrame:
+    """``file_id``, ``file_name`` and ``batch_no`` of the landed files."""
+    return wh.spark.createDataFrame([(e["file_id"], e["file_name"], e["batch_no"]) for e in ledger(wh)],
+                                    "file_id bigint, file_name string, batch_no int")
+
+
+def numbered_records(wh: Warehouse) -> DataFrame:
+    """Records of landed files with the ``batch_no`` of their file."""
+    return landed_records(wh).join(numbered_files(wh).drop("file_name"), "file_id")
 
 
 def quarantined(wh: Warehouse) -> DataFrame:
+    """Malformed lines of landed files that were not repaired."""
     spark = wh.spark
     ids = [e["file_id"] for e in ledger(wh)]
     schema = "line_no int, line string, reason string, file_id bigint"
     if not ids or not fs.exists(spark, wh.quarantine_path):
         return spark.createDataFrame([], schema)
     return (spark.read.schema(schema).parquet(wh.quarantine_path)
-            .where(F.col("file_id").isin(ids)).select("file_id", "line_no", "line", "reason"))
+            .where(F.col("file_id").isin(ids)).select("file_id", "line_no", "line", "reason")
+            .join(repaired_records(wh).select("file_id", "line_no"), ["file_id", "line_no"], "left_anti"))
 
 
 def bronze_with_increments(wh: Warehouse, bronze: DataFrame) -> DataFrame:

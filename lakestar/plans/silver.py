@@ -17,17 +17,17 @@ from lakestar.model import BRONZE_NAMES, SILVER_NAMES
 from lakestar.sources.files import parquet_overwrite
 
 
-def silver_sales(bronze: DataFrame) -> DataFrame:
-    """The silver projection of bronze rows."""
-    return bronze.select(*BRONZE_NAMES,
+def silver_sales(bronze: DataFrame, *tags: str) -> DataFrame:
+    """The silver projection of bronze rows; the columns ``tags`` are carried along."""
+    return bronze.select(*tags, *BRONZE_NAMES,
                          F.col("Model_ID").alias("Model_Category"),
                          revenue_per_unit("Revenue", "Units_Sold").alias("RevPerUnit"))
 
 
-def build_silver(spark: SparkSession, bronze: DataFrame, path: str) -> DataFrame:
+def build_silver(spark: SparkSession, bronze: DataFrame, path: str, *tags: str) -> DataFrame:
     """Replace the silver folder at ``path`` and read it back by path."""
-    parquet_overwrite(silver_sales(bronze), path)
-    return spark.read.parquet(path).select(*SILVER_NAMES)
+    parquet_overwrite(silver_sales(bronze, *tags), path)
+    return spark.read.parquet(path).select(*SILVER_NAMES, *tags)
 
 
 def with_model_prefix(df: DataFrame) -> DataFrame:

@@ -1,21 +1,25 @@
-"""Loading a batch into the star: dimensions first, then the fact, then publish.
-
-``load_batch`` takes the silver rows of one batch and the warehouse:
-
-1. each dimension is upserted (type 1); its change set is checked for
-   repeated natural or surrogate keys before a new version folder is written,
-   and a dimension the batch does not change keeps its folder;
-2. the batch's grains resolve their keys against those new dimension versions;
-   a key that does not resolve stops the load before anything is published;
-3. the batch's fact rows (one per grain by construction) replace stored rows
-   of the same grain (measures are replaced, not added) in a new fact version;
+"""Loading batches into the star: dimensions first, then the fact, then publish.
+
+``load_batches`` takes silver rows tagged with their ``batch_no`` and applies all
+their batches in one pass, with the result of loading them one by one:
+
+1. each dimension is upserted (type 1).  A member takes the attributes of its
+   last batch; new keys are ordered by first batch, then by natural key.  The
+   change set is checked for repeated keys before a new version folder is
+   written, and a dimension the batches do not change keeps its folder;
+2. the batches' grains resolve their keys against those new dimension versions,
+   read by name; a key that does not resolve stops the load before the fact or
+   anything else is published;
+3. for each grain the measures of its last batch replace the stored ones
+   (replaced, not added) in a new fact version.  So the fact is written once,
+   however many batches wait;
 4. one commit publishes all five tables together, with their row counts and
    maximum keys, which later loads use instead of scanning the tables.
 
 With ``atomic=False`` the dimensions are published in a commit of their own
 before the fact is built, as the per-table notebooks of a classic warehouse do;
-a stop between the two commits is repaired by loading the batch again, which
-finds its members already keyed and changes nothing in the dimensions.
+a stop between the two commits is repaired by loading the batches again, which
+finds their members already keyed and changes nothing in the dimensions.
 
 Every written folder is new, so a failed load never damages the published star.
 """
@@ -28,14 +32,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakestar.model import SILVER_NAMES
-from lakestar.operators.members import ON_CONFLICT_GREATEST
+from lakestar.operators.members import ON_CONFLICT_GREATEST, batch_members, latest
 from lakestar.operators.merge import fact_upsert
 from lakestar.plans.dimension import update_dimension
 from lakestar.plans.fact import batch_fact_rows, check_resolved, fact_with_natural_keys
+from lakestar.plans.history import BATCHES_TABLE, members_table
 from lakestar.plans.silver import build_silver
 from lakestar.plans.warehouse import Commit, ConcurrentCommitError, StarState, Warehouse
-
-BATCHES_TABLE = "_batches"
+from lakestar.sources.catalog import table_scan
 
 
 class LoadStopped(RuntimeError):
@@ -43,17 +47,18 @@ class LoadStopped(RuntimeError):
     and fact writes."""
 
 
-def _write_dimensions(wh: Warehouse, state: StarState, silver: DataFrame, version: int,
-                      on_conflict: str) -> tuple[dict, dict, dict]:
+def write_dimensions(wh: Warehouse, state: StarState, members: dict[str, DataFrame],
+                     version: int) -> tuple[dict, dict, dict]:
     """Upsert every dimension; returns written folders, their stats and counts.
 
-    The dimensions of a batch do not depend on each other, so their jobs are
-    submitted concurrently and share the cluster.  A dimension the batch does
-    not change keeps its published folder.
+    ``members`` has the attributes by natural key and ``batch_no`` for each
+    dimension.  The dimensions do not depend on each other, so their jobs are
+    submitted concurrently and share the cluster.  A dimension that does not
+    change keeps its published folder.
     """
     def one(dim):
         update = update_dimension(wh.read(dim.name, state), wh.table_stats(dim.name, state),
-                                  silver, dim, on_conflict)
+                                  members[dim.name], dim)
         if update.table is None:
             return dim.name, None, update
         try:
@@ -71,53 +76,86 @@ def _write_dimensions(wh: Warehouse, state: StarState, silver: DataFrame, versio
     return written, stats, counts
 
 
-def load_batch(wh: Warehouse, silver: DataFrame, batch: dict, *, atomic: bool = True,
-               stop_after_dims: bool = False, on_conflict: str = ON_CONFLICT_GREATEST,
-               retries: int = 3) -> Commit:
-    """Apply one batch of silver rows to the star and publish the result.
+def write_members(wh: Warehouse, silver: DataFrame, version: int, on_conflict: str) -> dict[str, str]:
+    """Write the members that each batch of ``silver`` holds; returns the folders."""
+    def one(dim):
+        members = batch_members(silver, dim, on_conflict, by=("batch_no",))
+        return members_table(dim), wh.write_version(members, members_table(dim), version)
+
+    with ThreadPoolExecutor(max_workers=len(wh.star.dimensions)) as pool:
+        return dict(pool.map(one, wh.star.dimensions))
+
 
-    ``batch`` describes the batch in the commit (``batch_no``, ``file_name``,
-    ``file_id``).  If another load publishes first, the batch is rebuilt on top
-    of that load's result, up to ``retries`` times.
+def write_grains(wh: Warehouse, silver: DataFrame, dims: dict[str, str], version: int) -> tuple[str, int]:
+    """Write the fact rows that each batch of ``silver`` holds, with keys from the
+    dimensions' folders ``dims``, read by name; returns the folder and its row count."""
+    with wh.named_versions(dims) as names:
+        tables = {d.name: table_scan(wh.spark, names[d.name]) for d in wh.star.dimensions}
+        rows = batch_fact_rows(silver, tables, wh.star.fact, by=("batch_no",))
+        path = wh.write_version(rows, BATCHES_TABLE, version)
+    return path, check_resolved(wh.spark.read.parquet(path), wh.star.fact)
+
+
+def load_batch(wh: Warehouse, silver: DataFrame, batch: dict, **options) -> Commit:
+    """Apply one batch of silver rows; see :func:`load_batches`."""
+    return load_batches(wh, silver.withColumn("batch_no", F.lit(batch["batch_no"])), [batch], **options)
+
+
+def load_batches(wh: Warehouse, silver: DataFrame, batches: list[dict], *, atomic: bool = True,
+                 stop_after_dims: bool = False, on_conflict: str = ON_CONFLICT_GREATEST,
+                 retries: int = 3) -> Commit:
+    """Apply the batches of silver rows to the star and publish the result.
+
+    ``silver`` has the silver columns and ``batch_no``.  ``batches`` describes
+    each batch in the commit (``batch_no``, ``file_name``, ``file_id``), in the
+    order in which they apply.  If another load publishes first, they are
+    rebuilt on top of that load's result, up to ``retries`` times.
     """
     for attempt in range(retries + 1):
         try:
-            return _load_batch_once(wh, silver, batch, atomic, stop_after_dims,
-                                    on_conflict)
+            return _load_once(wh, silver, batches, atomic, stop_after_dims, on_conflict)
         except ConcurrentCommitError:
             if attempt == retries:
                 raise
     raise AssertionError("unreachable")
 
 
-def _load_batch_once(wh: Warehouse, silver: DataFrame, batch: dict, atomic: bool,
-                     stop_after_dims: bool, on_conflict: str) -> Commit:
+def _load_once(wh: Warehouse, silver: DataFrame, batches: list[dict], atomic: bool,
+               stop_after_dims: bool, on_conflict: str) -> Commit:
     spark = wh.spark
     fact = wh.star.fact
     state = wh.state()
     version = state.version + 1
-    silver = silver.select(*SILVER_NAMES)
-    dims, dim_stats, counts = _write_dimensions(wh, state, silver, version, on_conflict)
+    known = {b["batch_no"] for b in state.applied()}
+    batch = {**batches[-1], "batches": batches}
+    if known.issuperset(b["batch_no"] for b in batches):
+        batch["replay"] = True
+    silver = silver.select(*SILVER_NAMES, F.col("batch_no").cast("int").alias("batch_no"))
+    history = write_members(wh, silver, version, on_conflict)
+    dims, dim_stats, counts = write_dimensions(
+        wh, state, {d.name: spark.read.parquet(history[members_table(d)]) for d in wh.star.dimensions}, version)
     if not atomic:
-        state = wh.commit(version, dims, {**batch, "stage": "dimensions", "members": counts},
+        state = wh.commit(version, {**dims, **history}, {**batch, "stage": "dimensions", "members": counts},
                           dim_stats)
         version += 1
     if stop_after_dims:
-        raise LoadStopped(f"stopped after the dimensions of batch {batch.get('batch_no')}")
-
-    tables = {**state.tables, **dims}
-    dim_frames = {d.name: (spark.read.parquet(tables[d.name]) if d.name in tables
-                           else wh.read(d.name, state)) for d in wh.star.dimensions}
-    batch_rows = batch_fact_rows(silver, dim_frames, fact)
-    batch_path = wh.write_version(batch_rows, BATCHES_TABLE, version)
-    batch_rows = spark.read.parquet(batch_path)
-    n_batch = check_resolved(batch_rows, fact)
+        raise LoadStopped(f"stopped after the dimensions of batch {batch['batch_no']}")
+
+    current = {**state.tables, **dims}
+    for dim in wh.star.dimensions:  # a first load without any rows
+        if dim.name not in current:
+            current[dim.name] = dims[dim.name] = wh.write_version(wh.read(dim.name, state), dim.name, version)
+            dim_stats[dim.name] = {"rows": 0, "max_key": 0}
+    grains, n_grains = write_grains(wh, silver, {d.name: current[d.name] for d in wh.star.dimensions}, version)
+    rows = spark.read.parquet(grains)
+    if len(batches) > 1:
+        rows = latest(rows, fact.keys, fact.columns[:-len(fact.keys)])
 
     stored = wh.read(fact.name, state).select(*fact.columns)
-    new_tables = {**(dims if atomic else {}), BATCHES_TABLE: batch_path}
-    new_stats = {**(dim_stats if atomic else {}), BATCHES_TABLE: {"rows": n_batch}}
-    if dims or not _already_stored(stored, batch_rows, fact, n_batch):
-        merged = fact_upsert(stored, batch_rows.select(*fact.columns), fact.keys)
+    new_tables = {**(dims | history if atomic else {}), BATCHES_TABLE: grains}
+    new_stats = {**(dim_stats if atomic else {}), BATCHES_TABLE: {"rows": n_grains}}
+    if dims or not _already_stored(stored, rows, fact):
+        merged = fact_upsert(stored, rows.select(*fact.columns), fact.keys)
         fact_path = wh.write_version(merged, fact.name, version)
         new_tables[fact.name] = fact_path
         new_stats[fact.name] = {"rows": spark.read.parquet(fact_path).count()}
@@ -125,22 +163,19 @@ def _load_batch_once(wh: Warehouse, silver: DataFrame, batch: dict, atomic: bool
                      new_stats)
 
 
-def _already_stored(stored: DataFrame, batch_rows: DataFrame, fact, n_batch: int) -> bool:
+def _already_stored(stored: DataFrame, batch_rows: DataFrame, fact) -> bool:
     """True if every batch row equals a stored row (keys and measures, NULL-safe).
 
     Asked only when no dimension changed, as for a replayed batch; then the
     fact is not rewritten.
     """
-    if n_batch == 0:
-        return True
     side = batch_rows.select(*fact.columns)
     same = F.lit(True)
     for m in fact.columns:
         if m not in fact.keys:
             same = same & stored[m].eqNullSafe(side[m])
     cond = [stored[k] == side[k] for k in fact.keys]
-    matched = stored.join(side, cond).where(same).count()
-    return matched == n_batch
+    return side.join(stored, [*cond, same], "left_anti").isEmpty()
 
 
 def first_load(wh: Warehouse, bronze: DataFrame, **options) -> Commit:
@@ -171,8 +206,8 @@ def load_dimension(wh: Warehouse, silver: DataFrame, dim, *,
         state = wh.state()
         version = state.version + 1
         stored = wh.read(dim.name, state, ddl=dim.ddl())
-        update = update_dimension(stored, wh.table_stats(dim.name, state),
-                                  silver.select(*SILVER_NAMES), dim, on_conflict)
+        members = batch_members(silver, dim, on_conflict).withColumn("batch_no", F.lit(0))
+        update = update_dimension(stored, wh.table_stats(dim.name, state), members, dim)
         if update.table is None:
             return state.current
         try:

@@ -5,7 +5,9 @@ Layout below the warehouse root::
     silver/                         silver of the whole bronze, replaced per build
     batches/<tag>/silver/           silver of one applied batch
     gold/<table>/v<N>-<id>/         one written version of a gold table
-    gold/_batches/v<N>-<id>/        the fact rows one batch brought, natural keys kept
+    gold/_batches/v<N>-<id>/        the fact rows each batch of a load brought
+    gold/_members_<table>/v<N>-<id>/  the members each batch of a load brought
+    gold/_repaired/v<N>-<id>/       quarantined lines that were repaired
     gold/_commits/<N>.json          the star as of version N: table -> folder
 
 A load writes every table it changes into fresh folders that no reader knows
@@ -27,6 +29,8 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,8 +76,24 @@ class StarState:
 
     def applied(self) -> list[dict]:
         """Batches whose fact was published, in application order."""
-        return [c.batch for c in self.commits
-                if c.batch.get("stage") == "complete" and not c.batch.get("replay")]
+        return [b for c in self.commits
+                if c.batch.get("stage") == "complete" and not c.batch.get("replay")
+                for b in c.batch.get("batches", [c.batch])]
+
+    def withdrawn(self) -> dict[int, str]:
+        """Batches taken back out of the star: their numbers and file names."""
+        return {c.batch["withdrawn"]: c.batch["file_name"] for c in self.commits
+                if "withdrawn" in c.batch}
+
+    def written(self, table: str) -> list[str]:
+        """The folders of ``table`` from all commits but replays, oldest first."""
+        found, before = [], None
+        for commit in self.commits:
+            path = commit.tables.get(table)
+            if path not in (None, before) and not commit.batch.get("replay"):
+                found.append(path)
+            before = path
+        return found
 
     def applied_files(self) -> set[str]:
         return {b["file_name"] for b in self.applied() if b.get("file_name")}
@@ -207,6 +227,20 @@ class Warehouse:
     def table_name(self, table: str) -> str:
         return f"{self.namespace}_gold.{table}"
 
+    @contextmanager
+    def named_versions(self, tables: dict[str, str]) -> Iterator[dict[str, str]]:
+        """Catalog names for written folders that are not published yet."""
+        layer_schemas(self.spark, self.namespace)
+        names = {table: f"{self.table_name(table)}_{path.rsplit('/', 1)[-1].replace('-', '_')}"
+                 for table, path in tables.items()}
+        try:
+            for table, path in tables.items():
+                register_table(self.spark, names[table], path)
+            yield names
+        finally:
+            for name in names.values():
+                self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
     def register(self, tables: dict[str, str] | None = None) -> None:
         """Create the namespaces and point each gold name at its current folder."""
         tables = self.state().tables if tables is None else tables

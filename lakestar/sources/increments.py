@@ -29,6 +29,7 @@ PLAIN_FIELD = r'[^,"]*+'
 FIELD = f"({QUOTED_FIELD}|{PLAIN_FIELD})"
 RECORD_PATTERN = "^" + ",".join([FIELD] * len(BRONZE_COLUMNS)) + r"\z"
 INTEGER_PATTERN = r"^-?[0-9]+\z"
+GROUPED_PATTERN = r"^-?[0-9]{1,3}(?:,[0-9]{3})+\z"
 
 HEADER_LINE_NO = 1
 REASON_FIELDS = "fields"
@@ -54,12 +55,18 @@ def _unquote(raw: Column) -> Column:
     return F.when(value != "", value)
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def _without_grouping(text: Column) -> Column:
+    """Integers written with a comma before every three digits, without the commas."""
+    return F.when(text.rlike(GROUPED_PATTERN), F.replace(text, F.lit(","), F.lit(""))).otherwise(text)
+
+
+def classify_lines(lines: DataFrame, grouped_digits: bool = False) -> DataFrame:
     """Tag each line with ``status`` and its twelve typed fields.
 
     ``status`` is ``ok``, ``fields``, ``number``, ``header`` or ``empty``.
     Typed fields are set for ``ok`` lines only.  The columns of ``lines`` are
-    carried through.  Each step is its own projection that later steps read
+    carried through.  ``grouped_digits`` also accepts integers such as 1,234,567.
+    Each step is its own projection that later steps read
     several times, so the optimizer keeps it computed once per line.
     """
     body = F.col("_body")
@@ -72,6 +79,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         "_raw", F.when(F.col("_matched") & ~body.contains(FIELD_SEPARATOR), one_pass)
         .when(F.col("_matched"), per_field))
     staged = staged.withColumn("_text", F.transform("_raw", _unquote))
+    if grouped_digits:
+        staged = staged.withColumn("_text", F.array(*[
+            F.col("_text")[i] if kind == "string" else _without_grouping(F.col("_text")[i])
+            for i, (_, kind) in enumerate(BRONZE_COLUMNS)]))
 
     number_ok = F.lit(True)
     typed = {}

@@ -6,6 +6,7 @@ import pytest
 
 from lakestar.model import BRONZE_DDL, CAR_SALES
 from lakestar.operators.keys import surrogate_keys
+from lakestar.operators.members import batch_members
 from lakestar.operators.merge import DuplicateKeyError
 from lakestar.plans.dimension import update_dimension
 from lakestar.plans.fact import UnresolvedKeyError, batch_fact_rows, check_resolved
@@ -156,7 +157,8 @@ def test_repeated_stored_keys_are_refused(spark, stored):
         d for d in CAR_SALES.dimensions if d.name == "dim_branch")
     table = spark.createDataFrame(stored, "Branch_ID string, BranchName string, dim_branch_key long")
     with pytest.raises(DuplicateKeyError):
-        update_dimension(table, {"rows": 2}, silver_sales(rows(spark, INCREMENT)), dim)
+        members = batch_members(silver_sales(rows(spark, INCREMENT)), dim).selectExpr("*", "1 AS batch_no")
+        update_dimension(table, {"rows": 2}, members, dim)
 
 
 def test_two_concurrent_dimension_loads(spark, wh):
