@@ -2,12 +2,9 @@
 
 Each profile is a single pass of aggregates (partial before the shuffle) or a
 two-step aggregate whose first step removes repeats, so hot keys and repeated
-rows never pile up in one task.  Approximate counts use HyperLogLog++ and are
-replaced by exact counts for small groups, where an estimate could be off by
-one: the exact count is taken only where the estimate proves the group small,
-so the exact sets it builds are bounded.  The sketches are DataSketches HLL
-sketches, compact and mergeable, so per-partition sketches combine without
-moving the values.
+rows never pile up in one task.  Approximate distinct counts use theta sketches,
+which are compact and mergeable: per-partition sketches combine without moving
+the values.
 """
 
 from __future__ import annotations
@@ -18,16 +15,17 @@ from pyspark.sql import functions as F
 from lakestar.functions.scalar import iso_day
 from lakestar.model import BRONZE_NAMES
 
-# HLL sketch size (log2 of its buckets; 14 gives about 0.8% relative error),
-# and the estimate below which a count is recomputed exactly (well above 100 so
-# that no true count up to 100 can be estimated above it).
+# Size of the distinct-count sketches as a power of two.  A theta sketch keeps the
+# values' hashes themselves until it is full, so counts below about half its size
+# are exact; larger ones have a standard error under 1%.
 SKETCH_LG_K = 14
-EXACT_BELOW = 400
 
 
 def approx_distinct(column: str) -> F.Column:
-    """Estimated number of distinct non-NULL values of ``column``."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_LG_K))
+    """Estimated number of distinct non-NULL values of ``column``; exact for small numbers."""
+    value = F.concat(F.lit("="), F.col(column).cast("string"))  # sketches skip empty strings
+    return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(value, SKETCH_LG_K)), F.lit(0)).cast("bigint")
+
 
 NATURAL_KEYS = ("Branch_ID", "Dealer_ID", "Date_ID", "Model_ID")
 
@@ -110,59 +108,21 @@ def model_id_pattern_violations(bronze: DataFrame) -> DataFrame:
     return odd.groupBy("Model_ID").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def _exact_when_small(estimates: DataFrame, data: DataFrame, group: list[str], value: str,
-                      estimate: str) -> DataFrame:
-    """Replace estimates at or below ``EXACT_BELOW`` by exact distinct counts.
-
-    Only groups the estimate proves small are recounted, so each exact set has
-    at most a few hundred values.
-    """
-    small = estimates.where(F.col(estimate) <= EXACT_BELOW).select(*group)
-    cond = None
-    for g in group:
-        c = data[g].eqNullSafe(small[g])
-        cond = c if cond is None else cond & c
-    exact = (data.join(small, cond, "left_semi")
-             .groupBy(*group).agg(F.size(F.collect_set(value)).cast("bigint").alias("_exact")))
-    cond = None
-    for g in group:
-        c = estimates[g].eqNullSafe(exact[g])
-        cond = c if cond is None else cond & c
-    joined = estimates.join(exact, cond, "left").select(
-        *[estimates[g] for g in group],
-        F.coalesce(exact["_exact"], estimates[estimate]).alias(estimate))
-    return joined
-
-
 def approx_distinct_dealers_per_branch(bronze: DataFrame) -> DataFrame:
     """Estimated distinct non-NULL dealers per exact branch ID (NULL a group)."""
-    estimates = bronze.groupBy("Branch_ID").agg(
-        approx_distinct("Dealer_ID").alias("dealers"))
-    return _exact_when_small(estimates, bronze, ["Branch_ID"], "Dealer_ID", "dealers")
+    return bronze.groupBy("Branch_ID").agg(approx_distinct("Dealer_ID").alias("dealers"))
 
 
 def approx_column_profile(bronze: DataFrame) -> DataFrame:
-    """Per bronze column: row count, exact NULL count, estimated distinct values.
-
-    One pass computes every count and estimate; a second pass over the columns
-    estimated small replaces their estimates by exact counts of bounded sets.
-    """
+    """Per bronze column: row count, exact NULL count, estimated distinct values, in one pass."""
     names = list(bronze.columns)
     stats = bronze.agg(
         F.count(F.lit(1)).alias("_rows"),
         *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"_n{i}") for i, c in enumerate(names)],
         *[approx_distinct(c).alias(f"_d{i}") for i, c in enumerate(names)])
-    row = stats.first()
-    small = [i for i, _ in enumerate(names) if row[f"_d{i}"] <= EXACT_BELOW]
-    exact = {}
-    if small:
-        sets = bronze.agg(*[F.size(F.collect_set(names[i])).alias(f"_e{i}") for i in small]).first()
-        exact = {i: sets[f"_e{i}"] for i in small}
-    spark = bronze.sparkSession
-    rows = [(c, int(row["_rows"]), int(row[f"_n{i}"]), int(exact.get(i, row[f"_d{i}"])))
-            for i, c in enumerate(names)]
-    return spark.createDataFrame(rows, "column_name string, rows bigint, nulls bigint, "
-                                       "distinct_est bigint")
+    return stats.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"), F.col(f"_n{i}").alias("nulls"),
+                 F.col(f"_d{i}").alias("distinct_est")) for i, c in enumerate(names)])))
 
 
 # SQL (DuckDB, over the view ``bronze_sales``) stating what the exact profiles return.
