@@ -8,7 +8,6 @@ documents that neither learned from, and combined.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -19,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestar.llm.storage import documents, slices, stored
+from lakestar.llm.storage import documents, held, slices, stored
 
 SIZE = 1 << 18
 MARKS = b"#*$%&|<>"
@@ -36,11 +35,6 @@ class WordFeatures(dict):
         return found
 
 
-@functools.lru_cache(maxsize=1)
-def word_features() -> WordFeatures:
-    return WordFeatures()
-
-
 def named(*parts: object) -> int:
     return xxhash.xxh3_64_intdigest("\x1f".join(map(str, ("", *parts)))) % SIZE
 
@@ -49,7 +43,7 @@ def text_features(text: str | None) -> np.ndarray:
     """Words that occur in a text, and how much of it is marks, capitals and repeated words."""
     data = (text or "").encode()
     words = data.split()
-    found = np.unique(np.fromiter(map(word_features().__getitem__, words), np.int64, len(words)))
+    found = np.unique(np.fromiter(map(held(WordFeatures).__getitem__, words), np.int64, len(words)))
     size = max(1, len(data))
     shares = ((size - len(data.translate(None, MARKS))) / size,
               (size - len(data.translate(None, b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))) / size,
@@ -259,20 +253,37 @@ def teach(known: pa.Table, pool: DataFrame, targets: tuple[str, ...], rounds: in
             for i, target in enumerate(targets)}
 
 
-def learn(docs: DataFrame, labels: DataFrame, targets: tuple[str, ...], most: int = 8000) -> dict[str, Judge]:
-    """A judge for each 0/1 column of ``labels``, from about ``most`` labelled and all unlabelled documents.
+def with_features(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and both views' features, ``words`` and ``page``, for each row of ``docs``.
 
-    The labelled ones are those with the smallest hashed ids.
+    ``docs`` has ``doc_id``, ``source``, ``lang`` and ``text``, which may all be
+    null.  Each row is read by itself; an empty table stays empty.
     """
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield pa.record_batch([batch["doc_id"], *feature_columns(batch), *(batch[t] for t in targets)],
-                                  ["doc_id", "words", "page", *targets])
+            yield pa.record_batch([batch["doc_id"], *feature_columns(batch)], ["doc_id", "words", "page"])
+
+    return docs.select("doc_id", "source", "lang", "text").mapInArrow(features, "doc_id long, words binary, page binary")
+
 
+def with_labels(features: DataFrame, labels: DataFrame, targets: tuple[str, ...]) -> DataFrame:
+    """``features`` with the 0/1 columns ``targets`` of ``labels``, or -1 where there is none.
+
+    Of repeated labels for one id, one counts.  Labels grow with the documents,
+    so they are never broadcast.
+    """
     labels = labels.select("doc_id", *targets).dropDuplicates(["doc_id"])
-    rows = stored(docs.select("doc_id", "source", "lang", "text").join(labels, "doc_id", "left").select(
-        "doc_id", "source", "lang", "text", *(F.coalesce(t, F.lit(-1)).cast("int").alias(t) for t in targets)).mapInArrow(
-        features, "doc_id long, words binary, page binary, " + ", ".join(f"{t} int" for t in targets)), "features")
+    return features.join(labels.hint("merge"), "doc_id", "left").select(
+        "doc_id", "words", "page", *(F.coalesce(t, F.lit(-1)).cast("int").alias(t) for t in targets))
+
+
+def learn(rows: DataFrame, targets: tuple[str, ...], most: int = 8000) -> dict[str, Judge]:
+    """A judge for each of the ``targets``, from about ``most`` labelled and all unlabelled documents.
+
+    ``rows`` comes from :func:`with_labels`, stored, as it is read many times.
+    The labelled documents are those with the smallest hashed ids.  Without
+    labels or rows, judges know nothing and give every document the same score.
+    """
     labelled = rows.where(F.greatest(*targets, F.lit(-1)) >= 0)
     share = min(1.0, most / max(1, labelled.count()))
     known = labelled.where(F.xxhash64("doc_id") / 2.0**64 + 0.5 <= share).toArrow()
@@ -280,24 +291,22 @@ def learn(docs: DataFrame, labels: DataFrame, targets: tuple[str, ...], most: in
     return teach(known, rows.where(F.least(*targets, F.lit(1)) < 0).drop("doc_id"), targets)
 
 
-def scored(docs: DataFrame, judges: dict[str, Judge]) -> DataFrame:
-    """``doc_id`` and each judge's probability for each row of ``docs``.
-
-    ``docs`` has ``doc_id``, ``source``, ``lang`` and ``text``, which may all be
-    null.  Rows are judged one by one; an empty table stays empty.
-    """
+def scored(features: DataFrame, judges: dict[str, Judge]) -> DataFrame:
+    """``doc_id`` and each judge's probability for each row of :func:`with_features`."""
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words, page = map(Sets.read, feature_columns(batch))
-            yield pa.record_batch([batch["doc_id"], *(pa.array(j.probability(words, page)) for j in judges.values())],
-                                  ["doc_id", *judges])
+        for batch in batches:
+            if batch.num_rows:
+                words, page = Sets.read(batch["words"]), Sets.read(batch["page"])
+                yield pa.record_batch([batch["doc_id"], *(pa.array(j.probability(words, page)) for j in judges.values())],
+                                      ["doc_id", *judges])
 
-    return docs.select("doc_id", "source", "lang", "text").mapInArrow(
+    return features.select("doc_id", "words", "page").mapInArrow(
         judge, "doc_id long, " + ", ".join(f"{name} double" for name in judges))
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality and toxicity of every document; ``kept`` if it is good and not toxic."""
-    docs = documents(spark, data_dir)
-    judges = learn(docs, spark.read.parquet(f"{data_dir}/labels.parquet"), ("quality", "toxic"))
-    return scored(docs, judges).withColumn("kept", F.expr("quality >= 0.5 and toxic < 0.5"))
+    targets = ("quality", "toxic")
+    rows = stored(with_labels(with_features(documents(spark, data_dir)),
+                              spark.read.parquet(f"{data_dir}/labels.parquet"), targets), "features")
+    return scored(rows, learn(rows, targets)).withColumn("kept", F.expr("quality >= 0.5 and toxic < 0.5"))

@@ -8,7 +8,6 @@ entropy of the tokens used.  Each language has its band for each measure.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +17,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestar.llm.storage import documents, slices, vocabulary
+from lakestar.llm.storage import documents, held, slices, vocabulary
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
@@ -68,11 +67,6 @@ class WordTokens(dict):
         return ids
 
 
-@functools.lru_cache(maxsize=1)
-def word_tokens(path: str) -> WordTokens:
-    return WordTokens(path)
-
-
 def repeated_words(words: list[bytes]) -> int:
     """Words that lie in a window of five words found twice or more."""
     count = len(words) - WINDOW + 1
@@ -131,7 +125,7 @@ def with_measures(docs: DataFrame, model: str) -> DataFrame:
     names = [field.name for field in schema["measures"].dataType]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = word_tokens(model)
+        tokens = held(WordTokens, model)
         for batch in slices(batches):
             found = [dict(zip(names, measure(text, tokens))) for text in batch["text"].to_pylist()]
             kind = pa.struct([(n, pa.float64() if i > 5 else pa.int64()) for i, n in enumerate(names)])

@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from lakestar.llm.storage import documents, slices, vocabulary
-from lakestar.llm.token_units import encoder
+from lakestar.llm.storage import documents, held, slices, vocabulary
+from lakestar.llm.token_units import UnitEncoder
 
 #: Cut lengths as shares of the capacity; what is left of a document stays whole.
 CUT_SHARES = (1, 2, 4, 8, 16)
@@ -100,7 +100,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048,
     end = end_id.to_bytes(4, "little")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode
+        encode = held(UnitEncoder, tokenizer).encode
         bins = Bins(capacity, TaskContext.get().partitionId() << 40, keep_ids)
         names = [field.split()[0] for field in schema.split(", ")]
         types = [pa.int64()] * 7 + [pa.binary()] * keep_ids

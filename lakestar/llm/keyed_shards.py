@@ -22,8 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakestar.llm.storage import documents, new_folder, slices, vocabulary
-from lakestar.llm.token_units import encoder
+from lakestar.llm.storage import documents, held, new_folder, slices, vocabulary
+from lakestar.llm.token_units import UnitEncoder
 
 MANIFEST_SCHEMA = "path string, first_key long, n_docs long, n_tokens long"
 #: Bits of a level for each key that enters it.
@@ -148,7 +148,7 @@ def write_shards(docs: DataFrame, tokenizer: str, end_id: int, folder: str) -> D
     attempts that counted.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units = encoder(tokenizer)
+        units = held(UnitEncoder, tokenizer)
         most = max(end_id, units.tokenizer.get_vocab_size() - 1)
         dtype = "<u2" if most < 2**16 else "<u4"
         end = end_id.to_bytes(4, "little")

@@ -10,7 +10,6 @@ that no encoding passes through it, which keeps the work linear.
 
 from __future__ import annotations
 
-import functools
 import heapq
 import re
 from collections.abc import Iterator
@@ -21,7 +20,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
-from lakestar.llm.storage import documents, slices, vocabulary
+from lakestar.llm.storage import documents, held, slices, vocabulary
 
 SPACE = "▁"
 #: No piece has this mark after another character, so no merge crosses such a place.
@@ -141,11 +140,6 @@ class MergeEncoder(dict):
         return self.library.decode(ids.tolist())
 
 
-@functools.lru_cache(maxsize=1)
-def encoder(path: str) -> MergeEncoder:
-    return MergeEncoder(path)
-
-
 def encode_and_decode(docs: DataFrame, model: str) -> DataFrame:
     """Ids of each text (``ids``, little-endian 32-bit) and the text they decode to.
 
@@ -155,7 +149,7 @@ def encode_and_decode(docs: DataFrame, model: str) -> DataFrame:
     care.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = encoder(model)
+        pieces = held(MergeEncoder, model)
         for batch in slices(batches):
             ids = [pieces.encode(text) for text in batch["text"].to_pylist()]
             yield pa.record_batch(

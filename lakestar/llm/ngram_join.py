@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.llm.components import components
-from lakestar.llm.storage import documents, slices, stored
+from lakestar.llm.storage import documents, held, slices, stored
 
 WORDS = 5
 PERCENT = 75
@@ -48,11 +48,6 @@ class WordCodes(dict):
         return code
 
 
-@functools.lru_cache(maxsize=1)
-def word_codes() -> WordCodes:
-    return WordCodes()
-
-
 def ngram_set(text: str | None, width: int = WORDS) -> np.ndarray:
     """Sorted distinct hashes of a text's word n-grams.
 
@@ -62,7 +57,7 @@ def ngram_set(text: str | None, width: int = WORDS) -> np.ndarray:
     words = (text or "").encode().lower().split()  # for bytes, only A-Z and ASCII white space count
     if not words:
         return np.empty(0, np.uint64)
-    codes = np.fromiter(map(word_codes().__getitem__, words), np.uint64, len(words))
+    codes = np.fromiter(map(held(WordCodes).__getitem__, words), np.uint64, len(words))
     width = min(width, len(words))
     found = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):

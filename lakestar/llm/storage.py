@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,6 +29,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_held: dict = {}
+
+
+def held(make: Callable, *args):
+    """``make(*args)``, made once for each Python worker while it is in use.
+
+    Workers serve one stage after another.  Only one such object is held, so the
+    vocabularies and word tables of earlier stages don't pile up.
+    """
+    if (make, args) not in _held:
+        _held.clear()
+        _held[make, args] = make(*args)
+    return _held[make, args]
+
+
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 

@@ -7,7 +7,6 @@ encoded once by the library, and the ids of repeated units looked up.
 
 from __future__ import annotations
 
-import functools
 import re
 import struct
 
@@ -95,7 +94,3 @@ class UnitEncoder:
         return b"".join(map(self.alone.__getitem__, UNIT_START.split(text)))
 
 
-@functools.lru_cache(maxsize=2)
-def encoder(path: str) -> UnitEncoder:
-    """One encoder for each vocabulary and Python worker."""
-    return UnitEncoder(path)

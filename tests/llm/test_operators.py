@@ -148,7 +148,7 @@ def test_the_perfect_hash_is_minimal_and_refuses_other_keys(tmp_path):
 def test_merge_encoding_equals_the_library():
     path = vocabulary("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
-    ours, chosen = merge_encoding.encoder(path), random.Random(2)
+    ours, chosen = merge_encoding.MergeEncoder(path), random.Random(2)
     odd = ["".join(chosen.choices("  \n\taAéß.,'s!09<>▁the in漢😀\0", k=40)) for _ in range(500)]
     for text in [*odd, *filter(None, texts())]:
         ids = ours.encode(text)
@@ -211,9 +211,10 @@ def test_every_unlabelled_document_teaches(spark):
     pages = [(i, f"{'calm' if i % 2 else 'loud'} words", "good" if i % 2 else "bad", "en") for i in range(140)]
     own = [(i, f"{text} own{i}" if i >= 40 and i % 2 else text, source, lang) for i, text, source, lang in pages]
     labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
-    judges = cotraining.learn(spark.createDataFrame(own, schema), labels, ("quality",), most=40)
+    rows = cotraining.with_labels(cotraining.with_features(spark.createDataFrame(own, schema)), labels, ("quality",))
+    judges = cotraining.learn(rows.cache(), ("quality",), most=40)
     words = [(i, f"own{i}", None, None) for i in range(39, 140, 2)]  # the first is in no page
-    found = by_id(cotraining.scored(spark.createDataFrame(words, schema), judges))
+    found = by_id(cotraining.scored(cotraining.with_features(spark.createDataFrame(words, schema)), judges))
     assert all(found[i].quality > found[39].quality for i in range(41, 140, 2))
 
 
@@ -222,8 +223,8 @@ def test_judges_without_labels_or_documents(spark):
     docs = spark.createDataFrame([(1, "some words", "web", "en"), (None, None, None, None)],
                                  "doc_id long, text string, source string, lang string")
     for some in (docs, docs.limit(0)):
-        judges = cotraining.learn(some, labels, ("quality",))
-        assert cotraining.scored(some, judges).count() == some.count()
+        rows = cotraining.with_labels(cotraining.with_features(some), labels, ("quality",))
+        assert cotraining.scored(rows, cotraining.learn(rows, ("quality",))).count() == some.count()
 
 
 def test_fingerprints(spark, docs):
