@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 
 from lakestar.llm.storage import documents, slices
 
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = re.compile(r"[^\W\d_]+")  # and some number signs, such as ½, which are no letters
 UNDETERMINED = "und"
 
 
 def words_only(text: str) -> bytes:
     """The text's words in lower case; marks and digits tell nothing of the language."""
-    return " ".join(["", *LETTERS.findall(text.lower()), ""]).encode()
+    return " ".join(["", *filter(has_letter, LETTERS.findall(text.lower())), ""]).encode()
+
+
+def has_letter(text: str) -> bool:
+    return any(map(str.isalpha, text))
 
 
 def training_rows() -> Column:
@@ -32,19 +36,25 @@ def training_rows() -> Column:
     return F.expr("crc32(cast(doc_id as string)) % 4 <> 2")
 
 
-def language_samples(docs: DataFrame, texts: int = 200, characters: int = 1000) -> dict[str, bytes]:
-    """Sample text by language: the first ``characters`` of ``texts`` documents each.
+def language_samples(docs: DataFrame, texts: int = 200, characters: int = 200_000) -> dict[str, bytes]:
+    """Sample text by language: whole texts of up to ``texts`` documents and ``characters`` in all.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``.  Only this sample is
-    bounded; the choice by hashed id looks at every document.  Rows without
-    language, id or text give nothing.
+    bounded; the choice by hashed id looks at every document.  A text that no
+    longer fits is passed over.  Rows without language, id or text give nothing.
     """
-    ids = docs.where("lang is not null and doc_id is not null and text is not null").select("doc_id", "lang")
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = [row.doc_id for row in ids.withColumn("place", F.row_number().over(by_hash))
-              .where(F.col("place") <= texts).select("doc_id").distinct().collect()]
-    rows = docs.where(F.col("doc_id").isin(chosen) & F.col("lang").isNotNull()).select(
-        "lang", "doc_id", F.substring("text", 1, characters).alias("text")).distinct().collect()
+    ids = docs.where("lang is not null and doc_id is not null and text is not null").select(
+        "doc_id", "lang", F.length("text").alias("size")).where(F.col("size") <= characters)
+    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "size")
+    places = ids.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= texts)
+    chosen, room = set(), {}
+    for row in sorted(places.collect(), key=lambda row: row.place):
+        if row.size <= room.setdefault(row.lang, characters):
+            room[row.lang] -= row.size
+            chosen.add((row.lang, row.doc_id, row.size))
+    rows = docs.where(F.col("doc_id").isin(sorted({doc_id for _, doc_id, _ in chosen})) & F.col("lang").isNotNull()).where(
+        F.length("text") <= characters).select("lang", "doc_id", "text").distinct().collect()
+    rows = [row for row in rows if (row.lang, row.doc_id, len(row.text)) in chosen]
     samples: dict[str, list[str]] = {}
     for lang, _, text in sorted((r.lang, r.doc_id, r.text or "") for r in rows):
         samples.setdefault(lang, []).append(words_only(text))
@@ -69,7 +79,7 @@ def with_language(docs: DataFrame, samples: dict[str, bytes], least_margin: floa
             coders.append((lang, zstandard.ZstdCompressor(dict_data=content, write_content_size=False)))
 
         def judge(text: str | None) -> tuple[str, float, bool]:
-            if not coders or not text or not LETTERS.search(text):
+            if not coders or not text or not has_letter(text):
                 return UNDETERMINED, 0.0, False
             data = words_only(text)
             sizes = sorted((len(coder.compress(data)), lang) for lang, coder in coders)

@@ -290,13 +290,15 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without near duplicates: of each group the document with the smallest id.
+    """``docs`` without near duplicates: one row of each group.
 
-    Of rows with the same id one stays.  Rows with a null id stay.
+    Rows are told apart by a number of their own, so texts that share an id are
+    compared like any others, and rows with a null id are no exception.  Texts
+    without words all stay.  An empty table stays empty.
     """
-    groups = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(groups, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
+    groups = near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text"))
+    return numbered.join(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -227,6 +227,19 @@ def test_judges_without_labels_or_documents(spark):
         assert cotraining.scored(rows, cotraining.learn(rows, ("quality",))).count() == some.count()
 
 
+def test_number_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(1, "½ ² ①"), (2, "der ½ Tag")], "doc_id long, text string")
+    found = by_id(compression_language.with_language(docs, {"de": b" der tag ist lang ", "en": b" the day is long "}))
+    assert (found[1].lang_pred, found[2].lang_pred) == ("und", "de")
+
+
+def test_texts_that_share_an_id_or_have_none_lose_copies_only(spark):
+    rows = [(1, prose(1, 40)), (1, prose(2, 40)), (None, prose(3, 40)), (None, prose(3, 40)), (2, prose(2, 40)), (3, ""), (3, None)]
+    kept = ngram_join.one_of_each(spark.createDataFrame([(*row, "clash") for row in rows], "doc_id long, text string, row string"))
+    assert sorted((row.text or "") for row in kept.collect()) == sorted(["", "", *(prose(i, 40) for i in (1, 2, 3))])
+    assert kept.columns == ["doc_id", "text", "row"]
+
+
 def test_fingerprints(spark, docs):
     marked = spot_signatures.with_marks(docs.where("doc_id is not null"), "text", "marks")
     marks = {row.doc_id: row.marks for row in marked.select("doc_id", "marks").collect()}
