@@ -17,7 +17,7 @@ from lakestar.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="lakestar-test-ckpt-")
-    session = build_session("lakestar-tests", master="local[4]", conf={
+    session = build_session("lakestar-tests", master="local[8]", conf={
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "8",
     })
