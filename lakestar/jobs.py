@@ -12,6 +12,7 @@ Jobs that drill failure or replay get a warehouse of their own.
 from __future__ import annotations
 
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -379,6 +380,13 @@ def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.unit_price_outliers(silver_after_increments(spark, data_dir))
 
 
+def revenue_bridge_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How volume, mix and prices changed each make's yearly revenue, from a silver folder of its own."""
+    path = warehouse(spark, data_dir).batch_silver_path(f"bridge-{uuid.uuid4().hex}")
+    build_silver(spark, bronze(spark, data_dir), path)
+    return insights.revenue_bridge_by_make(spark, path)
+
+
 def quarantine_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.quarantine_by_reason(read_table(spark, data_dir, "landed_files"),
                                          read_table(spark, data_dir, "increment_lines"))

@@ -5,10 +5,10 @@ Keys and names are compared exactly: case and spaces matter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakestar.sources.files import spread
+from lakestar.sources.files import spread, sql_path_scan
 from lakestar.sources.increments import quarantine_lines
 
 
@@ -104,3 +104,35 @@ def branch_quarter_results(fact: DataFrame, branches: DataFrame, dates: DataFram
     return (results.withColumn("revenue_ytd", F.when(F.col("year").isNotNull(), to_date))
             .join(branches, "dim_branch_key", "left")
             .select("Branch_ID", "BranchName", "year", "quarter", "revenue", "units", "revenue_ytd"))
+
+
+# Sales by make and model are summed first; a year meets the one before it on these sums.
+REVENUE_BRIDGE_SQL = """
+WITH models AS (
+    SELECT split_part(Model_ID, '-', 1) AS Model, Model_ID, Year,
+           SUM(Revenue) AS revenue, SUM(Units_Sold) AS units
+    FROM {silver} WHERE Revenue IS NOT NULL AND Year IS NOT NULL AND Units_Sold > 0
+    GROUP BY 1, 2, 3),
+makes AS (
+    SELECT now.Model, now.Year, SUM(now.revenue) AS revenue, SUM(now.units) AS units,
+           SUM(CASE WHEN past.units IS NULL THEN CAST(now.revenue AS DOUBLE)
+                    ELSE now.units * (CAST(past.revenue AS DOUBLE) / past.units) END) AS at_new_mix
+    FROM models now LEFT JOIN models past
+      ON now.Model_ID IS NOT DISTINCT FROM past.Model_ID AND past.Year = now.Year - 1
+    GROUP BY now.Model, now.Year)
+SELECT now.Model, now.Year, past.revenue AS prev_revenue,
+       now.units * (CAST(past.revenue AS DOUBLE) / past.units) AS at_new_volume,
+       now.at_new_mix, now.revenue
+FROM makes now JOIN makes past
+  ON now.Model IS NOT DISTINCT FROM past.Model AND past.Year = now.Year - 1
+"""
+
+
+def revenue_bridge_by_make(spark: SparkSession, silver_path: str) -> DataFrame:
+    """Each make's revenue of a year and the year before, with two steps between.
+
+    ``at_new_volume`` is this year's units at last year's revenue per unit;
+    ``at_new_mix`` does the same for each model, so that what remains up to
+    ``revenue`` is the effect of prices.  Reads the silver folder by its path.
+    """
+    return sql_path_scan(spark, REVENUE_BRIDGE_SQL, silver=silver_path)

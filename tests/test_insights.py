@@ -98,3 +98,14 @@ def test_units_by_category_add_up_over_models(spark):
     models = spark.createDataFrame([(1, "m", "x"), (2, "n", "x"), (3, None, None)],
                                    "dim_model_key long, Model_ID string, Model_Category string")
     assert rows(reports.units_by_model_category(fact, models)) == sorted([("x", 7, 30), (None, None, 7)], key=repr)
+
+
+def test_revenue_bridge_by_hand(spark, scratch):
+    sales = [("Alp-M1", 2020, 100, 2), ("Alp-M1", 2020, 100, 2), ("Alp-M2", 2020, 300, 1), ("Alp-M1", 2021, 180, 3),
+             ("Alp-M2", 2021, 600, 2), ("Alp-M3", 2021, 70, 1), ("Alp-M1", 2023, 10, 1), (None, 2020, 10, 1),
+             (None, 2021, 40, 2), ("Zed", 2021, 5, 1), ("Alp-M1", 2021, 999, 0), ("Alp-M1", 2021, None, 5),
+             ("Alp-M1", None, 7, 1), ("Alp-M1", 2020, 7, None)]
+    spark.createDataFrame(sales, "Model_ID string, Year int, Revenue long, Units_Sold long").write.parquet(f"{scratch}/silver")
+    # 2020: 5 cars for 500.  2021: 6 cars, of which 3 at 50, 2 at 300 and one of a new model at 70.
+    assert rows(insights.revenue_bridge_by_make(spark, f"{scratch}/silver")) == sorted(
+        [("Alp", 2021, 500, 600.0, 820.0, 850), (None, 2021, 10, 20.0, 20.0, 40)], key=repr)
