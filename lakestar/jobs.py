@@ -23,7 +23,7 @@ from lakestar.operators.lookup import lookup
 from lakestar.operators.members import (batch_members, match_members, member_lookup,
                                         new_members)
 from lakestar.operators.relational import filter_equals
-from lakestar.plans import audit, insights, profiling, reports
+from lakestar.plans import audit, insights, planning, profiling, reports
 from lakestar.plans.corrections import repair_lines, withdraw_file
 from lakestar.plans.incremental import ensure_first_load, update_star
 from lakestar.plans.landing import (bronze_with_increments, files_to_apply, land_increments,
@@ -387,6 +387,17 @@ def revenue_bridge_by_make(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.revenue_bridge_by_make(spark, path)
 
 
+def branch_units_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each branch's monthly units forecast for 2025, and for 2024 to compare with what was sold."""
+    return planning.branch_units_forecast(silver_view(spark, data_dir), test_year=2024)
+
+
+def dealer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dealers of the up-to-date star in four segments."""
+    revenue = revenue_by_dealer_gold(spark, data_dir)
+    return planning.dealer_segments(dealer_activity_streaks(spark, data_dir), revenue)
+
+
 def quarantine_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.quarantine_by_reason(read_table(spark, data_dir, "landed_files"),
                                          read_table(spark, data_dir, "increment_lines"))
