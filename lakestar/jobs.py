@@ -28,6 +28,7 @@ from lakestar.plans.corrections import repair_lines, withdraw_file
 from lakestar.plans.incremental import ensure_first_load, update_star
 from lakestar.plans.landing import (bronze_with_increments, files_to_apply, land_increments,
                                     landed_records, manifest_check)
+from lakestar.plans.named_star import load_named_star, named_fact_rows
 from lakestar.plans.silver import build_silver, silver_sales, with_model_prefix, year_as_text
 from lakestar.plans.star import LoadStopped, load_batch, load_dimension, star_fact_rows
 from lakestar.plans.warehouse import Commit, Warehouse
@@ -361,9 +362,9 @@ def branch_quarter_results_gold(spark: SparkSession, data_dir: str) -> DataFrame
     return insights.branch_quarter_results(fact, branches, dates, silver)
 
 
-def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_history(spark: SparkSession, data_dir: str, purpose: str = "star") -> DataFrame:
     """The names of each branch and dealer; batch 0 is the bronze extract."""
-    wh = warehouse(spark, data_dir)
+    wh = warehouse(spark, data_dir, purpose)
     entries = land_increments(wh, read_table(spark, data_dir, "landed_files"),
                               read_table(spark, data_dir, "increment_lines"))
     batches = spark.createDataFrame([(e["file_id"], e["batch_no"]) for e in entries], "file_id long, batch_no int")
@@ -372,6 +373,13 @@ def member_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.member_history(first.unionByName(landed_records(wh).join(batches, "file_id").select(*columns)))
 
 
+def star_type2_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The up-to-date fact with the branch and dealer names that held when each sale was loaded."""
+    wh = up_to_date(spark, data_dir, "names")
+    load_named_star(wh, member_history(spark, data_dir, "names"))
+    return named_fact_rows(wh)
+
+
 def dealer_activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.dealer_activity_streaks(silver_after_increments(spark, data_dir))
 
