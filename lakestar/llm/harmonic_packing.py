@@ -1,10 +1,10 @@
 """Packs tokenised documents into fixed-length training sequences.
 
-Harmonic packing: a piece whose length lies in (capacity/(k+1), capacity/k]
-belongs to class k, and a bin of class k takes exactly k pieces, so a bin needs
-no search and each task fills its bins alone, without a shuffle.  Documents may
-be cut, so pieces are cut to lengths that fill their class's bins exactly; only
-the short tail of a document leaves a little room.
+Harmonic packing: a document whose length lies in (capacity/(k+1), capacity/k]
+belongs to class k, and a bin of class k takes exactly k documents, so a bin
+needs no search and each task fills its bins alone, without a shuffle.
+Documents that fit a sequence stay whole, but for a few.  The room left in full
+bins is filled with cuts of long documents, so hardly anything is padded.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lakestar.llm.storage import documents, held, slices, vocabulary
 from lakestar.llm.token_units import UnitEncoder
 
-#: Cut lengths as shares of the capacity; what is left of a document stays whole.
-CUT_SHARES = (1, 2, 4, 8, 16)
+#: Bins of a task that may wait for cuts; beyond these, the next document of any length is cut.
+MOST_WAITING = 256
 PIECE_SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
                 "sequence_id long, offset long")
 
@@ -34,23 +34,41 @@ class Bins:
         self.sequence = first_sequence
         self.keep_ids = keep_ids
         self.open: dict[int, list[tuple]] = defaultdict(list)
+        self.waiting: list[tuple[int, list[tuple]]] = []  # room left and pieces
+        self.room = 0
         self.rows: list[tuple] = []
 
     def add(self, doc_id: int | None, ids: bytes) -> None:
         total, start = len(ids) // 4, 0
-        for share in CUT_SHARES:
-            size = self.capacity // share
-            while size and total - start >= size:
-                self._place((doc_id, start, ids[4 * start:4 * (start + size)], total))
-                start += size
-        if start < total:
-            self._place((doc_id, start, ids[4 * start:], total))
 
-    def _place(self, piece: tuple) -> None:
-        count = self.capacity // (len(piece[2]) // 4)
-        self.open[count].append(piece)
-        if len(self.open[count]) == count:
-            self._close(self.open.pop(count))
+        def cut(length: int) -> tuple:
+            nonlocal start
+            start += length
+            return doc_id, start - length, ids[4 * (start - length):4 * start], total
+
+        # A document over half a sequence would leave the most room, so it fills that of others if they have enough.
+        if total > self.capacity or self.capacity < 2 * total <= 2 * self.room or len(self.waiting) >= MOST_WAITING:
+            while self.waiting and start < total:
+                room, pieces = self.waiting.pop()
+                length = min(room, total - start)
+                self.room -= room
+                self._fill([*pieces, cut(length)], room - length)
+        while total - start >= self.capacity:
+            self._close([cut(self.capacity)])
+        if start < total:
+            count = self.capacity // (total - start)
+            self.open[count].append(cut(total - start))
+            if len(self.open[count]) == count:
+                pieces = self.open.pop(count)
+                self._fill(pieces, self.capacity - sum(len(piece[2]) // 4 for piece in pieces))
+
+    def _fill(self, pieces: list[tuple], room: int) -> None:
+        """Close a bin without room; one with room waits for cuts."""
+        if room:
+            self.waiting.append((room, pieces))
+            self.room += room
+        else:
+            self._close(pieces)
 
     def _close(self, pieces: list[tuple]) -> None:
         offset = 0
@@ -62,13 +80,15 @@ class Bins:
         self.sequence += 1
 
     def finish(self) -> None:
-        """Join the pieces of unfilled bins into full sequences, cutting where one ends.
+        """Join the pieces of open and waiting bins into full sequences, cutting where one ends.
 
         What is left at the end goes to sequences whose lengths are powers of
         two, which need no padding.
         """
         rest = [piece for _, pieces in sorted(self.open.items()) for piece in pieces]
+        rest += [piece for _, pieces in self.waiting for piece in pieces]
         self.open.clear()
+        self.waiting, self.room = [], 0
         left = sum(len(piece[2]) // 4 for piece in rest)
         rest.reverse()
         while left:

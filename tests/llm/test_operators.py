@@ -126,6 +126,29 @@ def test_packing_holds_each_id_once(docs):
         assert [offset for offset, _ in sorted(places)] == [0, *ends[:-1]] and ends[-1] <= 2048
 
 
+@pytest.mark.parametrize("longest", [300, 2048, 9000])
+def test_packing_keeps_fitting_documents_whole_and_pads_little(longest):
+    rng = np.random.default_rng(longest)
+    lengths = np.minimum(rng.lognormal(5.5, 1.2, 20_000).astype(int) + 1, longest)
+    bins = harmonic_packing.Bins(2048, 0, keep_ids=False)
+    for doc, length in enumerate(lengths.tolist()):
+        bins.add(doc, bytes(4 * length))
+        assert len(bins.waiting) <= harmonic_packing.MOST_WAITING + 1
+    bins.finish()
+    pieces, filled = defaultdict(list), defaultdict(int)
+    for doc, start, length, _, total, sequence, offset in bins.rows:
+        assert total == lengths[doc] and offset == filled[sequence]
+        pieces[doc].append((start, length))
+        filled[sequence] += length
+    for doc, found in pieces.items():
+        ends = np.cumsum([length for _, length in sorted(found)])
+        assert [start for start, _ in sorted(found)] == [0, *ends[:-1]] and ends[-1] == lengths[doc]
+    assert len(pieces) == len(lengths)
+    assert all(size <= 2048 and (size == 2048 or size & size - 1 == 0) for size in filled.values())
+    fitting = [doc for doc in pieces if lengths[doc] <= 2048]
+    assert sum(len(pieces[doc]) > 1 for doc in fitting) < 0.1 * len(fitting)
+
+
 def test_shards_give_back_every_document(docs, tmp_path):
     path = vocabulary("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
