@@ -8,6 +8,7 @@ from lakestar.model import BRONZE_DDL, CAR_SALES
 from lakestar.operators.keys import surrogate_keys
 from lakestar.operators.members import batch_members
 from lakestar.operators.merge import DuplicateKeyError
+from lakestar.plans import star
 from lakestar.plans.dimension import update_dimension
 from lakestar.plans.fact import UnresolvedKeyError, batch_fact_rows, check_resolved
 from lakestar.plans.silver import build_silver, silver_sales
@@ -71,6 +72,15 @@ def test_first_load_and_increment(spark, wh):
                                      (70, 1, 70.0, 1, 2, 2, 3), (50, 0, None, 3, 3, 3, 4)])
 
 
+def test_first_load_has_nothing_to_merge_with(spark, wh, monkeypatch):
+    def merge(*_):
+        raise AssertionError("there is no stored fact yet")
+
+    monkeypatch.setattr(star, "fact_upsert", merge)
+    first_load(wh, rows(spark, FIRST))
+    assert wh.read("fact_sales").count() == 3
+
+
 def test_replay_and_empty_batch_change_nothing(spark, wh):
     first_load(wh, rows(spark, FIRST))
     load_increment(wh, spark, INCREMENT, 1)
