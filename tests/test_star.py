@@ -72,6 +72,14 @@ def test_first_load_and_increment(spark, wh):
                                      (70, 1, 70.0, 1, 2, 2, 3), (50, 0, None, 3, 3, 3, 4)])
 
 
+def test_few_members_are_written_in_few_files(spark, wh):
+    first_load(wh, rows(spark, [(f"B{i}", *FIRST[0][1:]) for i in range(60)]))
+    load_increment(wh, spark, [(f"B{i}", *INCREMENT[0][1:]) for i in range(40, 100)], 1)
+    branches = wh.read("dim_branch")
+    assert branches.count() == 100
+    assert len(branches.inputFiles()) <= 3  # stored, changed and new members
+
+
 def test_first_load_has_nothing_to_merge_with(spark, wh, monkeypatch):
     def merge(*_):
         raise AssertionError("there is no stored fact yet")
