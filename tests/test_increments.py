@@ -11,7 +11,7 @@ import pytest
 from lakestar.model import BRONZE_NAMES
 from lakestar.plans.landing import land_increments, landed_records, manifest_check
 from lakestar.plans.warehouse import Warehouse
-from lakestar.sources.increments import classify_lines, parse_increment_lines
+from lakestar.sources.increments import INTEGER_PATTERN, classify_lines, parse_increment_lines
 
 HEADER = ",".join(BRONZE_NAMES)
 INT_LIMITS = {3: 2 ** 63, 4: 2 ** 63, 6: 2 ** 31, 7: 2 ** 31, 8: 2 ** 31}
@@ -118,3 +118,9 @@ def test_quoted_empty_fields_are_null(spark):
     lines = spark.createDataFrame([(1, 2, line)], "file_id long, line_no int, line string")
     row = parse_increment_lines(lines).first()
     assert row["Branch_ID"] is None and row["Units_Sold"] is None and row["Revenue"] == 5
+
+
+def test_numbers_of_a_line_are_checked_once(spark):
+    lines = spark.createDataFrame([(1, 2, LINES[1])], "file_id long, line_no int, line string")
+    plan = classify_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(INTEGER_PATTERN) == len(INT_LIMITS)
