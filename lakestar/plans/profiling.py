@@ -53,8 +53,13 @@ def null_key_profile(bronze: DataFrame) -> DataFrame:
 
 
 def exact_duplicate_rows(bronze: DataFrame) -> DataFrame:
-    """Full rows (NULL equal to NULL) that occur more than once, with ``copies``."""
-    counted = bronze.groupBy(*BRONZE_NAMES).agg(F.count(F.lit(1)).alias("copies"))
+    """Full rows (NULL equal to NULL) that occur more than once, with ``copies``.
+
+    Nearly every row occurs once, so counting before the shuffle would only fill
+    each task's memory with its whole input.
+    """
+    dealt = bronze.select(*BRONZE_NAMES).repartition(*BRONZE_NAMES)
+    counted = dealt.groupBy(*BRONZE_NAMES).agg(F.count(F.lit(1)).alias("copies"))
     return counted.where(F.col("copies") > 1)
 
 

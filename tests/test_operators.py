@@ -10,6 +10,7 @@ from lakestar.model import BRONZE_DDL, DIM_BRANCH
 from lakestar.operators.lookup import lookup
 from lakestar.operators.members import (ON_CONFLICT_RAISE, MemberConflictError,
                                         batch_members)
+from lakestar.plans.profiling import exact_duplicate_rows
 from lakestar.plans.reports import top_by_rank
 from lakestar.plans.silver import silver_sales
 
@@ -70,3 +71,12 @@ def test_lookup_without_null_matching(spark, either_join):
                                           null_safe=False).collect())
     by_key = {"hot": 1, "k1": 3}
     assert got == sorted((i, k, by_key.get(k)) for i, k in enumerate(keys))
+
+
+def test_repeated_rows_are_counted_after_the_shuffle(spark):
+    rest = ("M", 5, 1, "T", 1, 2, 2021, "North", "Acme", "Alpha")
+    rows = [("B", "D", *rest), ("X", None, *rest), (None, "X", *rest), ("B", "D", *rest), (None, None, *rest)]
+    found = exact_duplicate_rows(spark.createDataFrame(rows, BRONZE_DDL))
+    assert [tuple(r) for r in found.collect()] == [("B", "D", *rest, 2)]
+    before_shuffle = found._jdf.queryExecution().sparkPlan().toString().split("Exchange", 1)[-1]
+    assert "Aggregate" not in before_shuffle
