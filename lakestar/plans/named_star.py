@@ -40,11 +40,14 @@ def name_versions(names: DataFrame, dim: Dimension, key: str) -> DataFrame:
 
 
 def with_version(rows: DataFrame, versions: DataFrame, dim: Dimension, key: str) -> DataFrame:
-    """Add the key of the version that held after each row's ``batch_no``; NULL if there is none."""
-    held = versions.select(F.col(dim.natural_key).alias("_member"), "from_batch", "until_batch", key)
+    """Add the key of the version that held after each row's ``batch_no``; NULL if there is none.
+
+    ``versions`` has the member's key in the dimension, by which the rows refer to it.
+    """
+    held = versions.select(F.col(dim.surrogate_key).alias("_member"), "from_batch", "until_batch", key)
     at = F.col("batch_no")
     within = (at >= F.col("from_batch")) & (F.col("until_batch").isNull() | (at < F.col("until_batch")))
-    return rows.join(held, rows[dim.natural_key].eqNullSafe(held["_member"]) & within, "left").drop(
+    return rows.join(held, (rows[dim.surrogate_key] == held["_member"]) & within, "left").drop(
         "_member", "from_batch", "until_batch")
 
 
@@ -61,12 +64,14 @@ def load_named_star(wh: Warehouse, names: DataFrame) -> Commit:
     version, fact = state.version + 1, wh.star.fact
     others = [d.surrogate_key for d in wh.star.dimensions if d not in (DIM_BRANCH, DIM_DEALER)]
     measures = fact.columns[:-len(fact.keys)]
-    rows = latest(grain_history(wh, state), fact.natural_keys, [*others, *measures, "batch_no"])
+    rows = latest(grain_history(wh, state), fact.keys, [*measures, "batch_no"])
     folders = {}
     for dim, kind, key in NAMED:
         versions = name_versions(names.where(F.col("dimension") == kind), dim, key)
         folders[versions_table(dim)] = path = wh.write_version(versions, versions_table(dim), version)
-        rows = with_version(rows, wh.spark.read.parquet(path), dim, key)
+        versions = lookup(wh.spark.read.parquet(path), wh.read(dim.name, state), dim.natural_key, dim.natural_key,
+                          [dim.surrogate_key])
+        rows = with_version(rows, versions, dim, key)
     keys = [key for _, _, key in NAMED]
     folders[NAMED_FACT] = path = wh.write_version(rows.select(*keys, *others, "batch_no", *measures), NAMED_FACT, version)
     if not wh.spark.read.parquet(path).where(" or ".join(f"{key} is null" for key in keys)).isEmpty():

@@ -7,10 +7,11 @@ import pytest
 from lakestar.model import BRONZE_DDL, CAR_SALES
 from lakestar.operators.keys import surrogate_keys
 from lakestar.operators.members import batch_members
-from lakestar.operators.merge import DuplicateKeyError
+from lakestar.operators.merge import DuplicateKeyError, fact_upsert
 from lakestar.plans import star
 from lakestar.plans.dimension import update_dimension
 from lakestar.plans.fact import UnresolvedKeyError, batch_fact_rows, check_resolved
+from lakestar.plans.history import grain_history
 from lakestar.plans.silver import build_silver, silver_sales
 from lakestar.plans.star import LoadStopped, first_load, load_batch, star_fact_rows
 from lakestar.plans.warehouse import ConcurrentCommitError, Warehouse
@@ -250,3 +251,19 @@ def test_units_by_current_branch_name(spark, wh):
     # The restated grain counts once, in its latest version; names are current.
     assert got == sorted([("North Hub", 2021, 2), ("South", 2021, 3), ("North Hub", 2022, 1),
                           ("East", 2022, 0)])
+
+
+def test_grains_are_stored_once_and_by_number(spark, wh):
+    first = first_load(wh, rows(spark, FIRST))
+    assert "_batches" not in first.tables  # the fact itself has the rows of the first batch
+    load_increment(wh, spark, INCREMENT, 1)
+    assert set(wh.read("_batches").columns) == {*wh.star.fact.keys, *wh.star.fact.measures, "batch_no"}
+    history = sorted(tuple(r) for r in grain_history(wh).select("batch_no", "Revenue", "Units_Sold", "RevPerUnit").collect())
+    assert history == [(0, 70, 1, 70.0), (0, 90, 3, 30.0), (0, 100, 2, 50.0), (1, 50, 0, None), (1, 120, 2, 60.0)]
+
+
+def test_only_rows_within_the_stored_keys_are_compared(spark):
+    stored = spark.createDataFrame([(1, 1, 10), (2, 1, 20)], "a long, b long, v long")
+    batch = spark.createDataFrame([(2, 1, 25), (3, 1, 30), (1, 2, 40)], "a long, b long, v long")
+    merged = fact_upsert(stored, batch, ["a", "b"], {"a": 2, "b": 1})
+    assert sorted(map(tuple, merged.collect())) == [(1, 1, 10), (1, 2, 40), (2, 1, 25), (3, 1, 30)]
