@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from lakestar.model import BRONZE_DDL, CAR_SALES
 from lakestar.operators.keys import surrogate_keys
@@ -262,6 +264,15 @@ def test_grains_are_stored_once_and_by_number(spark, wh):
     assert history == [(0, 70, 1, 70.0), (0, 90, 3, 30.0), (0, 100, 2, 50.0), (1, 50, 0, None), (1, 120, 2, 60.0)]
 
 
+def test_grains_are_compared_between_batches_after_one_shuffle(spark, wh):
+    first_load(wh, rows(spark, FIRST))
+    load_increment(wh, spark, INCREMENT, 1)
+    before = F.lag("Revenue").over(Window.partitionBy(*wh.star.fact.keys).orderBy("batch_no"))
+    changes = grain_history(wh).select("batch_no", before.alias("before"))
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_only_rows_within_the_stored_keys_are_compared(spark):
     stored = spark.createDataFrame([(1, 1, 10), (2, 1, 20)], "a long, b long, v long")
     batch = spark.createDataFrame([(2, 1, 25), (3, 1, 30), (1, 2, 40)], "a long, b long, v long")
