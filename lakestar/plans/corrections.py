@@ -102,7 +102,8 @@ def _publish_repair(wh: Warehouse, state: StarState, silver: DataFrame, folders:
                     stats: dict, counts: dict, version: int) -> Commit:
     fact = wh.star.fact
     tables = {**state.tables, **folders}
-    grains, _ = write_grains(wh, silver, {d.name: tables[d.name] for d in wh.star.dimensions}, version)
+    grains, _ = write_grains(wh, silver, {d.name: tables[d.name] for d in wh.star.dimensions},
+                             {**state.stats, **stats}, version)
     added = wh.spark.read.parquet(grains)
     touched = grain_history(wh, state, added).join(added.select(*fact.keys), fact.keys, "left_semi")
     rows = latest(touched, fact.keys, fact.columns[:-len(fact.keys)]).select(*fact.columns)

@@ -7,10 +7,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakestar.model import BRONZE_DDL, CAR_SALES
+from lakestar.operators import lookup
 from lakestar.operators.keys import surrogate_keys
 from lakestar.operators.members import batch_members
 from lakestar.operators.merge import DuplicateKeyError, fact_upsert
-from lakestar.plans import star
+from lakestar.plans import audit, star
 from lakestar.plans.dimension import update_dimension
 from lakestar.plans.fact import UnresolvedKeyError, batch_fact_rows, check_resolved
 from lakestar.plans.history import grain_history
@@ -92,6 +93,25 @@ def test_first_load_has_nothing_to_merge_with(spark, wh, monkeypatch):
     assert wh.read("fact_sales").count() == 3
 
 
+def test_lookups_leave_the_fact_in_place(spark, wh, monkeypatch, capsys):
+    first_load(wh, rows(spark, FIRST))
+    load_increment(wh, spark, INCREMENT, 1)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = []
+        for most, shuffled in ((lookup.BROADCAST_ROWS, False), (0, True)):
+            monkeypatch.setattr(lookup, "BROADCAST_ROWS", most)
+            wide = audit.sales_wide(wh)
+            wide.explain()
+            assert ("hashpartitioning" in capsys.readouterr().out) == shuffled
+            found.append(sorted(map(tuple, wide.collect())))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert found[0] == found[1]
+    assert [row[:4] for row in found[0] if row[0] == "B0"] == [("B0", "East", "D3", "Core")]
+
+
 def test_replay_and_empty_batch_change_nothing(spark, wh):
     first_load(wh, rows(spark, FIRST))
     load_increment(wh, spark, INCREMENT, 1)
