@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakestar.model import DIM_BRANCH, DIM_DEALER, Dimension
 from lakestar.operators.keys import surrogate_keys
-from lakestar.operators.lookup import lookup
+from lakestar.operators.lookup import by_size, lookup
 from lakestar.operators.members import latest
 from lakestar.plans.fact import UnresolvedKeyError
 from lakestar.plans.history import grain_history
@@ -65,29 +65,34 @@ def load_named_star(wh: Warehouse, names: DataFrame) -> Commit:
     others = [d.surrogate_key for d in wh.star.dimensions if d not in (DIM_BRANCH, DIM_DEALER)]
     measures = fact.columns[:-len(fact.keys)]
     rows = latest(grain_history(wh, state), fact.keys, [*measures, "batch_no"])
-    folders = {}
+    folders, names_of, stats = {}, {}, {}
     for dim, kind, key in NAMED:
         versions = name_versions(names.where(F.col("dimension") == kind), dim, key)
         folders[versions_table(dim)] = path = wh.write_version(versions, versions_table(dim), version)
-        versions = lookup(wh.spark.read.parquet(path), wh.read(dim.name, state), dim.natural_key, dim.natural_key,
-                          [dim.surrogate_key])
-        rows = with_version(rows, versions, dim, key)
+        versions = wh.spark.read.parquet(path)
+        stats[versions_table(dim)] = {"rows": versions.count()}
+        names_of[versions_table(dim)] = lookup(versions, wh.read(dim.name, state), dim.natural_key, dim.natural_key,
+                                               [dim.surrogate_key])
+    names_of = by_size(names_of, {name: found["rows"] for name, found in stats.items()})
+    for dim, _, key in NAMED:
+        rows = with_version(rows, names_of[versions_table(dim)], dim, key)
     keys = [key for _, _, key in NAMED]
     folders[NAMED_FACT] = path = wh.write_version(rows.select(*keys, *others, "batch_no", *measures), NAMED_FACT, version)
     if not wh.spark.read.parquet(path).where(" or ".join(f"{key} is null" for key in keys)).isEmpty():
         raise UnresolvedKeyError(f"{NAMED_FACT}: a sale refers to a member without a name version")
-    return wh.commit(version, folders, {"stage": "names"})
+    return wh.commit(version, folders, {"stage": "names"}, stats)
 
 
 def named_fact_rows(wh: Warehouse) -> DataFrame:
     """Each fact row with its natural keys, the names it points to and the batch that last wrote it."""
     fact, state = wh.star.fact, wh.state()
     rows = wh.read(NAMED_FACT, state)
-    for dim, _, key in NAMED:
-        rows = lookup(rows, wh.read(versions_table(dim), state), key, key,
-                      [dim.natural_key, *dim.attribute_names], null_safe=False)
-    for dim in wh.star.dimensions:
-        if dim.surrogate_key in rows.columns:
-            rows = lookup(rows, wh.read(dim.name, state), dim.surrogate_key, dim.surrogate_key,
-                          [dim.natural_key], null_safe=False)
+    taken = {versions_table(dim): (key, [dim.natural_key, *dim.attribute_names]) for dim, _, key in NAMED}
+    taken |= {dim.name: (dim.surrogate_key, [dim.natural_key]) for dim in wh.star.dimensions
+              if dim.surrogate_key in rows.columns}
+    tables = by_size({name: wh.read(name, state) for name in taken},
+                     {name: wh.table_stats(name, state)["rows"] for name in taken})
+    for name in reversed(tables):
+        key, columns = taken[name]
+        rows = lookup(rows, tables[name], key, key, columns, null_safe=False)
     return rows.select(*fact.natural_keys, "BranchName", "DealerName", "batch_no", *fact.columns[:-len(fact.keys)])
