@@ -1,7 +1,7 @@
 """Turns a table of documents into packed training sequences, stage by stage.
 
 Each stage takes (spark, docs, data_dir) and works on all documents that the
-stage before it kept.  Between stages the documents are written as Parquet.
+stage before it kept, as read from the Parquet files written between stages.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from lakestar.llm import fertility, harmonic_packing, ngram_join, personal_data, repeated_passages
 from lakestar.llm.storage import documents, stored, vocabulary
 
+#: Bytes from which a repeated passage is taken out.  50 words are longer in almost any text.
+PASSAGE = 200
+
 
 def _with_length(docs: DataFrame) -> DataFrame:
     """``n_chars`` as the edited text has it, where the table has that column."""
@@ -27,12 +30,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return ngram_join.one_of_each(docs)
+    return ngram_join.one_of_each(docs, in_files=True)
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take passages that stand in several places out of the texts."""
-    return _with_length(repeated_passages.deduplicated(docs))
+    return _with_length(repeated_passages.deduplicated(docs, PASSAGE))
 
 
 def private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakestar.llm.components import components
-from lakestar.llm.storage import documents, held, slices, stored
+from lakestar.llm.storage import documents, held, placed, slices, stored
 
 WORDS = 5
 PERCENT = 75
@@ -289,16 +289,18 @@ def near_duplicates(docs: DataFrame, width: int = WORDS, percent: int = PERCENT)
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
 
-def one_of_each(docs: DataFrame) -> DataFrame:
+def one_of_each(docs: DataFrame, in_files: bool = False) -> DataFrame:
     """``docs`` without near duplicates: one row of each group.
 
-    Rows are told apart by a number of their own, so texts that share an id are
-    compared like any others, and rows with a null id are no exception.  Texts
-    without words all stay.  An empty table stays empty.
+    Rows are told apart by their place in Parquet files, so texts that share an
+    id are compared like any others, and rows with a null id are no exception.
+    Texts without words all stay.  An empty table stays empty.  Set ``in_files``
+    if ``docs`` is a Parquet table as read; otherwise a copy is written first.
     """
-    numbered = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
-    groups = near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text"))
-    return numbered.join(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row")), "row", "left_anti").select("doc.*")
+    rows = placed(docs if in_files else stored(docs, "documents"))
+    groups = near_duplicates(rows.select(F.col("place").alias("doc_id"), "row.text"))
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("place"))
+    return rows.join(copies, "place", "left_anti").select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
